@@ -72,7 +72,9 @@ def round_ratio(num: str | Column, den: str | Column, digits: int = 0) -> Column
     m = F.abs(d) * 2
     q = (a - F.pmod(a, m)) / m
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    return F.when(d != 0, sign * q / F.lit(float(scale)))
+    r = sign * q / F.lit(float(scale))
+    # normalize negative zero
+    return F.when(d != 0, F.when(r == 0, F.lit(0.0)).otherwise(r))
 
 
 def round_decimal(value: str | Column, digits: int) -> Column:

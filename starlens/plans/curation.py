@@ -274,3 +274,22 @@ SELECT raw_id AS encounter_id, raw_ts AS ingested_at, raw_batch AS batch_id, rea
   END AS reason FROM n
 ) WHERE reason IS NOT NULL
 """
+
+
+# The curated star as SQL CTEs: curated encounters and trimmed dimensions.
+CURATED_STAR_SQL = (
+    "WITH curated AS (" + CURATED_ENCOUNTERS_SQL + "),\n"
+    "prov AS (SELECT trim(provider_id) AS provider_id, trim(npi) AS npi, trim(provider_name) AS provider_name,"
+    " trim(specialty) AS specialty, trim(primary_facility_id) AS primary_facility_id FROM providers),\n"
+    "fac AS (SELECT trim(facility_id) AS facility_id, trim(facility_name) AS facility_name,"
+    " trim(facility_type) AS facility_type, trim(city) AS city, trim(state) AS state, trim(region) AS region"
+    " FROM facilities),\n"
+    "diag AS (SELECT trim(icd10_code) AS icd10_code, trim(icd10_description) AS icd10_description,"
+    " trim(clinical_category) AS clinical_category FROM diagnoses),\n"
+    "proc AS (SELECT trim(procedure_code) AS procedure_code, trim(procedure_description) AS procedure_description,"
+    " trim(procedure_category) AS procedure_category FROM procedures),\n"
+    "wide AS (SELECT c.*, p.provider_name, p.specialty, p.primary_facility_id, f.facility_name, f.region, f.state,"
+    " d.clinical_category, x.procedure_category FROM curated c"
+    " JOIN prov p ON c.provider_id = p.provider_id JOIN fac f ON c.facility_id = f.facility_id"
+    " JOIN diag d ON c.primary_icd10_code = d.icd10_code JOIN proc x ON c.primary_procedure_code = x.procedure_code)\n"
+)
