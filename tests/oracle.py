@@ -35,13 +35,13 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()
         except (ValueError, AttributeError):
             pass
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(v.tolist() if hasattr(v, "tolist") else v)
     return v
 
 
