@@ -69,3 +69,35 @@ def revision_history(df: DataFrame, key: str, order: str,
     g = d.groupBy(key).agg(*aggs).where(F.col("versions") >= 2)
     changed = F.array_compact(F.array(*[F.when(~F.col(f"__same_{c}"), F.lit(c)) for c in compared]))
     return g.select(key, "versions", "first", "last", changed.alias("changed_columns"))
+
+
+def version_summary(df: DataFrame, key: str | Column, order: str,
+                    columns: Sequence[str] | None = None) -> DataFrame:
+    """Per key, the mergeable summary of its versions: ``__hi`` is the
+    greatest (order, row) and ``__lo`` the row with the greatest order and the
+    smallest content. Two summaries merge by taking max of ``__hi`` and min
+    of ``__lo``; merging is associative, commutative and idempotent, so
+    versions can arrive in any split and any order, and a batch applied twice
+    changes nothing."""
+    cols = list(columns or df.columns)
+    t = ordering_micros(order)
+    row = F.struct(*cols)
+    return df.groupBy(col(key).alias("__key")).agg(
+        F.max(F.struct(t.alias("t"), row.alias("r"))).alias("__hi"),
+        F.min(F.struct((-t).alias("t"), row.alias("r"))).alias("__lo"),
+    )
+
+
+def merge_summaries(*summaries: DataFrame) -> DataFrame:
+    """Combine version summaries of the same key space."""
+    union = summaries[0]
+    for s in summaries[1:]:
+        union = union.unionByName(s)
+    return union.groupBy("__key").agg(F.max("__hi").alias("__hi"), F.min("__lo").alias("__lo"))
+
+
+def current_from_summary(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The current row of each key with ``is_single`` (no conflict)."""
+    return summary.select(
+        "__key", *[F.col("__hi.r")[c].alias(c) for c in columns],
+        F.col("__hi.r").eqNullSafe(F.col("__lo.r")).alias("is_single"))

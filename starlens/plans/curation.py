@@ -119,10 +119,13 @@ class RawStar:
     def curated(self) -> DataFrame:
         """One validated, normalized, current row per encounter."""
         current = latest_versions(self.encounters, F.trim("encounter_id"), "ingested_at", COLUMNS)
-        fact = current.where("is_single").select(*normalized_columns())
-        rules = rule_columns()
+        return self.keep_valid(current.where("is_single"))
+
+    def keep_valid(self, current: DataFrame) -> DataFrame:
+        """Normalize current versions and keep those passing every rule."""
+        fact = current.select(*normalized_columns())
         failed = F.lit(False)
-        for r in rules.values():
+        for r in rule_columns().values():
             failed = failed | r
         fact = fact.where(~failed)
         for _, column, dim, key in ORPHAN_RULES:
@@ -130,6 +133,25 @@ class RawStar:
             fact = fact.join(keys, fact[column] == keys["__k"], "left_semi")
         return fact
 
+    def row_rule_failures(self, rows: DataFrame) -> DataFrame:
+        """Distinct rows failing a rule that depends on the row alone (not on
+        other versions), with the first such rule: (encounter_id,
+        ingested_at, batch_id, reason)."""
+        d = rows.distinct()
+        norm = d.select(F.col("encounter_id").alias("__raw_id"), *normalized_columns())
+        for rule, column, dim, key in ORPHAN_RULES:
+            keys = self.key_set(dim, key).withColumn(f"__in_{rule}", F.lit(True))
+            norm = norm.join(keys, norm[column] == keys["__k"], "left").drop("__k")
+        rules = rule_columns()
+        checks = [("null_key", rules["null_key"]),
+                  *[(rule, F.col(f"__in_{rule}").isNull()) for rule, _, _, _ in ORPHAN_RULES],
+                  *[(r, rules[r]) for r in ("bad_dates", "bad_stay", "bad_age", "bad_flag")]]
+        reason = None
+        for name, cond in checks:
+            reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
+        return (norm.select(F.col("__raw_id").alias("encounter_id"), "ingested_at", "batch_id", reason.alias("reason"))
+                .where(F.col("reason").isNotNull()))
+
     def quarantine(self) -> DataFrame:
         """Every distinct raw row that curation does not keep, with the first
         rule it fails."""
