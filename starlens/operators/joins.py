@@ -58,14 +58,25 @@ class Star:
     links: dict[str, Link]
     # column -> link name for attributes that several dimensions share
     prefer: dict[str, str] = field(default_factory=dict)
+    # column names per dimension (and "fact") when known without analysis
+    known_columns: dict[str, list[str]] = field(default_factory=dict)
+
+    @property
+    def fact_columns(self) -> list[str]:
+        return self._columns_of("fact")
+
+    def _columns_of(self, table: str) -> list[str]:
+        if table not in self.known_columns:
+            self.known_columns[table] = (self.fact if table == "fact" else self.dims[table]).columns
+        return self.known_columns[table]
 
     def _find(self, column: str) -> str:
         if column in self.prefer:
             return self.prefer[column]
-        direct = [n for n, l in self.links.items() if l.via is None and column in self.dims[l.table].columns]
+        direct = [n for n, l in self.links.items() if l.via is None and column in self._columns_of(l.table)]
         if direct:
             return direct[0]
-        chained = [n for n, l in self.links.items() if column in self.dims[l.table].columns]
+        chained = [n for n, l in self.links.items() if column in self._columns_of(l.table)]
         if not chained:
             raise KeyError(f"no dimension provides {column!r}")
         return chained[0]
@@ -104,8 +115,7 @@ class Star:
             cols += [(x.child, f"__{name}__{x.child}") for x in self.links.values() if x.via == name]
             dim = self.dims[l.table].select(*[F.col(c).alias(a) for c, a in dict.fromkeys(cols)])
             out = out.join(dim, out[child] == dim[f"__{name}__key"], "left").drop(f"__{name}__key")
-        drop = [c for c in out.columns if c.startswith("__")]
-        return out.drop(*drop).select(*(keep or self.fact.columns), *order)
+        return out.select(*(keep or self._columns_of("fact")), *order)
 
     def _child_columns(self, needed: list[str], keep: Sequence[str]) -> list[str]:
         return [self.links[n].child for n in needed if self.links[n].via is None and self.links[n].child not in keep]

@@ -31,11 +31,11 @@ REASONS = [
 ]
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
+def trim_strings(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """Every string column trimmed, names and order kept."""
     return df.select(*[
         F.trim(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in df.schema.fields
+        for f in (schema or df.schema).fields
     ])
 
 
@@ -112,9 +112,11 @@ class RawStar:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def key_set(self, dim: str, key: str) -> DataFrame:
-        """Distinct trimmed key values of a dimension."""
-        return self.table(dim).select(F.trim(F.col(key)).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+    def key_set(self, dim: str, key: str, distinct: bool = True) -> DataFrame:
+        """Trimmed key values of a dimension; distinct unless the caller only
+        semi-joins against them."""
+        keys = self.table(dim).select(F.trim(F.col(key)).alias("__k")).where(F.col("__k").isNotNull())
+        return keys.distinct() if distinct else keys
 
     def curated(self) -> DataFrame:
         """One validated, normalized, current row per encounter."""
@@ -129,7 +131,7 @@ class RawStar:
             failed = failed | r
         fact = fact.where(~failed)
         for _, column, dim, key in ORPHAN_RULES:
-            keys = self.key_set(dim, key)
+            keys = self.key_set(dim, key, distinct=False)
             fact = fact.join(keys, fact[column] == keys["__k"], "left_semi")
         return fact
 
@@ -193,8 +195,12 @@ class EncounterStar(Star):
 
     @classmethod
     def of(cls, fact: DataFrame, dims_from: RawStar) -> "EncounterStar":
-        dims = {n: trim_strings(dims_from.table(n)) for n in ("providers", "facilities", "diagnoses", "procedures")}
-        return cls(fact=fact, dims=dims, links=dict(LINKS), prefer={})
+        dims = {n: trim_strings(dims_from.table(n), S.RAW_TABLES[n][0])
+                for n in ("providers", "facilities", "diagnoses", "procedures")}
+        star = cls(fact=fact, dims=dims, links=dict(LINKS), prefer={})
+        star.known_columns = {n: S.RAW_TABLES[n][0].fieldNames() for n in dims}
+        star.known_columns["fact"] = list(COLUMNS)
+        return star
 
     def wide(self, *attributes, keep=None) -> DataFrame:
         """Curated encounters plus the named dimension attributes."""

@@ -71,7 +71,7 @@ KPI_COMPLICATION_RATE_SQL = CURATED_STAR_SQL + f"SELECT {C} AS complication_rate
 
 def widget(star: EncounterStar, by: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One dashboard widget: named measures per group of dimension columns."""
-    attrs = [c for c in by if c not in star.fact.columns]
+    attrs = [c for c in by if c not in star.fact_columns]
     return summarize(star.wide(*attrs), by, measures(*names))
 
 
@@ -93,7 +93,7 @@ def stay_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_volume(star: EncounterStar, by: Sequence[str] = ("region",)) -> DataFrame:
     """Encounters per admission month (first day) and series."""
-    df = star.wide(*[c for c in by if c not in star.fact.columns])
+    df = star.wide(*[c for c in by if c not in star.fact_columns])
     return summarize(df, [period_start("admit_date", "month").alias("month"), *by], measures("encounters"))
 
 

@@ -39,9 +39,9 @@ def metric(star: EncounterStar, names: Sequence[str], by: Sequence[str] = (),
     fewer than ``min_count`` rows are dropped. Rates are recomputed from sums
     and counts at this grain. Always returns the row count as ``encounters``.
     """
-    needed = [c for c in by if c not in star.fact.columns]
+    needed = [c for c in by if c not in star.fact_columns]
     if isinstance(where, Mapping):
-        needed += [c for c in where if c not in star.fact.columns and c not in needed]
+        needed += [c for c in where if c not in star.fact_columns and c not in needed]
     df = star.wide(*needed) if needed else star.fact
     if isinstance(where, Mapping):
         df = apply_filters(df, where)

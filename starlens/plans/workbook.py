@@ -222,7 +222,7 @@ DEFAULT_HORIZON = dt.date(2026, 6, 1)
 def volume_forecast_of(star: EncounterStar, horizon=DEFAULT_HORIZON, by=(), flag: str | None = None) -> DataFrame:
     """Monthly counts (or sums of ``flag``, such as readmissions) followed by
     forecast months through ``horizon`` with a 95% band."""
-    df = star.wide(*[c for c in by if c not in star.fact.columns])
+    df = star.wide(*[c for c in by if c not in star.fact_columns])
     value = M.rows() if flag is None else F.sum(flag)
     series = df.groupBy(*by, period_start("admit_date", "month").alias("ds")).agg(value.cast("double").alias("encounters"))
     return forecast(series, "ds", "encounters", horizon, by=by)
