@@ -12,7 +12,7 @@ from starlens.functions import measures as M
 from starlens.functions.columns import period_start, round_ratio
 from starlens.operators.filters import min_volume
 from starlens.operators.forecast import forecast
-from starlens.operators.ranking import ntile_of, with_global_rank
+from starlens.operators.ranking import ntile_of, with_rank_columns
 from starlens.operators.summaries import pivot, summarize
 from starlens.operators.windows import with_lagged
 from starlens.plans.curation import CURATED_STAR_SQL, EncounterStar, curated_star
@@ -20,6 +20,7 @@ from starlens.plans.metrics import (
     measures, sql_mean_rounded, sql_money_mean, sql_rate, sql_rate_rounded, sql_round_ratio,
 )
 from starlens.plans.schema import ENCOUNTER_TYPES
+from starlens.session import ensure_checkpoint_dir
 
 R, C = sql_rate("readmitted_30d"), sql_rate("complication_flag")
 RR1, CR1 = sql_rate_rounded("readmitted_30d", 1), sql_rate_rounded("complication_flag", 1)
@@ -33,9 +34,10 @@ def provider_scorecard(star: EncounterStar, min_encounters: int = 200, buckets:
     """Providers (by name and specialty) with at least ``min_encounters``:
     rates, mean stay, percentile rank and quartile of the readmission rate.
 
-    Ranks are taken over unrounded rates after the volume floor. The global
-    ordering is computed with a bucketed rank rather than one unpartitioned
-    window, so it scales with the number of providers.
+    Ranks are taken over unrounded rates after the volume floor. The kept
+    groups are ranked in one window only when a bounded count shows there are
+    few of them; otherwise with bucketed ranges, so it scales with the number
+    of providers.
     """
     df = star.wide("provider_name", "specialty")
     groups = df.groupBy("provider_name", "specialty").agg(
@@ -45,8 +47,11 @@ def provider_scorecard(star: EncounterStar, min_encounters: int = 200, buckets:
         M.rate_rounded("complication_flag", 1).alias("comp_rate_pct"),
         M.mean_rounded("length_of_stay_days", 1).alias("avg_los_days"),
     )
-    kept = min_volume(groups, "enc", min_encounters)
-    ranked = with_global_rank(kept, "__rate", ["provider_name", "specialty"], buckets=buckets)
+    # the kept groups are small and read several times below: materialize
+    # them once in the shared checkpoint folder instead of recomputing
+    ensure_checkpoint_dir(star.fact.sparkSession)
+    kept = min_volume(groups, "enc", min_encounters).checkpoint()
+    ranked = with_rank_columns(kept, "__rate", ["provider_name", "specialty"], buckets=buckets)
     return (ranked
             .withColumn("readmit_pctile", F.when(F.col("__n") <= 1, F.lit(0.0))
                         .otherwise(round_ratio(F.col("__rank") - 1, F.col("__n") - 1, 2)))

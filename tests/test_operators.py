@@ -114,6 +114,18 @@ def test_global_rank_matches_single_window(spark):
     assert a == b
 
 
+def test_rank_columns_agree_in_both_strategies(spark):
+    from starlens.operators.ranking import with_rank_columns
+
+    rng = random.Random(11)
+    rows = [(i, rng.choice([None, 1.0, 2.0, float(rng.randrange(20))]), f"n{rng.randrange(5)}") for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, v double, name string")
+    one = {r.id: (r["__rank"], r["__row"], r["__n"]) for r in with_rank_columns(df, "v", ["name", "id"]).collect()}
+    many = {r.id: (r["__rank"], r["__row"], r["__n"])
+            for r in with_rank_columns(df, "v", ["name", "id"], single_task_rows=10, buckets=8).collect()}
+    assert one == many
+
+
 def test_exact_percentiles_match_linear_interpolation(spark):
     rng = np.random.default_rng(5)
     values = [float(x) for x in rng.integers(0, 40, 301)] + [None]
