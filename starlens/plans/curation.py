@@ -20,6 +20,7 @@ from starlens.functions.columns import canonical
 from starlens.operators.joins import Link, Star
 from starlens.operators.versions import latest_versions, version_status
 from starlens.plans import schema as S
+from starlens.session import ensure_checkpoint_dir
 from starlens.sources.tables import read_parquet, table_path
 
 COLUMNS = [c for c, _, _ in S.ENCOUNTER_COLUMNS]
@@ -216,9 +217,38 @@ LINKS = {
 }
 
 
+# Curated facts already materialized in this process, by session, folder and
+# the exact input file listing.
+_MATERIALIZED: dict[tuple, DataFrame] = {}
+REUSE_SETTING = "starlens.curated.reuse"
+
+
 def curated_star(spark: SparkSession, folder: str) -> EncounterStar:
-    """The curated star computed from the raw tables in ``folder``."""
-    return RawStar.read(spark, folder).curated_star()
+    """The curated star of the raw tables in ``folder``.
+
+    Curation shuffles the whole feed, so by default it runs once per session
+    and input: the curated fact is checkpointed to the shared checkpoint
+    folder (lineage cut, safe against lost executors) and later queries over
+    the same files read it. The key includes the listed input files, and
+    Spark writers always add new file names, so rewritten inputs are curated
+    again. Set ``starlens.curated.reuse`` to ``false`` to recompute every time.
+    """
+    raw = RawStar.read(spark, folder)
+    if spark.conf.get(REUSE_SETTING, "true").lower() == "false":
+        return raw.curated_star()
+    files = tuple(tuple(sorted(raw.table(n).inputFiles())) for n in S.RAW_TABLES)
+    key = (spark.sparkContext.applicationId, id(spark), folder, files)
+    fact = _MATERIALIZED.get(key)
+    if fact is None:
+        ensure_checkpoint_dir(spark)
+        fact = raw.curated().checkpoint()
+        _MATERIALIZED[key] = fact
+    return EncounterStar.of(fact, raw)
+
+
+def forget_curated() -> None:
+    """Drop references to materialized curated facts of this process."""
+    _MATERIALIZED.clear()
 
 
 # Reference SQL (DuckDB dialect) for the curated encounters, over views named
