@@ -27,7 +27,12 @@ def check_primary_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
     Rows are first collapsed to distinct rows with their multiplicity, so
     copies of one row combine on each map task before any shuffle by key.
     """
-    per_row = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    # a narrow count per key first; only keys held by several rows go on to
+    # the wide per-row grouping
+    repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select(key))
+    candidates = df.join(repeated, key, "left_semi")
+    per_row = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     return (per_row.groupBy(F.col(key).cast("string").alias("key_value"))
             .agg(F.sum("__copies").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
             .where(F.col("occurrences") > 1)

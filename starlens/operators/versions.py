@@ -62,7 +62,10 @@ def revision_history(df: DataFrame, key: str, order: str,
     This keeps it a single partial aggregation per key.
     """
     compared = sorted(c for c in df.columns if c not in set(ignore) | {order, key})
-    d = df.where(F.col(key).isNotNull()).distinct()
+    # only keys stored in more than one row can have several versions
+    repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select(key))
+    d = df.join(repeated, key, "left_semi").distinct()
     aggs = [F.count(F.lit(1)).alias("versions"), F.min(order).alias("first"), F.max(order).alias("last")]
     for c in compared:
         aggs.append(F.min(F.struct(c)).eqNullSafe(F.max(F.struct(c))).alias(f"__same_{c}"))

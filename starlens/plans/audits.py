@@ -111,7 +111,7 @@ STAR_KEY_AUDIT_SQL = (
 )
 
 
-def row_counts(raw: RawStar) -> DataFrame:
+def row_counts(raw: RawStar, curated: DataFrame | None = None) -> DataFrame:
     """Raw, distinct, distinct-id and curated row counts as one row; each
     count is a scalar subquery of the same plan."""
     e = raw.encounters
@@ -119,12 +119,12 @@ def row_counts(raw: RawStar) -> DataFrame:
         e.select(F.count(F.lit(1))).scalar().alias("raw_rows"),
         e.distinct().select(F.count(F.lit(1))).scalar().alias("distinct_rows"),
         e.select(F.count_distinct("encounter_id")).scalar().alias("encounter_ids"),
-        raw.curated().select(F.count(F.lit(1))).scalar().alias("curated_rows"),
+        (curated if curated is not None else raw.curated()).select(F.count(F.lit(1))).scalar().alias("curated_rows"),
     )
 
 
 def fact_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    return row_counts(RawStar.read(spark, folder))
+    return row_counts(RawStar.read(spark, folder), curated_star(spark, folder).fact)
 
 
 FACT_ROW_COUNT_SQL = "WITH curated AS (" + CURATED_ENCOUNTERS_SQL + """)
