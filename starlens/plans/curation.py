@@ -20,7 +20,7 @@ from starlens.functions.columns import canonical
 from starlens.operators.joins import Link, Star
 from starlens.operators.versions import latest_versions, version_status
 from starlens.plans import schema as S
-from starlens.session import ensure_checkpoint_dir
+from starlens.session import fresh_path
 from starlens.sources.tables import read_parquet, table_path
 
 COLUMNS = [c for c, _, _ in S.ENCOUNTER_COLUMNS]
@@ -227,11 +227,13 @@ def curated_star(spark: SparkSession, folder: str) -> EncounterStar:
     """The curated star of the raw tables in ``folder``.
 
     Curation shuffles the whole feed, so by default it runs once per session
-    and input: the curated fact is checkpointed to the shared checkpoint
-    folder (lineage cut, safe against lost executors) and later queries over
-    the same files read it. The key includes the listed input files, and
-    Spark writers always add new file names, so rewritten inputs are curated
-    again. Set ``starlens.curated.reuse`` to ``false`` to recompute every time.
+    and input: the curated fact is written as a Parquet table to a new folder
+    under the shared folder (lineage cut, safe against lost executors), with
+    rows ordered by admission date inside each file so date filters skip row
+    groups, and later queries over the same files read it with column pruning
+    and filter pushdown. The key includes the listed input files, and Spark
+    writers always add new file names, so rewritten inputs are curated again.
+    Set ``starlens.curated.reuse`` to ``false`` to recompute every time.
     """
     raw = RawStar.read(spark, folder)
     if spark.conf.get(REUSE_SETTING, "true").lower() == "false":
@@ -240,8 +242,9 @@ def curated_star(spark: SparkSession, folder: str) -> EncounterStar:
     key = (spark.sparkContext.applicationId, id(spark), folder, files)
     fact = _MATERIALIZED.get(key)
     if fact is None:
-        ensure_checkpoint_dir(spark)
-        fact = raw.curated().checkpoint()
+        path = fresh_path(spark, "curated")
+        raw.curated().sortWithinPartitions("admit_date").write.parquet(path)
+        fact = spark.read.parquet(path)
         _MATERIALIZED[key] = fact
     return EncounterStar.of(fact, raw)
 
