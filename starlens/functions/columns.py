@@ -65,12 +65,13 @@ def round_ratio(num: str | Column, den: str | Column, digits: int = 0) -> Column
     zero, which rounding the floating-point quotient cannot promise. Null when
     ``den`` is 0 or either side is null.
     """
-    n = col(num).cast("long")
-    d = col(den).cast("long")
+    # 38-digit integers: sums of cents over very large tables overflow 64 bits
+    n = col(num).cast("decimal(38,0)")
+    d = col(den).cast("decimal(38,0)")
     scale = 10 ** digits
-    a = F.abs(n) * (2 * scale) + F.abs(d)
-    m = F.abs(d) * 2
-    q = (a - F.pmod(a, m)) / m
+    a = F.abs(n) * F.lit(2 * scale).cast("decimal(38,0)") + F.abs(d)
+    m = F.abs(d) * F.lit(2).cast("decimal(38,0)")
+    q = ((a - F.pmod(a, m)) / m).cast("double")
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     r = sign * q / F.lit(float(scale))
     # normalize negative zero

@@ -57,7 +57,7 @@ def money_mean(c: str | Column) -> Column:
 def money_mean_rounded(c: str | Column, digits: int = 0) -> Column:
     """Mean of non-null amounts rounded half up on the exact value."""
     v = col(c)
-    cents = F.sum(F.round(money(v) * 100).cast("long"))
+    cents = F.sum(F.round(money(v) * 100).cast("decimal(38,0)"))
     return round_ratio(cents, F.count(v) * 100, digits)
 
 

@@ -441,7 +441,7 @@ def paid_to_charge_by_facility(spark: SparkSession, folder: str) -> DataFrame:
     df = curated_star(spark, folder).wide("facility_name").where(
         F.col("total_paid").isNotNull() & F.col("total_charges").isNotNull())
     def cents(c):
-        return F.round(M.money(c) * 100).cast("long")
+        return F.round(M.money(c) * 100).cast("decimal(38,0)")
 
     g = df.groupBy("facility_name", "payer_type").agg(
         F.sum(M.money("total_paid")).alias("__paid"), F.sum(M.money("total_charges")).alias("__charged"),

@@ -93,9 +93,15 @@ def generate(spark: SparkSession, providers: DataFrame, facilities: DataFrame, d
     chunk = cfg.chunk_rows
     # provider volume varies from half to one and a half times the mean
     volume = F.floor(F.lit(per) * (0.5 + uniform(seed, "volume", F.col("provider_id")))).cast("long")
+    n_providers = providers.count()
+    # The chunk table is tiny, so adaptive execution would coalesce its
+    # shuffle into one partition and expand every row in one task; an
+    # explicit partition count keeps one task per few chunks.
+    n_chunks = max(1, n_providers * math.ceil(1.5 * per / chunk))
+    tasks = max(spark.sparkContext.defaultParallelism, min(n_chunks, 200_000))
     chunks = (providers.select("provider_id", "primary_facility_id", volume.alias("__m"))
               .withColumn("__c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__m") - 1) / chunk).cast("long"))))
-              .repartition("provider_id", "__c"))
+              .repartition(tasks, "provider_id", "__c"))
     rows = (chunks.withColumn("__j", F.explode(F.sequence(
         F.col("__c") * chunk, F.least(F.col("__m"), (F.col("__c") + 1) * chunk) - 1)))
             .withColumn("encounter_id", F.concat(F.lit("ENC-"), F.col("provider_id"), F.lit("-"),
@@ -111,7 +117,7 @@ def generate(spark: SparkSession, providers: DataFrame, facilities: DataFrame, d
         F.greatest(F.lit(0), F.floor(4 + 3 * normal(seed, "los", eid)))).cast("int")
     age = clamp(F.floor(58 + 18 * normal(seed, "age", eid)), 0, 99).cast("int")
     # about four encounters per patient over the whole star
-    n_patients = max(1, per * providers.count() // 4)
+    n_patients = max(1, per * n_providers // 4)
     df = rows.select(
         "encounter_id", "provider_id", "primary_facility_id",
         make_id("PAT", F.floor(u("patient") * n_patients) + 1, 11).alias("patient_id"),
