@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starlens.functions import measures as M
 from starlens.functions.columns import band, period_start, round_ratio
 from starlens.operators.quantiles import approx_percentiles, exact_percentiles
-from starlens.operators.summaries import detail, drill_levels, share_within
+from starlens.operators.summaries import detail, drill, drill_levels, share_within
 from starlens.operators.windows import top_n_per_group
 from starlens.plans.curation import CURATED_STAR_SQL, EncounterStar, curated_star
 from starlens.plans.metrics import measures, sql_money_mean, sql_rate, sql_round_ratio
@@ -362,6 +362,33 @@ def busiest_path(star: EncounterStar) -> DataFrame:
     return g.orderBy(F.desc("__n"), *[F.asc_nulls_first(c) for c in GEOGRAPHY]).limit(1).select(*GEOGRAPHY)
 
 
+def provider_step(star: EncounterStar, path: tuple | None = None) -> DataFrame:
+    """One drill step: fix region and facility (default: the pair with the
+    most encounters, ties to smaller names) and list measures per provider
+    beneath it, recomputed from that provider's rows."""
+    df = star.wide(*GEOGRAPHY)
+    ms = measures("encounters", "readmission_rate", "complication_rate", "avg_length_of_stay")
+    if path is not None:
+        return drill(df, GEOGRAPHY, path, ms)
+    top = (df.groupBy("region", "facility_name").agg(M.rows().alias("__n"))
+           .orderBy(F.desc("__n"), F.asc_nulls_first("region"), F.asc_nulls_first("facility_name")).limit(1)
+           .select("region", "facility_name"))
+    return df.join(top, ["region", "facility_name"], "left_semi").groupBy(*GEOGRAPHY).agg(*ms)
+
+
+def facility_provider_drill(spark: SparkSession, folder: str) -> DataFrame:
+    return provider_step(curated_star(spark, folder))
+
+
+FACILITY_PROVIDER_DRILL_SQL = CURATED_STAR_SQL + f""",
+p AS (SELECT region, facility_name FROM wide GROUP BY 1, 2
+      ORDER BY count(*) DESC, region ASC NULLS FIRST, facility_name ASC NULLS FIRST LIMIT 1)
+SELECT region, facility_name, provider_name, count(*) AS encounters, {R} AS readmission_rate,
+  {C} AS complication_rate, avg(length_of_stay_days) AS avg_length_of_stay
+FROM wide JOIN p USING (region, facility_name) GROUP BY 1, 2, 3
+"""
+
+
 def detail_rows(star: EncounterStar, path: tuple | None = None) -> DataFrame:
     df = star.wide(*GEOGRAPHY)
     if path is not None:

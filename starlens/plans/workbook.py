@@ -241,6 +241,13 @@ def facility_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return volume_forecast_of(curated_star(spark, folder), by=("facility_name",))
 
 
+def readmission_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly readmissions (sum of the 30-day flag) followed by forecast
+    months through the default horizon."""
+    out = volume_forecast_of(curated_star(spark, folder), flag="readmitted_30d")
+    return out.withColumnRenamed("encounters", "readmissions")
+
+
 # ---- scenario queries ----------------------------------------------------------
 
 def provider_complication_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -183,3 +183,17 @@ def test_forecast_band_and_edges(spark):
     assert b and all(r.forecast == 4.0 and r.lower == r.upper == 4.0 for r in b)
     past = forecast(df, "ds", "y", dt.date(2020, 1, 1), by=["s"]).where("y IS NULL")
     assert past.count() == 0
+
+
+def test_forecast_of_readmissions_keeps_actuals(spark):
+    from starlens.plans.workbook import readmission_forecast
+    from tests.oracle import data_dir
+
+    out = readmission_forecast(spark, data_dir("sf0.01"))
+    assert out.columns == ["ds", "readmissions", "forecast", "lower", "upper"]
+    rows = out.collect()
+    actual = [r for r in rows if r.readmissions is not None]
+    future = [r for r in rows if r.readmissions is None]
+    assert actual and all(r.forecast is None for r in actual)
+    assert future and all(r.lower <= r.forecast <= r.upper for r in future)
+    assert max(r.ds for r in actual) < min(r.ds for r in future)
