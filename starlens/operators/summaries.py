@@ -100,3 +100,26 @@ def share_within(df: DataFrame, value: str, within: Sequence[str], alias: str) -
 
     total = F.sum(F.col(value)).over(Window.partitionBy(*within)) if within else F.sum(F.col(value)).over(Window.partitionBy())
     return df.withColumn(alias, F.try_divide(F.col(value).cast("double") * F.lit(100.0), total))
+
+
+def project(df: DataFrame, columns: Sequence[str] | Mapping[str, str | Column]) -> DataFrame:
+    """Select, order and rename columns: a list keeps names, a mapping gives
+    ``{output name: input column or expression}``."""
+    if isinstance(columns, Mapping):
+        return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in columns.items()])
+    return df.select(*columns)
+
+
+def with_percent(df: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+    """A 0-or-100 double column per 0/1 flag, ``{output: flag}``; null stays
+    null, so averaging it gives a rate that skips missing flags."""
+    return df.withColumns({out: F.col(flag) * F.lit(100.0) for out, flag in flags.items()})
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """Rows of several results one after another, matched by column name,
+    duplicates kept, missing columns padded with null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import period_start
 from starlens.operators.filters import apply_filters, cross_filter
-from starlens.operators.summaries import distinct_values, grouping_sets, summarize
+from starlens.operators.summaries import distinct_values, grouping_sets, summarize, with_percent
 from starlens.plans.curation import CURATED_STAR_SQL, EncounterStar, curated_star
 from starlens.plans.metrics import measures, sql_money_mean, sql_rate
 
@@ -30,9 +30,8 @@ def wide_dataset(star: EncounterStar) -> DataFrame:
     """Encounters with provider, facility and diagnosis attributes and a
     0-or-100 column per outcome flag."""
     df = star.wide(*WIDE_ATTRIBUTES, keep=WIDE_COLUMNS)
-    pct = {f"{n}_pct": (F.col(c) * F.lit(100.0)) for n, c in
-           (("readmit", "readmitted_30d"), ("mortality", "mortality_flag"), ("complication", "complication_flag"))}
-    return df.withColumns(pct)
+    return with_percent(df, {"readmit_pct": "readmitted_30d", "mortality_pct": "mortality_flag",
+                             "complication_pct": "complication_flag"})
 
 
 def encounters_wide(spark: SparkSession, folder: str) -> DataFrame:

@@ -185,3 +185,43 @@ def generate_star(spark: SparkSession, folder: str, namespace: str = "starlens_s
 
 def generate_encounter_star(spark: SparkSession, folder: str) -> DataFrame:
     return generate_star(spark, folder)
+
+
+# Name parts for generated providers (invented for synthetic data).
+GIVEN_NAMES = [
+    "Avery", "Blair", "Casey", "Dana", "Eden", "Finley", "Gray", "Harper", "Indra", "Jules",
+    "Kai", "Lane", "Morgan", "Noor", "Oakley", "Parker", "Quinn", "Reese", "Sage", "Tatum",
+    "Uma", "Vale", "Wren", "Xan", "Yael", "Zion", "Arden", "Briar",
+]
+FAMILY_NAMES = [
+    "Alder", "Birch", "Cedar", "Dunmore", "Ellery", "Fairbanks", "Garland", "Hale", "Ives", "Jarrow",
+    "Keswick", "Larkin", "Marlow", "Northcott", "Oakes", "Pemberton", "Quill", "Radley", "Stroud", "Thorne",
+    "Upton", "Vance", "Whitlock", "Yardley", "Ashby", "Brandt", "Calloway", "Draper",
+]
+SPECIALTIES = [
+    "Cardiology", "Internal Medicine", "Hospital Medicine", "Nephrology", "Emergency Medicine",
+    "Orthopedic Surgery", "General Surgery", "Pulmonology", "Neurology", "Oncology",
+]
+
+
+def generate_providers(spark: SparkSession, facilities: DataFrame, n: int, seed: int = 42) -> DataFrame:
+    """``n`` providers: ids from PRV000000001, a 10-digit NPI, a 'Dr.' name
+    drawn from the name lists (names can repeat), a specialty and a home
+    facility drawn from ``facilities``. Runs on ``spark.range``."""
+    fac, n_fac = indexed(facilities.select("facility_id"), "facility_id", "facilities")
+    pid = make_id("PRV", F.col("id") + 1, 9)
+
+    def pick(values, draw):
+        return F.element_at(F.array(*[F.lit(v) for v in values]),
+                            (F.floor(uniform(seed, draw, pid) * len(values)) + 1).cast("int"))
+
+    base = spark.range(n).select(
+        pid.alias("provider_id"),
+        F.format_string("%010d", (F.lit(1_000_000_000) + F.floor(uniform(seed, "npi", pid) * 8_999_999_999)).cast("long"))
+        .alias("npi"),
+        F.concat_ws(" ", F.lit("Dr."), pick(GIVEN_NAMES, "given"), pick(FAMILY_NAMES, "family")).alias("provider_name"),
+        pick(SPECIALTIES, "specialty").alias("specialty"),
+        F.floor(uniform(seed, "home", pid) * n_fac).cast("int").alias("__fac"),
+    )
+    return base.join(fac, base["__fac"] == fac["__i"]).select(
+        "provider_id", "npi", "provider_name", "specialty", F.col("facility_id").alias("primary_facility_id"))

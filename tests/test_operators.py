@@ -197,3 +197,54 @@ def test_forecast_of_readmissions_keeps_actuals(spark):
     assert actual and all(r.forecast is None for r in actual)
     assert future and all(r.lower <= r.forecast <= r.upper for r in future)
     assert max(r.ds for r in actual) < min(r.ds for r in future)
+
+
+def test_projection_percent_and_stack(spark):
+    from starlens.operators.summaries import project, stack, with_percent
+
+    df = spark.createDataFrame([(1, 0), (2, None)], "a int, f int")
+    assert project(df, {"x": "a"}).columns == ["x"]
+    assert [r.p for r in with_percent(df, {"p": "f"}).collect()] == [0.0, None]
+    s = stack(df.select("a"), df.select("f"))
+    assert s.columns == ["a", "f"] and s.count() == 4
+
+
+def test_dataset_binds_parameters(spark):
+    from starlens.sources.tables import dataset
+
+    df = spark.createDataFrame([(100,), (250,), (300,)], "enc int")
+    df.createOrReplaceTempView("volumes")
+    out = dataset(spark, "busy", "SELECT * FROM volumes WHERE enc >= :min_encounters", {"min_encounters": 200})
+    assert sorted(r.enc for r in out.collect()) == [250, 300]
+    assert spark.table("busy").count() == 2
+
+
+def test_filter_all_applies_only_present_columns(spark):
+    from starlens.operators.filters import filter_all
+
+    a = spark.createDataFrame([("N", 1), ("S", 2)], "region string, v int")
+    b = spark.createDataFrame([(1,), (2,)], "v int")
+    out = filter_all({"a": a, "b": b}, {"region": ["N"]})
+    assert out["a"].count() == 1 and out["b"].count() == 2
+
+
+def test_qualify_and_top_k(spark):
+    from starlens.operators.windows import qualify, top_k, top_n_per_group
+
+    df = spark.createDataFrame([("x", 3), ("x", 1), ("x", 2), ("y", 5)], "g string, v int")
+    w = Window.partitionBy("g").orderBy("v")
+    assert sorted(r.v for r in qualify(df, F.row_number().over(w), lambda c: c <= 2).collect()) == [1, 2, 5]
+    assert [r.v for r in top_k(df, [F.desc("v")], 2).collect()] == [5, 3]
+    assert top_n_per_group(df, ["g"], [F.asc("v")], 1).count() == 2
+
+
+def test_generated_providers(spark):
+    from starlens.plans.generator import generate_providers
+    from tests.oracle import data_dir
+
+    fac = spark.read.parquet(data_dir("sf0.001") + "/facilities.parquet")
+    p = generate_providers(spark, fac, 45).collect()
+    assert len(p) == 45 and len({r.provider_id for r in p}) == 45
+    assert all(r.provider_name.startswith("Dr. ") and len(r.npi) == 10 for r in p)
+    ids = {r.facility_id for r in fac.collect()}
+    assert all(r.primary_facility_id in ids for r in p)
