@@ -20,8 +20,6 @@ def selection_predicate(selection: Mapping[str, Sequence]) -> Column:
         values = [v for v in (values or []) if v is not None]
         if values:
             pred = pred & F.coalesce(col(name).isin(values), F.lit(False))
-        elif values is not None and len(values) == 0:
-            continue
     return pred
 
 

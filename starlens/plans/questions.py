@@ -221,7 +221,7 @@ def quarter_readmissions(star: EncounterStar, as_of: dt.date | None = None) -> D
     end = F.date_sub(F.add_months(start, 3), 1)
     rows = star.wide("facility_name").where(F.col("admit_date").between(start, end))
     return rows.groupBy("facility_name").agg(M.rows().alias("encounters"),
-                                             F.coalesce(F.sum("readmitted_30d"), F.lit(0)).cast("long").alias("readmissions"))
+                                             F.sum("readmitted_30d").cast("long").alias("readmissions"))
 
 
 def quarter_readmissions_by_facility(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,6 +230,6 @@ def quarter_readmissions_by_facility(spark: SparkSession, folder: str) -> DataFr
 
 QUARTER_READMISSIONS_BY_FACILITY_SQL = CURATED_STAR_SQL + """,
 a AS (SELECT date_trunc('quarter', max(admit_date))::DATE AS q0 FROM curated)
-SELECT facility_name, count(*) AS encounters, coalesce(sum(readmitted_30d), 0)::BIGINT AS readmissions
+SELECT facility_name, count(*) AS encounters, sum(readmitted_30d)::BIGINT AS readmissions
 FROM wide, a WHERE admit_date >= q0 AND admit_date < q0 + INTERVAL 3 MONTH GROUP BY 1
 """

@@ -203,3 +203,36 @@ def test_risk_tiers_order_held_out_outcomes(spark):
     held = {r.risk_tier: r.rate for r in out.where("is_holdout AND readmitted_30d IS NOT NULL")
             .groupBy("risk_tier").agg(F.avg("readmitted_30d").alias("rate")).collect()}
     assert held["high"] > held["medium"] > held["low"]
+
+
+def test_approximate_distinct_patients_within_five_percent(spark):
+    from starlens.plans.analytics import approx_distinct_patients_by_facility, distinct_patients_by_facility
+
+    folder = data_dir("sf0.01")
+    exact = {r.facility_name: (r.patients, r.encounters) for r in distinct_patients_by_facility(spark, folder).collect()}
+    approx = approx_distinct_patients_by_facility(spark, folder).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        patients, encounters = exact[r.facility_name]
+        assert r.encounters == encounters and r.patients_approx <= encounters
+        assert abs(r.patients_approx - patients) <= 0.05 * patients
+
+
+def test_approximate_quantiles_rank_error(spark):
+    import bisect
+
+    from starlens.plans.analytics import approx_charge_quantiles
+    from starlens.plans.curation import curated_star
+
+    folder = data_dir("odd")
+    values: dict = {}
+    for r in curated_star(spark, folder).wide("facility_name").select("facility_name", "total_charges").collect():
+        if r.total_charges is not None:
+            values.setdefault(r.facility_name, []).append(r.total_charges)
+    for r in approx_charge_quantiles(spark, folder).collect():
+        xs = sorted(values.get(r.facility_name, []))
+        assert r.n == len(xs)
+        for p, v in ((0.5, r.charges_p50_approx), (0.9, r.charges_p90_approx)):
+            lo, hi = bisect.bisect_left(xs, v), bisect.bisect_right(xs, v)
+            assert v in xs
+            assert lo - 0.01 * len(xs) - 1 <= p * len(xs) <= hi + 0.01 * len(xs) + 1
