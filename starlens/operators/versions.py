@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import col, ordering_micros
@@ -37,14 +37,18 @@ def latest_versions(df: DataFrame, key: str | Column, order: str,
 def version_status(df: DataFrame, key: str | Column, order: str) -> DataFrame:
     """Every distinct row with ``is_superseded`` (its key has a later
     ``order``) and ``is_conflict`` (distinct rows share the key's latest
-    ``order``, this one among them)."""
+    ``order``, this one among them).
+
+    The per-key facts come from narrow aggregates joined back on the key, not
+    from a window, so a key with very many rows is split across tasks by
+    adaptive skew handling instead of being sorted in one.
+    """
     d = df.distinct().withColumn("__key", col(key))
-    w = Window.partitionBy("__key")
-    latest = F.max(order).over(w)
-    d = d.withColumn("__latest", latest)
-    at_latest = F.count(F.when(F.col(order) == F.col("__latest"), 1)).over(w)
+    latest = d.groupBy("__key").agg(F.max(order).alias("__latest"))
+    at_latest = (d.join(latest, "__key").where(F.col(order) == F.col("__latest"))
+                 .groupBy("__key").agg(F.count(F.lit(1)).alias("__at_latest")))
     return (
-        d.withColumn("__at_latest", at_latest)
+        d.join(latest, "__key", "left").join(at_latest, "__key", "left")
         .withColumn("is_superseded", F.col(order) < F.col("__latest"))
         .withColumn("is_conflict", (F.col(order) == F.col("__latest")) & (F.col("__at_latest") > 1))
         .drop("__latest", "__at_latest")
