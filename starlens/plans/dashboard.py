@@ -5,14 +5,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import period_start
 from starlens.operators.filters import apply_filters, cross_filter
 from starlens.operators.summaries import distinct_values, grouping_sets, summarize, with_percent
 from starlens.plans.curation import CURATED_STAR_SQL, EncounterStar, curated_star
-from starlens.plans.metrics import measures, sql_money_mean, sql_rate
+from starlens.plans.metrics import measures, sql_rate
 
 R, C, M = sql_rate("readmitted_30d"), sql_rate("complication_flag"), sql_rate("mortality_flag")
 

@@ -14,11 +14,10 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starlens.operators.checks import require_primary_key
 from starlens.plans import schema as S
-from starlens.plans.curation import CURATED_ENCOUNTERS_SQL, CURATED_STAR_SQL, RawStar, trim_strings
+from starlens.plans.curation import CURATED_ENCOUNTERS_SQL, RawStar, trim_strings
 from starlens.session import stable_path
 from starlens.sources.tables import read_comments, register_external
 

@@ -13,7 +13,7 @@ from starlens.functions import measures as M
 from starlens.functions.columns import period_start
 from starlens.operators.filters import apply_filters, in_range, year_bounds
 from starlens.plans.curation import CURATED_STAR_SQL, EncounterStar, curated_star
-from starlens.plans.metrics import ENCOUNTER_MEASURES, sql_money_mean, sql_rate, sql_rate_rounded
+from starlens.plans.metrics import ENCOUNTER_MEASURES, sql_rate, sql_rate_rounded
 from starlens.plans.workbook import KNEE_REPLACEMENT
 
 R, C, MR = sql_rate("readmitted_30d"), sql_rate("complication_flag"), sql_rate("mortality_flag")

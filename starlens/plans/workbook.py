@@ -13,11 +13,11 @@ from starlens.functions.columns import period_start, round_ratio
 from starlens.operators.filters import min_volume
 from starlens.operators.forecast import forecast
 from starlens.operators.ranking import ntile_of, with_rank_columns
-from starlens.operators.summaries import pivot, summarize
+from starlens.operators.summaries import pivot
 from starlens.operators.windows import with_lagged
 from starlens.plans.curation import CURATED_STAR_SQL, EncounterStar, curated_star
 from starlens.plans.metrics import (
-    measures, sql_mean_rounded, sql_money_mean, sql_rate, sql_rate_rounded, sql_round_ratio,
+    sql_mean_rounded, sql_money_mean, sql_rate, sql_rate_rounded, sql_round_ratio,
 )
 from starlens.plans.schema import ENCOUNTER_TYPES
 from starlens.session import ensure_checkpoint_dir
