@@ -9,22 +9,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, ps: dict[str, float]) -> DataFrame:
+def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, ps: dict[str, float],
+                      buckets: int = 32) -> DataFrame:
     """Exact percentiles of ``value`` per group: the value at 0-based position
     ``(n - 1) x p`` in ascending order, interpolated linearly between the two
     closest ranks; null when a group has no value.
 
-    Rows are first reduced to (group, value, copies), so the sort that finds
-    positions runs over distinct values, and it is a windowed sort that spills
-    to disk instead of holding a large group in memory.
+    Rows are first reduced to (group, value, copies). Positions are found
+    without sorting a whole group in one task: values fall into ``buckets``
+    ranges cut at approximate quantiles of all values (a list of
+    ``buckets - 1`` numbers fetched first), running counts are taken within
+    (group, range), and each range is shifted by the count of the group's
+    lower ranges from a table of at most ``buckets`` rows per group.
     """
     v = F.col(value)
     counted = df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*by).orderBy(value)
-    placed = (counted
-              .withColumn("__end", F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("__n", F.sum("__c").over(Window.partitionBy(*by))))
-    placed = placed.withColumn("__start", F.col("__end") - F.col("__c"))
+    bounds = sorted(set(counted.select(v.cast("double").alias("__v"))
+                        .approxQuantile("__v", [i / buckets for i in range(1, buckets)], 0.001)))
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + F.when(v >= F.lit(b), 1).otherwise(0)
+    counted = counted.withColumn("__b", bucket.cast("int"))
+    per_bucket = counted.groupBy(*by, "__b").agg(F.sum("__c").alias("__bc"))
+    in_group = Window.partitionBy(*by).orderBy("__b")
+    per_bucket = (per_bucket
+                  .withColumn("__off", F.coalesce(F.sum("__bc").over(in_group.rowsBetween(Window.unboundedPreceding, -1)),
+                                                  F.lit(0)))
+                  .withColumn("__n", F.sum("__bc").over(Window.partitionBy(*by)))
+                  .drop("__bc"))
+    in_bucket = Window.partitionBy(*by, "__b").orderBy(value)
+    keys = [F.col(k) for k in by]
+    placed = counted.withColumn("__run", F.sum("__c").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    placed = placed.join(per_bucket.select(*[F.col(k).alias(f"__pb_{k}") for k in by], F.col("__b").alias("__pb_b"),
+                                           "__off", "__n"),
+                         [placed[k].eqNullSafe(F.col(f"__pb_{k}")) for k in by] + [placed["__b"] == F.col("__pb_b")])
+    placed = (placed.withColumn("__end", F.col("__off") + F.col("__run"))
+              .withColumn("__start", F.col("__end") - F.col("__c")))
     aggs = []
     for name, p in ps.items():
         pos = (F.col("__n") - 1).cast("double") * F.lit(p)
@@ -34,7 +54,7 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, ps: dict[str
             F.max(F.when((F.col("__start") <= hi) & (hi < F.col("__end")), v)).alias(f"__hi_{name}"),
             F.max(pos - lo).alias(f"__f_{name}"),
         ]
-    out = placed.groupBy(*by).agg(*aggs)
+    out = placed.groupBy(*keys).agg(*aggs)
     return out.select(*by, *[
         (F.col(f"__lo_{n}") + (F.col(f"__hi_{n}") - F.col(f"__lo_{n}")) * F.col(f"__f_{n}")).alias(n)
         for n in ps
