@@ -49,8 +49,18 @@ def qualify(df: DataFrame, window_col: Column, predicate, alias: str = "__w", ke
 
 
 def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int,
-                    position: str = "position") -> DataFrame:
-    """The first ``n`` rows of each group in ``order``, numbered from 1."""
+                    position: str = "position", salt: Column | None = None, salt_buckets: int = 16) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, numbered from 1.
+
+    With ``salt`` (a column that spreads a group's rows, such as a hash of
+    their key), the first ``n`` are picked inside each of ``salt_buckets``
+    sub-groups first, so a very large group is ranked by many tasks and only
+    ``n x salt_buckets`` candidates per group meet in the final window.
+    ``order`` must be a total order for the result to be deterministic.
+    """
+    if salt is not None:
+        sub = Window.partitionBy(*by, F.pmod(salt, F.lit(salt_buckets))).orderBy(*order)
+        df = df.withColumn("__pre", F.row_number().over(sub)).where(F.col("__pre") <= n).drop("__pre")
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= n)
 

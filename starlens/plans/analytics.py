@@ -66,10 +66,12 @@ def specialty_benchmark(star: EncounterStar, min_encounters: int = 200) -> DataF
     g = star.wide("specialty", "provider_name").groupBy("specialty", "provider_id", "provider_name").agg(
         M.rows().alias("encounters"), F.sum("complication_flag").alias("__s"),
         F.count("complication_flag").alias("__c"), M.rate("complication_flag").alias("complication_rate"))
-    peers = Window.partitionBy("specialty")
-    pooled = F.try_divide(F.sum("__s").over(peers).cast("double") * F.lit(100.0), F.sum("__c").over(peers))
-    return (g.withColumn("pooled_rate", pooled)
-            .where(F.col("encounters") >= min_encounters)
+    # pooled rate per specialty from an aggregate joined back (null-safe on a
+    # missing specialty), not a window over all of a specialty's providers
+    pooled = g.groupBy("specialty").agg(
+        F.try_divide(F.sum("__s").cast("double") * F.lit(100.0), F.sum("__c")).alias("pooled_rate"))
+    kept = g.where(F.col("encounters") >= min_encounters)
+    return (_null_safe_join(kept, pooled, ["specialty"], "left")
             .withColumn("delta_pts", F.col("complication_rate") - F.col("pooled_rate"))
             .select("specialty", "provider_id", "provider_name", "encounters", "complication_rate",
                     "pooled_rate", "delta_pts"))
@@ -448,7 +450,8 @@ def best_providers_per_specialty(star: EncounterStar, n: int = 3, min_encounters
     g = star.wide("specialty", "provider_name").groupBy("specialty", "provider_id", "provider_name").agg(
         M.rows().alias("encounters"), M.rate("readmitted_30d").alias("readmission_rate"))
     g = g.where((F.col("encounters") >= min_encounters) & F.col("readmission_rate").isNotNull())
-    return top_n_per_group(g, ["specialty"], [F.asc("readmission_rate"), F.asc("provider_id")], n)
+    return top_n_per_group(g, ["specialty"], [F.asc("readmission_rate"), F.asc("provider_id")], n,
+                           salt=F.xxhash64("provider_id"))
 
 
 def top3_providers_per_specialty(spark: SparkSession, folder: str) -> DataFrame:
