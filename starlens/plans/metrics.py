@@ -1,5 +1,5 @@
-"""The encounter measures, defined once, and SQL text for the same
-definitions used by the reference queries."""
+"""The encounter measures, defined once, and the same definitions spelled
+in SQL for the DuckDB test queries."""
 
 from __future__ import annotations
 
