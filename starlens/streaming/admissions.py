@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.plans import schema as S
-from starlens.plans.curation import RawStar
-from starlens.session import fresh_path
 
 log = logging.getLogger(__name__)
 
@@ -63,26 +61,3 @@ class AdmissionWindows:
             return self.spark.read.schema(schema).parquet(f"{self.root}/out")
         except Exception:
             return self.spark.createDataFrame([], schema)
-
-
-def replay(spark: SparkSession, raw: RawStar, root: str, arrivals: int = 6, **options) -> DataFrame:
-    """Replay the raw feed in arrival order: split by ``batch_id`` into
-    ``arrivals`` consecutive ranges, land each as new files and let the
-    stream process it before the next lands."""
-    lo, hi = raw.encounters.agg(F.min("batch_id"), F.max("batch_id")).first()
-    job = AdmissionWindows(spark, f"{root}/landing", root, **options)
-    if lo is None:
-        return job.result()
-    step = (hi - lo) // arrivals + 1
-    for i in range(arrivals):
-        a, b = lo + i * step, lo + (i + 1) * step
-        raw.encounters.where((F.col("batch_id") >= a) & (F.col("batch_id") < b)).write.parquet(
-            f"{root}/landing/arrival-{i:04d}")
-        job.process_available()
-    return job.result()
-
-
-def windowed_admissions_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly admissions per facility from a replay of the whole feed in
-    arrival order, with a 30-day watermark."""
-    return replay(spark, RawStar.read(spark, folder), fresh_path(spark, "admission-windows"))
