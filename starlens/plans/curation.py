@@ -203,6 +203,18 @@ class EncounterStar(Star):
         star.known_columns["fact"] = list(COLUMNS)
         return star
 
+    @classmethod
+    def published(cls, spark: SparkSession, namespace: str) -> "EncounterStar":
+        """The star as published (curated fact and trimmed dimensions), so
+        queries read it instead of curating the raw feed again."""
+        names = {"providers": "dim_provider", "facilities": "dim_facility",
+                 "diagnoses": "dim_diagnosis", "procedures": "dim_procedure"}
+        dims = {n: spark.table(f"{namespace}.{t}") for n, t in names.items()}
+        star = cls(fact=spark.table(f"{namespace}.fact_encounters"), dims=dims, links=dict(LINKS), prefer={})
+        star.known_columns = {n: S.RAW_TABLES[n][0].fieldNames() for n in dims}
+        star.known_columns["fact"] = list(COLUMNS)
+        return star
+
     def wide(self, *attributes, keep=None) -> DataFrame:
         """Curated encounters plus the named dimension attributes."""
         return self.columns(attributes, keep=keep)

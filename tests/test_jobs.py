@@ -236,3 +236,17 @@ def test_approximate_quantiles_rank_error(spark):
             lo, hi = bisect.bisect_left(xs, v), bisect.bisect_right(xs, v)
             assert v in xs
             assert lo - 0.01 * len(xs) - 1 <= p * len(xs) <= hi + 0.01 * len(xs) + 1
+
+
+def test_queries_over_published_star_match_raw(spark):
+    from starlens.plans.curation import EncounterStar, curated_star
+    from starlens.plans.dashboard import widget
+    from starlens.plans.workbook import provider_scorecard
+
+    folder = data_dir("odd")
+    publish(spark, folder, namespace="test_published")
+    pub = EncounterStar.published(spark, "test_published")
+    raw = curated_star(spark, folder)
+    for build in (lambda s: provider_scorecard(s, 200),
+                  lambda s: widget(s, ["region", "clinical_category"], ["encounters", "readmission_rate"])):
+        assert sorted(map(str, build(pub).collect())) == sorted(map(str, build(raw).collect()))
