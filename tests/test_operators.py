@@ -248,3 +248,38 @@ def test_generated_providers(spark):
     assert all(r.provider_name.startswith("Dr. ") and len(r.npi) == 10 for r in p)
     ids = {r.facility_id for r in fac.collect()}
     assert all(r.primary_facility_id in ids for r in p)
+
+
+def test_join_dim_on_shared_and_different_key_names(spark):
+    from starlens.operators.joins import join_dim
+
+    fact = spark.createDataFrame([("E1", "P1"), ("E2", "P2"), ("E3", None)], "id string, provider_id string")
+    dim = spark.createDataFrame([("P1", "Cardiology"), ("P2", "Nephrology")], "provider_id string, specialty string")
+    assert join_dim(fact, dim, "provider_id").columns == ["provider_id", "id", "specialty"]
+    other = dim.withColumnRenamed("provider_id", "pid")
+    got = sorted((r.id, r.specialty) for r in join_dim(fact, other, "provider_id", "pid", how="left").collect())
+    assert got == [("E1", "Cardiology"), ("E2", "Nephrology"), ("E3", None)]
+
+
+def test_bounded_broadcast_only_below_the_bound(spark):
+    import contextlib
+    import io
+
+    from starlens.operators.joins import bounded_broadcast
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    fact = spark.range(5000).withColumn("k", F.col("id") % 50)
+    small = spark.range(50).withColumnRenamed("id", "k")
+    big = spark.range(500).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(fact.join(bounded_broadcast(small, 100), "k"))
+        assert "BroadcastHashJoin" not in plan(fact.join(bounded_broadcast(big, 100), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
