@@ -136,18 +136,23 @@ class RawStar:
             fact = fact.join(keys, fact[column] == keys["__k"], "left_semi")
         return fact
 
+    def with_orphan_flags(self, df: DataFrame) -> DataFrame:
+        """A ``__in_<rule>`` flag per code column: whether its value exists in
+        the dimension. An IN subquery plans as an existence join, which adds
+        the flag without duplicating rows, so the keys need no de-duplication."""
+        return df.withColumns({
+            f"__in_{rule}": F.col(column).isin(self.key_set(dim, key, distinct=False))
+            for rule, column, dim, key in ORPHAN_RULES})
+
     def row_rule_failures(self, rows: DataFrame) -> DataFrame:
         """Distinct rows failing a rule that depends on the row alone (not on
         other versions), with the first such rule: (encounter_id,
         ingested_at, batch_id, reason)."""
         d = rows.distinct()
-        norm = d.select(F.col("encounter_id").alias("__raw_id"), *normalized_columns())
-        for rule, column, dim, key in ORPHAN_RULES:
-            keys = self.key_set(dim, key).withColumn(f"__in_{rule}", F.lit(True))
-            norm = norm.join(keys, norm[column] == keys["__k"], "left").drop("__k")
+        norm = self.with_orphan_flags(d.select(F.col("encounter_id").alias("__raw_id"), *normalized_columns()))
         rules = rule_columns()
         checks = [("null_key", rules["null_key"]),
-                  *[(rule, F.col(f"__in_{rule}").isNull()) for rule, _, _, _ in ORPHAN_RULES],
+                  *[(rule, ~F.col(f"__in_{rule}")) for rule, _, _, _ in ORPHAN_RULES],
                   *[(r, rules[r]) for r in ("bad_dates", "bad_stay", "bad_age", "bad_flag")]]
         reason = None
         for name, cond in checks:
@@ -163,15 +168,13 @@ class RawStar:
             F.col("encounter_id").alias("__raw_id"), "is_superseded", "is_conflict",
             *normalized_columns(),
         )
-        for rule, column, dim, key in ORPHAN_RULES:
-            keys = self.key_set(dim, key).withColumn(f"__in_{rule}", F.lit(True))
-            norm = norm.join(keys, norm[column] == keys["__k"], "left").drop("__k")
+        norm = self.with_orphan_flags(norm)
         rules = rule_columns()
         checks = [
             ("null_key", rules["null_key"]),
             ("superseded", F.col("is_superseded")),
             ("conflict", F.col("is_conflict")),
-            *[(rule, F.col(f"__in_{rule}").isNull()) for rule, _, _, _ in ORPHAN_RULES],
+            *[(rule, ~F.col(f"__in_{rule}")) for rule, _, _, _ in ORPHAN_RULES],
             ("bad_dates", rules["bad_dates"]),
             ("bad_stay", rules["bad_stay"]),
             ("bad_age", rules["bad_age"]),
