@@ -225,3 +225,71 @@ def generate_providers(spark: SparkSession, facilities: DataFrame, n: int, seed:
     )
     return base.join(fac, base["__fac"] == fac["__i"]).select(
         "provider_id", "npi", "provider_name", "specialty", F.col("facility_id").alias("primary_facility_id"))
+
+
+# Category values of the lookup dimensions.
+CLINICAL_CATEGORIES = ["Behavioral", "Cardiovascular", "Endocrine", "Gastrointestinal", "Infectious",
+                       "Maternity", "Oncology", "Orthopedic", "Renal", "Respiratory"]
+# ICD-10 chapter letter of each clinical category.
+CHAPTER_LETTERS = {"Behavioral": "F", "Cardiovascular": "I", "Endocrine": "E", "Gastrointestinal": "K",
+                   "Infectious": "A", "Maternity": "O", "Oncology": "C", "Orthopedic": "M", "Renal": "N",
+                   "Respiratory": "J"}
+PROCEDURE_CATEGORIES = ["Abdominal Surgery", "Cancer Treatment", "Cardiac Diagnostic", "Cardiac Intervention",
+                        "Critical Care", "Emergency Care", "Hospital Care", "Joint Surgery", "Obstetric Care"]
+FACILITY_TYPES = {"General Hospital": "Medical Center", "Community Hospital": "Community Hospital",
+                  "Outpatient Clinic": "Family Clinic", "Surgical Center": "Surgery Center",
+                  "Specialty Center": "Specialty Institute"}
+# Regions and the states they cover.
+REGIONS = {"Front Range": "CO", "High Plains": "CO", "Canyon Country": "AZ", "North Basin": "WY",
+           "Mesa South": "NM", "Big Sky": "MT"}
+# Invented place words for facility names.
+PLACE_WORDS = ["Aspen", "Birch", "Cobalt", "Dune", "Ember", "Fallow", "Garnet", "Heron", "Iris", "Juniper",
+               "Kestrel", "Linden", "Marble", "Nettle", "Opal", "Pine", "Quarry", "Raven", "Sable", "Thistle"]
+PLACE_SUFFIXES = ["Springs", "Valley", "Crossing", "Heights", "Point", "Fork", "Bend", "Hollow"]
+SEVERITY = ["Acute", "Chronic", "Early", "Recurrent", "Mild", "Severe"]
+KNEE_REPLACEMENT_CODE = "27447"
+
+
+def _pick(values, seed: int, draw: str, ident: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]),
+                        (F.floor(uniform(seed, draw, ident) * len(values)) + 1).cast("int"))
+
+
+def generate_lookups(spark: SparkSession, n_facilities: int = 30, n_diagnoses: int = 43, n_procedures: int = 30,
+                     seed: int = 42) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Facilities, diagnoses and procedures built by rule on ``spark.range``:
+    keys are unique by construction; procedures include the total knee
+    replacement ``27447`` and ``NONE`` (category 'None')."""
+    fid = make_id("FAC", F.col("id") + 1, 3)
+    ftype = _pick(list(FACILITY_TYPES), seed, "ftype", fid)
+    place = F.concat_ws(" ", _pick(PLACE_WORDS, seed, "place", fid), _pick(PLACE_SUFFIXES, seed, "suffix", fid))
+    region = _pick(list(REGIONS), seed, "region", fid)
+    facilities = spark.range(n_facilities).select(
+        fid.alias("facility_id"),
+        F.concat_ws(" ", place, F.element_at(F.create_map(*[F.lit(x) for kv in FACILITY_TYPES.items() for x in kv]),
+                                             ftype)).alias("facility_name"),
+        ftype.alias("facility_type"), place.alias("city"),
+        F.element_at(F.create_map(*[F.lit(x) for kv in REGIONS.items() for x in kv]), region).alias("state"),
+        region.alias("region"))
+    i = F.col("id")
+    category = F.element_at(F.array(*[F.lit(c) for c in CLINICAL_CATEGORIES]),
+                            (F.pmod(i, F.lit(len(CLINICAL_CATEGORIES))) + 1).cast("int"))
+    letter = F.element_at(F.create_map(*[F.lit(x) for kv in CHAPTER_LETTERS.items() for x in kv]), category)
+    code = F.concat(letter, F.lpad((10 + F.floor(uniform(seed, "dx", i.cast("string")) * 90)).cast("int").cast("string"), 2, "0"),
+                    F.lit("."), (F.floor(i / len(CLINICAL_CATEGORIES)) + 1).cast("string"))
+    diagnoses = spark.range(n_diagnoses).select(
+        code.alias("icd10_code"),
+        F.concat_ws(" ", _pick(SEVERITY, seed, "severity", i.cast("string")), F.lower(category),
+                    F.lit("condition")).alias("icd10_description"),
+        category.alias("clinical_category"))
+    pcode = F.format_string("%05d", (10000 + F.col("id") * 7919 % 89989).cast("int"))
+    pcat = F.element_at(F.array(*[F.lit(c) for c in PROCEDURE_CATEGORIES]),
+                        (F.pmod(i, F.lit(len(PROCEDURE_CATEGORIES))) + 1).cast("int"))
+    others = spark.range(max(0, n_procedures - 2)).select(
+        pcode.alias("procedure_code"),
+        F.concat_ws(" ", F.lit("Procedure"), pcode, F.lit("-"), F.lower(pcat)).alias("procedure_description"),
+        pcat.alias("procedure_category")).where(F.col("procedure_code") != KNEE_REPLACEMENT_CODE)
+    fixed = spark.createDataFrame(
+        [(KNEE_REPLACEMENT_CODE, "Knee joint replacement, total", "Joint Surgery"), ("NONE", "No procedure", "None")],
+        "procedure_code string, procedure_description string, procedure_category string")
+    return facilities, diagnoses, fixed.unionByName(others)

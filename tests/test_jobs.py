@@ -250,3 +250,17 @@ def test_queries_over_published_star_match_raw(spark):
     for build in (lambda s: provider_scorecard(s, 200),
                   lambda s: widget(s, ["region", "clinical_category"], ["encounters", "readmission_rate"])):
         assert sorted(map(str, build(pub).collect())) == sorted(map(str, build(raw).collect()))
+
+
+def test_fully_synthetic_star_passes_curation(spark):
+    from starlens.plans.generator import generate_lookups, generate_providers
+
+    fac, dx, px = generate_lookups(spark, n_facilities=12, n_diagnoses=24, n_procedures=18)
+    for df, key, n in ((fac, "facility_id", 12), (dx, "icd10_code", 24), (px, "procedure_code", 18)):
+        rows = df.collect()
+        assert len(rows) == n and len({r[key] for r in rows}) == n
+    assert {"27447", "NONE"} <= {r.procedure_code for r in px.collect()}
+    prov = generate_providers(spark, fac, 45)
+    enc = generate(spark, prov, fac, dx, px, GeneratorConfig(encounters_per_provider=100, chunk_rows=60))
+    star = RawStar(enc, prov, fac, dx, px)
+    assert star.curated().count() == enc.count()
