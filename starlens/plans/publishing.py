@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlens.operators.checks import require_primary_key
 from starlens.plans import schema as S
-from starlens.plans.curation import CURATED_ENCOUNTERS_SQL, RawStar, trim_strings
+from starlens.plans.curation import CURATED_ENCOUNTERS_SQL, RawStar, curated_star, trim_strings
 from starlens.session import stable_path
 from starlens.sources.tables import read_comments, register_external
 
@@ -81,7 +81,9 @@ def run_curation(spark: SparkSession, folder: str, namespace: str = CURATED_NAME
     raw = RawStar.read(spark, folder)
     root = stable_path(spark, "curation", source_tag(folder))
     comments = {c: d for c, _, d in S.ENCOUNTER_COLUMNS}
-    fact, n_fact = write_checked(spark, raw.curated(), root, namespace, "fact_encounters",
+    # the session's curated fact for these exact input files, curated once
+    curated = curated_star(spark, folder).fact
+    fact, n_fact = write_checked(spark, curated, root, namespace, "fact_encounters",
                                  S.PUBLISHED["fact_encounters"][2], comments, "encounter_id",
                                  foreign_key_properties("fact_encounters"))
     quar, n_quar = write_checked(spark, raw.quarantine(), root, namespace, "quarantine_encounters",
@@ -107,7 +109,7 @@ def publish(spark: SparkSession, folder: str, namespace: str = PUBLISHED_NAMESPA
     root = stable_path(spark, "published", source_tag(folder))
     rows = []
     for table, (source, columns, comment) in S.PUBLISHED.items():
-        df = raw.curated() if table == "fact_encounters" else trim_strings(raw.table(source))
+        df = curated_star(spark, folder).fact if table == "fact_encounters" else trim_strings(raw.table(source))
         key = S.RAW_TABLES[source][1]
         _, n = write_checked(spark, df, root, namespace, table, comment, {c: d for c, _, d in columns}, key,
                              foreign_key_properties(table))
