@@ -283,3 +283,19 @@ def test_bounded_broadcast_only_below_the_bound(spark):
         assert "BroadcastHashJoin" not in plan(fact.join(bounded_broadcast(big, 100), "k"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_round_ratio_matches_exact_decimal_rounding(spark):
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    rng = random.Random(19)
+    rows = [(rng.randrange(-10**7, 10**7), rng.randrange(1, 5000)) for _ in range(3000)]
+    rows += [(2 * k + 1, 2 * 10 ** d) for k in range(50) for d in range(3)]  # exact halves at each digit
+    df = spark.createDataFrame(rows, "n long, d long")
+    for digits in (0, 1, 2):
+        got = [r[0] for r in df.select(round_ratio("n", "d", digits)).collect()]
+        with localcontext() as ctx:
+            ctx.prec = 50
+            want = [float((Decimal(n) / Decimal(d)).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))
+                    for n, d in rows]
+        assert got == [w + 0.0 for w in want]
