@@ -138,11 +138,13 @@ class RawStar:
 
     def with_orphan_flags(self, df: DataFrame) -> DataFrame:
         """A ``__in_<rule>`` flag per code column: whether its value exists in
-        the dimension. An IN subquery plans as an existence join, which adds
-        the flag without duplicating rows, so the keys need no de-duplication."""
-        return df.withColumns({
-            f"__in_{rule}": F.col(column).isin(self.key_set(dim, key, distinct=False))
-            for rule, column, dim, key in ORPHAN_RULES})
+        the dimension. Left joins against the distinct trimmed keys, so a row
+        is never duplicated and the join stays an equi-join (hash or
+        sort-merge) however large the dimension grows."""
+        for rule, column, dim, key in ORPHAN_RULES:
+            keys = self.key_set(dim, key).withColumn(f"__in_{rule}", F.lit(True))
+            df = df.join(keys, df[column] == keys["__k"], "left").drop("__k")
+        return df.fillna(False, subset=[f"__in_{rule}" for rule, _, _, _ in ORPHAN_RULES])
 
     def row_rule_failures(self, rows: DataFrame) -> DataFrame:
         """Distinct rows failing a rule that depends on the row alone (not on
