@@ -62,3 +62,11 @@ def test_ordered_results(spark):
     rates = [r.readmit_rate_pct for r in perf]
     assert rates == sorted(rates, reverse=True)
     assert {r.readmit_quartile for r in perf} <= {1, 2, 3, 4}
+
+
+def test_per_batch_rule_checks_use_equi_joins(spark):
+    from starlens.plans.curation import RawStar
+
+    raw = RawStar.read(spark, data_dir(SMALL))
+    text = plan_text(raw.row_rule_failures(raw.encounters))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
