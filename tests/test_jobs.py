@@ -264,3 +264,21 @@ def test_fully_synthetic_star_passes_curation(spark):
     enc = generate(spark, prov, fac, dx, px, GeneratorConfig(encounters_per_provider=100, chunk_rows=60))
     star = RawStar(enc, prov, fac, dx, px)
     assert star.curated().count() == enc.count()
+
+
+def test_curated_reuse_follows_new_input_files(spark):
+    from starlens.plans.curation import curated_star
+    from starlens.plans.dashboard import kpi_encounters
+
+    src = RawStar.read(spark, data_dir("sf0.001"))
+    folder = fresh_path(spark, "test-reuse")
+    for name in S.RAW_TABLES:
+        src.table(name).write.parquet(f"{folder}/{name}.parquet")
+    first = kpi_encounters(spark, folder).first().encounters
+    assert curated_star(spark, folder).fact is curated_star(spark, folder).fact
+    # a later load adds a file with new encounters (ids changed so they count)
+    extra = src.encounters.limit(10).withColumn("encounter_id", F.concat(F.col("encounter_id"), F.lit("-new")))
+    extra.write.mode("append").parquet(f"{folder}/encounters.parquet")
+    second = kpi_encounters(spark, folder).first().encounters
+    assert second == first + curated_star(spark, folder).fact.where(F.col("encounter_id").endswith("-new")).count()
+    assert second > first
