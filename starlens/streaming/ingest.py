@@ -8,6 +8,9 @@ merge is associative, so the result does not depend on how the feed is split
 into micro-batches. Progress is checkpointed by Structured Streaming; every
 applied micro-batch is also recorded under its epoch id, and an epoch that is
 replayed after a restart is skipped, so nothing is lost or applied twice.
+Applying the same rows again under another epoch id would not change the
+table or the KPIs either: the merge is idempotent and KPI changes are
+differences over the encounters a micro-batch touches.
 
 KPIs are kept as sums and counts per (month, region). For the encounters a
 micro-batch touches, their previous valid contribution is subtracted and

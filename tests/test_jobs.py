@@ -282,3 +282,14 @@ def test_curated_reuse_follows_new_input_files(spark):
     second = kpi_encounters(spark, folder).first().encounters
     assert second == first + curated_star(spark, folder).fact.where(F.col("encounter_id").endswith("-new")).count()
     assert second > first
+
+
+def test_reapplying_a_batch_under_a_new_epoch_changes_nothing(spark, tiny):
+    root = fresh_path(spark, "test-reapply")
+    c = StreamingCurator(spark, tiny, "/nonexistent", root)
+    c.apply(tiny.encounters, 0)
+    before = (sorted(map(str, c.curated().collect())), sorted(map(str, c.kpis().collect())))
+    c.apply(tiny.encounters.where(F.col("encounter_id").isin("E1", "E2", "E3")), 1)
+    c.apply(tiny.encounters, 2)
+    after = (sorted(map(str, c.curated().collect())), sorted(map(str, c.kpis().collect())))
+    assert before == after
