@@ -44,11 +44,13 @@ def version_status(df: DataFrame, key: str | Column, order: str) -> DataFrame:
     adaptive skew handling instead of being sorted in one.
     """
     d = df.distinct().withColumn("__key", col(key))
-    latest = d.groupBy("__key").agg(F.max(order).alias("__latest"))
-    at_latest = (d.join(latest, "__key").where(F.col(order) == F.col("__latest"))
-                 .groupBy("__key").agg(F.count(F.lit(1)).alias("__at_latest")))
+    # distinct rows per (key, time), then per key the latest time and how
+    # many distinct rows share it: narrow, hash-aggregated, one join back
+    per_time = d.groupBy("__key", F.col(order).alias("__t")).agg(F.count(F.lit(1)).alias("__rows"))
+    per_key = per_time.groupBy("__key").agg(
+        F.max("__t").alias("__latest"), F.max_by("__rows", "__t").alias("__at_latest"))
     return (
-        d.join(latest, "__key", "left").join(at_latest, "__key", "left")
+        d.join(per_key, "__key", "left")
         .withColumn("is_superseded", F.col(order) < F.col("__latest"))
         .withColumn("is_conflict", (F.col(order) == F.col("__latest")) & (F.col("__at_latest") > 1))
         .drop("__latest", "__at_latest")
