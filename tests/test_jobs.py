@@ -293,3 +293,14 @@ def test_reapplying_a_batch_under_a_new_epoch_changes_nothing(spark, tiny):
     c.apply(tiny.encounters, 2)
     after = (sorted(map(str, c.curated().collect())), sorted(map(str, c.kpis().collect())))
     assert before == after
+
+
+def test_curation_does_not_depend_on_partition_count(spark):
+    raw = RawStar.read(spark, data_dir("odd"))
+    a = digest(raw.curated())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = digest(raw.curated())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b
