@@ -3,6 +3,7 @@ with its training by backpropagation through time."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,22 +69,53 @@ class ByteLabeller:
         candidate = 2 * _sigmoid(2 * (given[:, 2 * n:] + reset * back[:, 2 * n:])) - 1  # tanh
         return candidate + update * (state - candidate), update, reset, candidate, back[:, 2 * n:]
 
+    def _run(self, side: str, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Position and state after it, in reading order of ``side``. Features
+        are rows here, so that each operation runs over adjacent memory."""
+        n, many = self.weights["hf"].shape[0], codes.shape[1]
+        given = -np.ascontiguousarray(self.weights[f"x{side}"].T)
+        back = -np.ascontiguousarray(self.weights[f"h{side}"].T)
+        given[2 * n:] *= 2  # tanh(x) = 2 / (1 + exp(-2 x)) - 1
+        back[2 * n:] *= 2
+        state = np.zeros((n, many), np.float32)
+        gates, inner = np.empty((3 * n, many), np.float32), np.empty((3 * n, many), np.float32)
+        update, reset, candidate = gates[:n], gates[n:2 * n], gates[2 * n:]
+        for t in range(WINDOW) if side == "f" else reversed(range(WINDOW)):
+            np.take(given, codes[t], axis=1, out=gates, mode="clip")
+            np.matmul(back, state, out=inner)
+            gates[:2 * n] += inner[:2 * n]
+            for part, more in ((gates[:2 * n], None), (candidate, inner[2 * n:])):
+                if more is not None:
+                    more *= reset
+                    part += more
+                np.exp(part, out=part)
+                part += 1
+                np.reciprocal(part, out=part)
+            candidate *= 2
+            candidate -= 1
+            state -= candidate
+            state *= update
+            state += candidate
+            if side == "b":  # start at the text's own last byte
+                state *= codes[t] != PADDING
+            yield t, state
+
     def label(self, rows: np.ndarray) -> np.ndarray:
         """Per row the label probabilities, summed over its bytes."""
-        codes, n = np.ascontiguousarray(rows.T), self.weights["hf"].shape[0]
-        state = np.zeros((len(rows), n), np.float32)
-        forward = np.empty((WINDOW, len(rows), len(self.labels)), np.float32)
-        for t in range(WINDOW):
-            state = self._step("f", codes[t], state)[0]
-            np.matmul(state, self.weights["of"], out=forward[t])
-        total = np.zeros((len(rows), len(self.labels)))
-        state = np.zeros_like(state)
-        for t in reversed(range(WINDOW)):
-            state = self._step("b", codes[t], state)[0]
-            state *= (codes[t] != PADDING)[:, None]  # start at the text's own last byte
-            found = _softmax(forward[t] + state @ self.weights["ob"] + self.weights["bias"])
-            total += found * (codes[t] != PADDING)[:, None]
-        return total
+        codes = np.ascontiguousarray(rows.T).astype(np.intp)
+        forward = np.empty((WINDOW, len(self.labels), len(rows)), np.float32)
+        for t, state in self._run("f", codes):
+            np.matmul(self.weights["of"].T, state, out=forward[t])
+        total = np.zeros((len(self.labels), len(rows)), np.float32)
+        for t, state in self._run("b", codes):
+            found = forward[t]
+            found += self.weights["ob"].T @ state
+            found += self.weights["bias"][:, None]
+            found -= found.max(axis=0)
+            np.exp(found, out=found)
+            found *= (codes[t] != PADDING) / found.sum(axis=0)
+            total += found
+        return total.T.astype(np.float64)
 
     def gradients(self, rows: np.ndarray, truth: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean cross-entropy over all bytes, and its gradient for each weight."""
@@ -126,7 +158,7 @@ class ByteLabeller:
         return loss, grads
 
 
-def train(texts: list[bytes], labels: list[str], hidden: int = 8, steps: int = 500, batch: int = 192,
+def train(texts: list[bytes], labels: list[str], hidden: int = 8, steps: int = 240, batch: int = 128,
           rate: float = 0.02, seed: int = 5) -> ByteLabeller:
     """Fit a network by Adam. Each step draws as many windows of each label."""
     names = sorted(set(labels))

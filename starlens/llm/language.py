@@ -28,7 +28,7 @@ def learning_sample(labelled: DataFrame, per_language: int = 500, characters: in
     return [row.passage.encode() for row in rows], [row.lang for row in rows]
 
 
-def predict(docs: DataFrame, model: ByteLabeller | None, rows: int = 4096) -> DataFrame:
+def predict(docs: DataFrame, model: ByteLabeller | None, rows: int = 2048) -> DataFrame:
     """The language of each whole text and its share of the probability, the
     mean over all bytes.
 
