@@ -54,10 +54,9 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     import tempfile
 
-    path = tempfile.mkdtemp(prefix="starlens-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    # spark.checkpoint.dir can't change once the session runs; the context keeps the folder.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starlens-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
