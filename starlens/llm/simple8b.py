@@ -32,28 +32,25 @@ def encode(values: np.ndarray) -> np.ndarray:
     if not n:
         return np.zeros(0, np.uint64)
     widest = np.concatenate([_widths(values), np.zeros(64, np.uint8)])
-    selector = np.where(widest[:n] > 60, ESCAPE, 14).astype(np.uint8)
+    escaped = widest[:n] > 60
+    selector = np.full(n, 14, np.uint8)
     covered = 1
-    for kind in sorted(LAYOUT, reverse=True)[1:]:
+    for kind in range(13, 0, -1):
         count, bits = LAYOUT[kind]
-        # the maximum over ``count`` values, from that over fewer
-        while covered < count:
+        while covered < count:  # the maximum over ``count`` values, from that over fewer
             step = min(covered, count - covered)
-            widest = np.maximum(widest[:-step], widest[step:])
+            np.maximum(widest[:-step], widest[step:], out=widest[:-step])
             covered += step
-            widest = np.concatenate([widest, np.zeros(step, np.uint8)])
         fits = widest[:n] <= bits
         if not fits.any():  # nor do more values of fewer bits
             break
-        selector[fits] = kind
-    counts = np.ones(16, np.int64)
-    for kind, (count, _) in LAYOUT.items():
-        counts[kind] = count
-    after = (np.arange(n) + counts[selector]).tolist()
+        selector -= fits  # what fits this kind has fitted all before
+    selector[escaped] = ESCAPE
+    counts = np.array([1] + [LAYOUT[kind][0] for kind in range(1, 15)], np.uint8)[selector].tobytes()
     starts, at = [], 0
     while at < n:
         starts.append(at)
-        at = after[at]
+        at += counts[at]
     starts = np.array(starts)
     kinds = selector[starts]
     place = np.arange(len(starts)) + np.concatenate([[0], np.cumsum(kinds == ESCAPE)[:-1]])

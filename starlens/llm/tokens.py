@@ -22,12 +22,12 @@ class WordEncoder:
 
     Vocabularies that drop white space never merge across it, so a text's ids
     are those of its words in a row. The encoder remembers words (``capacity``
-    of them, then it starts afresh); for other vocabularies it encodes whole
+    of them, then it keeps those of the texts at hand); for other vocabularies it encodes whole
     texts. Either way the ids equal those of ``encode(text,
     add_special_tokens=False)`` without truncation or padding.
     """
 
-    def __init__(self, path: str, capacity: int = 800_000):
+    def __init__(self, path: str, capacity: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -56,14 +56,20 @@ class WordEncoder:
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(stems):
             return self._direct(stems)
-        return [part.tobytes() for part in np.split(ids, ends[:-1])]
+        packed, cuts = ids.tobytes(), (4 * ends).tolist()
+        return [packed[a:b] for a, b in zip([0, *cuts], cuts)]
 
     def _learn(self, words: set[bytes]) -> None:
         memo = self._memo
-        if len(memo) + len(words) > self._capacity:
-            memo.clear()
         whole, cut, stems = [], [], set()
         for word in words:
+            if self._by_stem and word.isalpha():  # ASCII letters only
+                stem = word.lower()
+                if stem != word:
+                    cut.append((word, stem, b""))
+                if stem not in memo:
+                    stems.add(stem)
+                continue
             text = word.decode("utf-8", "replace")
             match = self._by_stem and _LETTERS_SIGNS.fullmatch(text)
             if match:
@@ -91,10 +97,11 @@ class WordEncoder:
             return [[ids] for ids in self._direct(t.decode("utf-8", "replace") for t in texts)]
         split = [text.split() for text in texts]
         known = set().union(*split)
-        if not known <= self._memo.keys():
-            self._learn(known - self._memo.keys())
-            if not known <= self._memo.keys():  # the memory was cleared
-                self._learn(known - self._memo.keys())
+        missing = known.difference(self._memo)
+        if missing:
+            if len(self._memo) + len(missing) > self._capacity:
+                self._memo = {word: self._memo[word] for word in known - missing}
+            self._learn(missing)
         get = self._memo.__getitem__
         return [list(map(get, words)) for words in split]
 
