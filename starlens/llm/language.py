@@ -21,10 +21,10 @@ def learning_sample(labelled: DataFrame, per_language: int = 500, characters: in
     shares = known.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30))
     start = F.pmod(F.xxhash64("doc_id", F.lit(4)), F.greatest(F.length("text") - characters, F.lit(1)))
-    rows = (
-        known.join(shares, "lang").where(draw < F.col("share") * (1 << 30))
-        .select("doc_id", "lang", F.substring("text", (start + 1).cast("int"), F.lit(characters)).alias("passage"))
-        .orderBy("doc_id", "lang").collect())
+    passages = known.select("doc_id", "lang", draw.alias("draw"),
+                            F.substring("text", (start + 1).cast("int"), F.lit(characters)).alias("passage"))
+    rows = (passages.join(shares, "lang").where(F.col("draw") < F.col("share") * (1 << 30))
+            .orderBy("doc_id", "lang").collect())
     return [row.passage.encode() for row in rows], [row.lang for row in rows]
 
 
