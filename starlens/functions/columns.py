@@ -13,11 +13,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trim_text(c: str | Column) -> Column:
-    """Leading and trailing spaces removed; null stays null."""
-    return F.trim(col(c))
-
-
 def canonical(c: str | Column, spellings: Sequence[str]) -> Column:
     """Map a value to its canonical spelling when it matches one ignoring case
     and surrounding spaces; otherwise keep the trimmed text."""
@@ -78,13 +73,6 @@ def round_ratio(num: str | Column, den: str | Column, digits: int = 0) -> Column
     return F.when(d != 0, F.when(r == 0, F.lit(0.0)).otherwise(r))
 
 
-def round_decimal(value: str | Column, digits: int) -> Column:
-    """Round a decimal half away from zero and return a double; negative zero
-    becomes zero."""
-    r = F.round(col(value), digits).cast("double")
-    return F.when(r == 0, F.lit(0.0)).otherwise(r)
-
-
 def ordering_micros(c: str | Column) -> Column:
     """A timestamp as microseconds since the epoch, for ordering."""
     return F.unix_micros(col(c).cast("timestamp"))

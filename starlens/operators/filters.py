@@ -66,20 +66,6 @@ def quarter_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
     return start, _add_months(start, 3) - dt.timedelta(days=1)
 
 
-def in_last(df: DataFrame, column: str, n: int, unit: str, as_of: dt.date) -> DataFrame:
-    """Relative periods: the last ``n`` months, quarters or years ending with
-    the period that contains ``as_of``."""
-    unit = unit.lower().rstrip("s")
-    months = {"month": 1, "quarter": 3, "year": 12}[unit] * n
-    if unit == "quarter":
-        start = _add_months(quarter_bounds(as_of)[0], -3 * (n - 1))
-    elif unit == "year":
-        start = dt.date(as_of.year - (n - 1), 1, 1)
-    else:
-        start = last_months_bounds(as_of, months)[0]
-    return in_range(df, column, start, as_of)
-
-
 def min_volume(df: DataFrame, count_col: str, n: int = 200, strict: bool = False) -> DataFrame:
     """Drop groups whose row count is below ``n`` (or not above it when
     ``strict``). Apply before any ranking: it changes the ranked set."""

@@ -23,16 +23,6 @@ def join_dim(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = No
     return fact.join(dim, key, how)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
-
-    The proof is a bounded count (it stops reading after ``max_rows + 1``
-    rows). A larger side is returned unchanged and joins by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 @dataclass(frozen=True)
 class Link:
     """A declared foreign key from ``child`` (a column of the fact, or of the

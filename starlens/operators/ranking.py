@@ -73,21 +73,3 @@ def ntile_of(row: str | Column, n: str | Column, tiles: int) -> Column:
     small_bucket = rem + F.floor((r - big - 1) / F.greatest(base, F.lit(1))) + 1
     big_bucket = F.floor((r - 1) / (base + 1)) + 1
     return F.when(r <= big, big_bucket).otherwise(small_bucket).cast("int")
-
-
-def with_rank_columns(df: DataFrame, value: str, tiebreak: Sequence[str] = (), single_task_rows: int = 100_000,
-                      buckets: int = 64, rank_col: str = "__rank", row_col: str = "__row",
-                      count_col: str = "__n") -> DataFrame:
-    """The columns of ``with_global_rank``, computed by one ordinary window
-    when a bounded count proves ``df`` has at most ``single_task_rows`` rows,
-    and by bucketed ranges otherwise. Pass a materialized ``df`` (for
-    example a checkpoint): the count and the ranking both read it."""
-    n = df.limit(single_task_rows + 1).count()
-    if n > single_task_rows:
-        return with_global_rank(df, value, tiebreak, buckets, rank_col, row_col, count_col)
-    v = F.col(value).asc_nulls_first()
-    by_value = Window.partitionBy().orderBy(v)
-    by_row = Window.partitionBy().orderBy(v, *[F.col(c).asc_nulls_first() for c in tiebreak])
-    return (df.withColumn(rank_col, F.rank().over(by_value).cast("long"))
-            .withColumn(row_col, F.row_number().over(by_row).cast("long"))
-            .withColumn(count_col, F.lit(n).cast("long")))

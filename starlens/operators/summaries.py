@@ -8,8 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import period_start
-
 
 def summarize(df: DataFrame, by: Sequence[str | Column], measures: Sequence[Column]) -> DataFrame:
     """``measures`` per group of ``by`` (the whole table when empty). Spark
@@ -18,13 +16,6 @@ def summarize(df: DataFrame, by: Sequence[str | Column], measures: Sequence[Colu
     return df.groupBy(*by).agg(*measures) if by else df.agg(*measures)
 
 
-def by_period(df: DataFrame, column: str, grain: str, measures: Sequence[Column],
-              by: Sequence[str] = (), alias: str = "period") -> DataFrame:
-    """Measures per calendar period (first day, as a date), optionally per
-    series."""
-    return df.groupBy(period_start(column, grain).alias(alias), *by).agg(*measures)
-
-
 def pivot(df: DataFrame, rows: Sequence[str], column: str, values: Sequence, measure: Column) -> DataFrame:
     """Rows by column values with an aggregate in each cell; absent cells are
     null. Passing ``values`` avoids a job to discover them."""

@@ -16,32 +16,12 @@ def _window(order: Sequence[str | Column], by: Sequence[str] = ()):
     return w.orderBy(*order)
 
 
-def with_change(df: DataFrame, value: str, order: Sequence[str], alias: str,
-                lag: int = 1, by: Sequence[str] = ()) -> DataFrame:
-    """``value`` minus its value ``lag`` rows earlier; null for the first rows.
-    Offsets count rows, so a missing period is not filled."""
-    return df.withColumn(alias, F.col(value) - F.lag(value, lag).over(_window(order, by)))
-
-
 def with_lagged(df: DataFrame, value: str, order: Sequence[str], alias: str,
                 lag: int = 1, by: Sequence[str] = ()) -> DataFrame:
     """The value ``lag`` rows earlier."""
     return df.withColumn(alias, F.lag(value, lag).over(_window(order, by)))
 
 
-def with_rolling(df: DataFrame, value: str | Column, order: Sequence[str], alias: str,
-                 rows: int = 3, by: Sequence[str] = (), agg=F.avg) -> DataFrame:
-    """An aggregate over this row and up to ``rows - 1`` earlier rows."""
-    w = _window(order, by).rowsBetween(-(rows - 1), 0)
-    return df.withColumn(alias, agg(col(value)).over(w))
-
-
-def with_peer_delta(df: DataFrame, value: str, peers: Sequence[str], alias: str) -> DataFrame:
-    """``value`` minus the unweighted mean of ``value`` over rows sharing
-    ``peers`` (the row itself included)."""
-    return df.withColumn(alias, F.col(value) - F.avg(value).over(Window.partitionBy(*peers)))
-
-
 def qualify(df: DataFrame, window_col: Column, predicate, alias: str = "__w", keep: bool = False) -> DataFrame:
     """Keep rows by a window result, as SQL QUALIFY would."""
     out = df.withColumn(alias, window_col).where(predicate(F.col(alias)))

@@ -182,7 +182,9 @@ def arrival_delays(raw: RawStar, late_after: int = LATE_AFTER_DAYS) -> DataFrame
     share and the longest delay."""
     d = raw.encounters.where(F.col("admit_date").isNotNull()).distinct()
     event = F.coalesce(F.col("discharge_date"), F.col("admit_date"))
-    delay = F.datediff(F.to_date("ingested_at"), event)
+    # the day as recorded, whatever the session's time zone
+    arrived = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int"))
+    delay = F.datediff(arrived, event)
     d = d.select(F.trunc("admit_date", "month").alias("month"), delay.alias("__d"))
     return d.groupBy("month").agg(
         M.rows().alias("rows"), F.count_if(F.col("__d") > late_after).alias("late_rows"),
@@ -210,9 +212,4 @@ def quarantine_encounters(spark: SparkSession, folder: str) -> DataFrame:
     return RawStar.read(spark, folder).quarantine()
 
 
-def curate_encounters_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """The curated fact as a DataFrame, without writing it."""
-    return RawStar.read(spark, folder).curated()
-
-
 QUARANTINE_ENCOUNTERS_SQL = QUARANTINED_ENCOUNTERS_SQL

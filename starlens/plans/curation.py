@@ -20,8 +20,8 @@ from starlens.functions.columns import canonical
 from starlens.operators.joins import Link, Star
 from starlens.operators.versions import latest_versions, version_status
 from starlens.plans import schema as S
-from starlens.session import fresh_path
-from starlens.sources.tables import read_parquet, table_path
+from starlens.session import fresh_path, stable_path
+from starlens.sources.tables import exists, move, read_parquet, table_path
 
 COLUMNS = [c for c, _, _ in S.ENCOUNTER_COLUMNS]
 
@@ -234,41 +234,40 @@ LINKS = {
 }
 
 
-# Curated facts already materialized in this process, by session, folder and
-# the exact input file listing.
-_MATERIALIZED: dict[tuple, DataFrame] = {}
 REUSE_SETTING = "starlens.curated.reuse"
 
 
 def curated_star(spark: SparkSession, folder: str) -> EncounterStar:
     """The curated star of the raw tables in ``folder``.
 
-    Curation shuffles the whole feed, so by default it runs once per session
-    and input: the curated fact is written as a Parquet table to a new folder
-    under the shared folder (lineage cut, safe against lost executors), with
-    rows ordered by admission date inside each file so date filters skip row
-    groups, and later queries over the same files read it with column pruning
-    and filter pushdown. The key includes the listed input files, and Spark
-    writers always add new file names, so rewritten inputs are curated again.
-    Set ``starlens.curated.reuse`` to ``false`` to recompute every time.
+    Curation shuffles the whole feed, so by default it runs once for each
+    version of the input: the curated fact is written as a Parquet table under
+    the shared folder (lineage cut, safe against lost executors), with rows
+    ordered by admission date inside each file so date filters skip row
+    groups. Later queries and sessions read it with column pruning and filter
+    pushdown. The folder's name holds a fingerprint of the input files' paths,
+    sizes and times, so replaced inputs are curated again. Set ``starlens.curated.reuse`` to ``false`` to recompute every time.
     """
     raw = RawStar.read(spark, folder)
     if spark.conf.get(REUSE_SETTING, "true").lower() == "false":
         return raw.curated_star()
-    files = tuple(tuple(sorted(raw.table(n).inputFiles())) for n in S.RAW_TABLES)
-    key = (spark.sparkContext.applicationId, id(spark), folder, files)
-    fact = _MATERIALIZED.get(key)
-    if fact is None:
-        path = fresh_path(spark, "curated")
-        raw.curated().sortWithinPartitions("admit_date").write.parquet(path)
-        fact = spark.read.parquet(path)
-        _MATERIALIZED[key] = fact
-    return EncounterStar.of(fact, raw)
-
-
-def forget_curated() -> None:
-    """Drop references to materialized curated facts of this process."""
-    _MATERIALIZED.clear()
+    path = stable_path(spark, "curated", input_version(spark, folder))
+    if not exists(spark, f"{path}/_SUCCESS"):
+        written = fresh_path(spark, "curating")
+        raw.curated().sortWithinPartitions("admit_date").write.parquet(written)
+        if not move(spark, written, path):  # another session was faster
+            path = written
+    return EncounterStar.of(spark.read.parquet(path), raw)
+
+
+def input_version(spark: SparkSession, folder: str) -> str:
+    """A fingerprint of the raw tables' files, listed and hashed on the
+    cluster: it changes when a file is added, removed or replaced."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(folder, name) for name in S.RAW_TABLES])
+    file = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    total, count = files.agg(F.sum(file), F.count("*")).first()
+    return f"{count}-{total}"
 
 
 # Reference SQL (DuckDB dialect) for the curated encounters, over views named

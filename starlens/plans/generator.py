@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import clamp, make_id
+from starlens.functions.columns import make_id
 from starlens.plans import schema as S
 from starlens.plans.curation import RawStar, trim_strings
 from starlens.plans.publishing import foreign_key_properties, source_tag, write_checked
@@ -30,9 +30,22 @@ COMPLICATION_TYPES = [
     "Wound infection", "Catheter infection", "Venous clot", "Pressure injury",
     "Fall with injury", "Medication reaction", "Bleeding event", "Post-operative delirium",
 ]
-ENCOUNTER_TYPE_WEIGHTS = [("Inpatient", 0.45), ("Outpatient", 0.35), ("Emergency", 0.20)]
-PAYER_WEIGHTS = [("Commercial", 0.50), ("Medicare", 0.30), ("Medicaid", 0.15), ("Self-Pay", 0.05)]
-MAX_LOOKUP_ROWS = 100_000
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """Log-odds of an outcome for a 60-year-old on the day of admission, what
+    ten more years and another day of stay add, and how far diagnoses differ."""
+
+    base: float
+    decade: float
+    day: float
+    spread: float
+
+    def chance(self, diagnosis: Column, age: Column, days: Column) -> Column:
+        """``diagnosis`` is a standard normal draw fixed for the diagnosis."""
+        odds = self.base + self.spread * diagnosis + self.decade * (age - 60) / 10 + self.day * days
+        return 1 / (1 + F.exp(-odds))
 
 
 @dataclass(frozen=True)
@@ -44,6 +57,19 @@ class GeneratorConfig:
     chunk_rows: int = 5000
     home_facility_share: float = 0.8
     late_share: float = 0.03
+    type_shares: tuple = (("Inpatient", 0.45), ("Emergency", 0.2), ("Outpatient", 0.35))
+    # Payers of patients up to 64 and from 65 on, and the share of charges each pays.
+    younger_payers: tuple = (("Commercial", 0.65), ("Medicaid", 0.27), ("Self-Pay", 0.08))
+    older_payers: tuple = (("Medicare", 0.84), ("Commercial", 0.16))
+    paid_shares: tuple = (("Commercial", 0.71), ("Medicare", 0.58), ("Medicaid", 0.5), ("Self-Pay", 0.38))
+    readmission: Outcome = Outcome(-1.85, 0.08, 0.0, 0.5)
+    death: Outcome = Outcome(-3.5, 0.12, 0.0, 0.5)
+    complication: Outcome = Outcome(-2.1, 0.0, 0.035, 0.5)
+    # Logarithms of the median stay in days and of median charges, and their spread.
+    stay: tuple = (1.25, 0.65)
+    visit_charge: tuple = (8.05, 0.8)
+    stay_charge: tuple = (9.1, 0.45)
+    longest_stay: int = 60
 
 
 def uniform(seed: int, draw: str, ident: Column) -> Column:
@@ -66,19 +92,10 @@ def weighted_pick(u: Column, weights) -> Column:
     return expr.otherwise(weights[-1][0])
 
 
-def indexed(df: DataFrame, key: str, name: str) -> tuple[DataFrame, int]:
-    """A small lookup table with a dense 0-based index, after proving its
-    size is bounded."""
-    n = df.limit(MAX_LOOKUP_ROWS + 1).count()
-    if n > MAX_LOOKUP_ROWS:
-        raise ValueError(f"{name} has more than {MAX_LOOKUP_ROWS} rows; it is not a lookup table")
+def indexed(df: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """A lookup table with a dense 0-based index, and its number of rows."""
     w = Window.partitionBy().orderBy(key)
-    return F.broadcast(df.withColumn("__i", F.row_number().over(w) - 1)), n
-
-
-def base_rate(code: Column, seed: int, draw: str, lo: float, hi: float) -> Column:
-    """A per-diagnosis base rate in [lo, hi), fixed by a hash of the code."""
-    return F.lit(lo) + F.lit(hi - lo) * uniform(seed, draw, code)
+    return df.withColumn("__i", F.row_number().over(w) - 1), df.count()
 
 
 def generate(spark: SparkSession, providers: DataFrame, facilities: DataFrame, diagnoses: DataFrame,
@@ -86,9 +103,9 @@ def generate(spark: SparkSession, providers: DataFrame, facilities: DataFrame, d
     """Encounter rows in the raw feed's schema, drawn against the given
     dimensions: ``cfg.encounters_per_provider`` per provider on average."""
     seed = cfg.seed
-    fac, n_fac = indexed(facilities.select("facility_id"), "facility_id", "facilities")
-    dx, n_dx = indexed(diagnoses.select("icd10_code"), "icd10_code", "diagnoses")
-    px, n_px = indexed(procedures.select("procedure_code"), "procedure_code", "procedures")
+    fac, n_fac = indexed(facilities.select("facility_id"), "facility_id")
+    dx, n_dx = indexed(diagnoses.select("icd10_code"), "icd10_code")
+    px, n_px = indexed(procedures.select("procedure_code"), "procedure_code")
     per = cfg.encounters_per_provider
     chunk = cfg.chunk_rows
     # provider volume varies from half to one and a half times the mean
@@ -104,18 +121,20 @@ def generate(spark: SparkSession, providers: DataFrame, facilities: DataFrame, d
               .repartition(tasks, "provider_id", "__c"))
     rows = (chunks.withColumn("__j", F.explode(F.sequence(
         F.col("__c") * chunk, F.least(F.col("__m"), (F.col("__c") + 1) * chunk) - 1)))
-            .withColumn("encounter_id", F.concat(F.lit("ENC-"), F.col("provider_id"), F.lit("-"),
-                                                 F.lpad(F.col("__j").cast("string"), 9, "0"))))
+            .withColumn("encounter_id", F.concat(F.lit("ENC-"), F.col("provider_id"),
+                                                 make_id("-", F.col("__j"), 9))))
     eid = F.col("encounter_id")
 
     def u(draw: str) -> Column:
         return uniform(seed, draw, eid)
 
-    span = (cfg.end - cfg.start).days
-    etype = weighted_pick(u("type"), ENCOUNTER_TYPE_WEIGHTS)
-    los = F.when(etype == "Outpatient", F.lit(0)).otherwise(
-        F.greatest(F.lit(0), F.floor(4 + 3 * normal(seed, "los", eid)))).cast("int")
-    age = clamp(F.floor(58 + 18 * normal(seed, "age", eid)), 0, 99).cast("int")
+    etype = weighted_pick(u("type"), cfg.type_shares)
+    stay = F.floor(F.exp(cfg.stay[0] + cfg.stay[1] * normal(seed, "stay", eid)))
+    los = F.when(etype == "Outpatient", 0).otherwise(F.least(stay, F.lit(cfg.longest_stay))).cast("int")
+    # the mean of two even draws: few children and few of the very old
+    age = F.floor(15 + 42.5 * (u("age.1") + u("age.2"))).cast("int")
+    payer = F.when(age < 65, weighted_pick(u("payer"), cfg.younger_payers)).otherwise(
+        weighted_pick(u("payer"), cfg.older_payers))
     # about four encounters per patient over the whole star
     n_patients = max(1, per * n_providers // 4)
     df = rows.select(
@@ -125,7 +144,7 @@ def generate(spark: SparkSession, providers: DataFrame, facilities: DataFrame, d
         F.floor(u("px") * n_px).cast("int").alias("__px"),
         F.floor(u("fac") * n_fac).cast("int").alias("__fac"),
         (u("home") < cfg.home_facility_share).alias("__home"),
-        etype.alias("encounter_type"), weighted_pick(u("payer"), PAYER_WEIGHTS).alias("payer_type"),
+        etype.alias("encounter_type"), payer.alias("payer_type"),
         los.alias("length_of_stay_days"), age.alias("patient_age"),
         F.when(u("sex") < 0.5, "F").otherwise("M").alias("patient_sex"),
     )
@@ -134,16 +153,20 @@ def generate(spark: SparkSession, providers: DataFrame, facilities: DataFrame, d
           .join(fac.withColumnRenamed("facility_id", "__other_fac"), df["__fac"] == fac["__i"]).drop("__i"))
     facility = F.when(F.col("__home") & F.col("primary_facility_id").isNotNull(), F.col("primary_facility_id")) \
         .otherwise(F.col("__other_fac"))
-    offset = F.floor(u("admit") * (F.greatest(F.lit(0), F.lit(span) - F.col("length_of_stay_days")) + 1)).cast("int")
-    admit = F.date_add(F.lit(cfg.start), offset)
-    age_mult = 1 + 0.012 * F.greatest(F.lit(0), F.col("patient_age") - 65)
-    died = (u("death") < base_rate(F.col("icd10_code"), seed, "mortality", 0.01, 0.07) * age_mult).cast("int")
-    comp = (u("complication") < base_rate(F.col("icd10_code"), seed, "complication", 0.06, 0.18)
-            * (1 + 0.03 * F.col("length_of_stay_days"))).cast("int")
-    readmit = ((died == 0) & (u("readmit") < base_rate(F.col("icd10_code"), seed, "readmission", 0.08, 0.22)
-                                * age_mult)).cast("int")
-    charges = F.round(800 + 3200 * u("charge.base") + F.col("length_of_stay_days") * (1500 + 3000 * u("charge.day"))
-                      + F.when(F.col("procedure_code") != "NONE", 8000 * (0.5 + 2 * u("charge.proc"))).otherwise(0), 2)
+    days, code = F.col("length_of_stay_days"), F.col("icd10_code")
+    last = F.date_sub(F.lit(cfg.end), days)  # for the discharge to lie within the dates
+    admit = F.date_add(F.lit(cfg.start), F.floor(u("admit") * (F.datediff(last, F.lit(cfg.start)) + 1)).cast("int"))
+
+    def happens(name: str, outcome: Outcome) -> Column:
+        return (u(name) < outcome.chance(normal(seed, name, code), F.col("patient_age"), days)).cast("int")
+
+    died, comp = happens("death", cfg.death), happens("complication", cfg.complication)
+    readmit = F.when(died == 1, 0).otherwise(happens("readmission", cfg.readmission))
+    noise = normal(seed, "charge", eid)
+    visit, bed = (F.exp(F.lit(level) + spread * noise) for level, spread in (cfg.visit_charge, cfg.stay_charge))
+    charges = F.when(F.col("encounter_type") == "Outpatient", visit).otherwise(bed * F.sqrt(1 + days))
+    charges = F.round(charges * F.when(F.col("procedure_code") == "NONE", 0.7).otherwise(1.2), 2)
+    paid_share = F.element_at(F.create_map(*[F.lit(x) for pair in cfg.paid_shares for x in pair]), F.col("payer_type"))
     late = u("late") < cfg.late_share
     delay_hours = F.when(late, 24 * (30 + 365 * u("delay"))).otherwise(6 + 330 * u("delay"))
     out = df.select(
@@ -153,7 +176,7 @@ def generate(spark: SparkSession, providers: DataFrame, facilities: DataFrame, d
         F.date_add(admit, F.col("length_of_stay_days")).alias("discharge_date"),
         "length_of_stay_days", "patient_age", "patient_sex",
         charges.alias("total_charges"),
-        F.round(charges * (0.35 + 0.5 * u("paid")), 2).alias("total_paid"),
+        F.round(charges * paid_share * (0.85 + 0.3 * u("paid")), 2).alias("total_paid"),
         readmit.alias("readmitted_30d"), died.alias("mortality_flag"), comp.alias("complication_flag"),
         F.when(comp == 1, F.element_at(F.array(*[F.lit(t) for t in COMPLICATION_TYPES]),
                                        (F.floor(u("ctype") * len(COMPLICATION_TYPES)) + 1).cast("int")))
@@ -208,7 +231,7 @@ def generate_providers(spark: SparkSession, facilities: DataFrame, n: int, seed:
     """``n`` providers: ids from PRV000000001, a 10-digit NPI, a 'Dr.' name
     drawn from the name lists (names can repeat), a specialty and a home
     facility drawn from ``facilities``. Runs on ``spark.range``."""
-    fac, n_fac = indexed(facilities.select("facility_id"), "facility_id", "facilities")
+    fac, n_fac = indexed(facilities.select("facility_id"), "facility_id")
     pid = make_id("PRV", F.col("id") + 1, 9)
 
     def pick(values, draw):

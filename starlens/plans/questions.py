@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starlens.functions import measures as M
 from starlens.functions.columns import period_start
 from starlens.operators.filters import apply_filters, in_range, year_bounds
+from starlens.functions.measures import rate_rounded
 from starlens.plans.curation import CURATED_STAR_SQL, EncounterStar, curated_star
 from starlens.plans.metrics import ENCOUNTER_MEASURES, sql_rate, sql_rate_rounded
 from starlens.plans.workbook import KNEE_REPLACEMENT
@@ -26,8 +27,25 @@ NAMED_FILTERS = {
 
 
 def named_filter(term: str) -> Column:
-    column, value = NAMED_FILTERS[term.lower()]
-    return F.col(column) == F.lit(value)
+    """The condition of a business term; an unknown term is an error."""
+    known = NAMED_FILTERS.get(term.strip().lower())
+    if known is None:
+        raise ValueError(f"unknown term {term!r}; known are {', '.join(sorted(NAMED_FILTERS))}")
+    return F.col(known[0]) == F.lit(known[1])
+
+
+def outcomes_by_region(star: EncounterStar, term: str) -> DataFrame:
+    """Volume, outcome rates and mean stay per region of what ``term`` names."""
+    rates = {"readmission_rate": "readmitted_30d", "mortality_rate": "mortality_flag",
+             "complication_rate": "complication_flag"}
+    return star.wide("region").where(named_filter(term)).groupBy("region").agg(
+        F.count("*").alias("encounters"), *(rate_rounded(flag, 1).alias(name) for name, flag in rates.items()),
+        F.avg("length_of_stay_days").alias("avg_length_of_stay"))
+
+
+def filter_named(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes of knee replacements by region."""
+    return outcomes_by_region(curated_star(spark, folder), "knee replacement")
 
 
 def metric(star: EncounterStar, names: Sequence[str], by: Sequence[str] = (),

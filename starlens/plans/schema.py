@@ -10,23 +10,23 @@ from pyspark.sql import types as T
 
 # Raw encounter feed: column, type, description.
 ENCOUNTER_COLUMNS = [
-    ("encounter_id", T.StringType(), "Encounter key; one row per encounter after curation."),
-    ("patient_id", T.StringType(), "Patient key; a patient can have several encounters."),
-    ("provider_id", T.StringType(), "Treating provider, key into dim_provider."),
-    ("facility_id", T.StringType(), "Facility where the encounter happened, key into dim_facility."),
-    ("primary_icd10_code", T.StringType(), "Primary diagnosis (ICD-10), key into dim_diagnosis."),
-    ("primary_procedure_code", T.StringType(), "Primary procedure, key into dim_procedure; 'NONE' when there was none."),
-    ("encounter_type", T.StringType(), "Inpatient, Outpatient or Emergency."),
-    ("payer_type", T.StringType(), "Commercial, Medicare, Medicaid or Self-Pay."),
-    ("admit_date", T.DateType(), "Admission date."),
-    ("discharge_date", T.DateType(), "Discharge date; null while the stay is open."),
-    ("length_of_stay_days", T.IntegerType(), "Days from admission to discharge; 0 for outpatients."),
-    ("patient_age", T.IntegerType(), "Patient age in years at admission."),
-    ("patient_sex", T.StringType(), "F, M or as recorded."),
-    ("total_charges", T.DoubleType(), "Billed amount in dollars."),
-    ("total_paid", T.DoubleType(), "Amount paid in dollars."),
-    ("readmitted_30d", T.IntegerType(), "1 if the patient was readmitted within 30 days, else 0."),
-    ("mortality_flag", T.IntegerType(), "1 if the patient died, else 0."),
+    ("encounter_id", T.StringType(), "Identifies the encounter. The feed repeats it for corrections, the curated table does not."),
+    ("patient_id", T.StringType(), "Identifies the patient across encounters."),
+    ("provider_id", T.StringType(), "Who treated the patient; joins to dim_provider."),
+    ("facility_id", T.StringType(), "Where the patient was treated; joins to dim_facility, and may differ from the provider's home."),
+    ("primary_icd10_code", T.StringType(), "Main reason for treatment; joins to dim_diagnosis."),
+    ("primary_procedure_code", T.StringType(), "Main intervention; joins to dim_procedure, where NONE stands for no intervention."),
+    ("encounter_type", T.StringType(), "How the patient came in. Spelling is unified during curation."),
+    ("payer_type", T.StringType(), "Who settles the bill. Spelling is unified during curation."),
+    ("admit_date", T.DateType(), "First day of the encounter."),
+    ("discharge_date", T.DateType(), "Last day of the encounter, missing until the patient leaves."),
+    ("length_of_stay_days", T.IntegerType(), "Nights between first and last day, missing until the patient leaves."),
+    ("patient_age", T.IntegerType(), "Completed years of life, normally below 100."),
+    ("patient_sex", T.StringType(), "One letter: F, M, or U where unknown."),
+    ("total_charges", T.DoubleType(), "What was billed, to the cent."),
+    ("total_paid", T.DoubleType(), "What has been received of the bill so far, to the cent."),
+    ("readmitted_30d", T.IntegerType(), "Whether a further admission followed in the 30 days after discharge, as 1 or 0; often known only later."),
+    ("mortality_flag", T.IntegerType(), "Whether the encounter ended in death, as 1 or 0."),
     ("complication_flag", T.IntegerType(), "1 if a complication occurred, else 0."),
     ("complication_type", T.StringType(), "Kind of complication when the flag is 1; it's null otherwise."),
     ("ingested_at", T.TimestampType(), "When this version of the row arrived."),
@@ -42,24 +42,24 @@ PROVIDER_COLUMNS = [
 ]
 
 FACILITY_COLUMNS = [
-    ("facility_id", T.StringType(), "Facility key."),
-    ("facility_name", T.StringType(), "Facility name."),
-    ("facility_type", T.StringType(), "Kind of facility."),
-    ("city", T.StringType(), "City."),
-    ("state", T.StringType(), "Two-letter state code."),
-    ("region", T.StringType(), "Operating region."),
+    ("facility_id", T.StringType(), "Identifies the facility."),
+    ("facility_name", T.StringType(), "What the facility is called."),
+    ("facility_type", T.StringType(), "One of five kinds, from clinic to medical center."),
+    ("city", T.StringType(), "Town of the site."),
+    ("state", T.StringType(), "State of the site, abbreviated."),
+    ("region", T.StringType(), "One of six groups of sites that results are compared within."),
 ]
 
 DIAGNOSIS_COLUMNS = [
-    ("icd10_code", T.StringType(), "ICD-10 diagnosis code."),
-    ("icd10_description", T.StringType(), "Diagnosis description."),
-    ("clinical_category", T.StringType(), "Clinical category grouping diagnoses."),
+    ("icd10_code", T.StringType(), "Identifies the diagnosis."),
+    ("icd10_description", T.StringType(), "The diagnosis in words."),
+    ("clinical_category", T.StringType(), "One of ten groups of related diagnoses."),
 ]
 
 PROCEDURE_COLUMNS = [
-    ("procedure_code", T.StringType(), "Procedure code; 'NONE' stands for no procedure."),
-    ("procedure_description", T.StringType(), "Procedure description."),
-    ("procedure_category", T.StringType(), "Procedure category."),
+    ("procedure_code", T.StringType(), "Identifies the procedure; NONE is the row for encounters without one."),
+    ("procedure_description", T.StringType(), "The procedure in words."),
+    ("procedure_category", T.StringType(), "Group of related procedures."),
 ]
 
 

@@ -12,7 +12,7 @@ from starlens.functions import measures as M
 from starlens.functions.columns import period_start, round_ratio
 from starlens.operators.filters import min_volume
 from starlens.operators.forecast import forecast
-from starlens.operators.ranking import ntile_of, with_rank_columns
+from starlens.operators.ranking import ntile_of, with_global_rank
 from starlens.operators.summaries import pivot
 from starlens.operators.windows import with_lagged
 from starlens.plans.curation import CURATED_STAR_SQL, EncounterStar, curated_star
@@ -34,10 +34,8 @@ def provider_scorecard(star: EncounterStar, min_encounters: int = 200, buckets:
     """Providers (by name and specialty) with at least ``min_encounters``:
     rates, mean stay, percentile rank and quartile of the readmission rate.
 
-    Ranks are taken over unrounded rates after the volume floor. The kept
-    groups are ranked in one window only when a bounded count shows there are
-    few of them; otherwise with bucketed ranges, so it scales with the number
-    of providers.
+    Ranks are taken over unrounded rates after the volume floor, within
+    ranges of the rate, so they scale with the number of providers.
     """
     df = star.wide("provider_name", "specialty")
     groups = df.groupBy("provider_name", "specialty").agg(
@@ -51,7 +49,7 @@ def provider_scorecard(star: EncounterStar, min_encounters: int = 200, buckets:
     # them once in the shared checkpoint folder instead of recomputing
     ensure_checkpoint_dir(star.fact.sparkSession)
     kept = min_volume(groups, "enc", min_encounters).checkpoint()
-    ranked = with_rank_columns(kept, "__rate", ["provider_name", "specialty"], buckets=buckets)
+    ranked = with_global_rank(kept, "__rate", ["provider_name", "specialty"], buckets=buckets)
     return (ranked
             .withColumn("readmit_pctile", F.when(F.col("__n") <= 1, F.lit(0.0))
                         .otherwise(round_ratio(F.col("__rank") - 1, F.col("__n") - 1, 2)))
@@ -127,14 +125,16 @@ FROM l ORDER BY month
 
 # ---- facility against its region ------------------------------------------------
 
-FIXED_SCALE = 10 ** 12
+FIXED_SCALE = 10 ** 16
+# Cutting digits off both terms makes an exact half look smaller by up to this.
+CUT_OFF = 2
 
 
 def facility_region_benchmark(star: EncounterStar) -> DataFrame:
     """Each facility's readmission rate against the unweighted mean rate of
     the facilities in its region (itself included).
 
-    The difference is formed in fixed-point decimal with 12 fractional digits
+    The difference is formed in fixed-point decimal with 16 fractional digits
     before rounding half away from zero, so rounding follows the exact value
     rather than floating-point noise.
     """
@@ -148,7 +148,7 @@ def facility_region_benchmark(star: EncounterStar) -> DataFrame:
     g = g.withColumn("__mean", F.floor(F.sum("__fx").over(peers) / F.count("__fx").over(peers)))
     diff = F.col("__fx") - F.col("__mean")
     step = F.lit(FIXED_SCALE // 10).cast("decimal(38,0)")
-    half = F.lit(FIXED_SCALE // 20).cast("decimal(38,0)")
+    half = F.lit(FIXED_SCALE // 20 + CUT_OFF).cast("decimal(38,0)")
     rounded = F.floor((F.abs(diff) + half) / step).cast("double") / 10.0
     signed = F.when(diff < 0, -rounded).otherwise(rounded)
     return g.select("region", "facility_name", "rate_pct",
@@ -166,7 +166,7 @@ g AS (SELECT region, facility_name, {RR1} AS rate_pct,
       FROM wide GROUP BY 1, 2),
 m AS (SELECT *, sum(fx) OVER (PARTITION BY region) // count(fx) OVER (PARTITION BY region) AS mean_fx FROM g)
 SELECT region, facility_name, rate_pct,
-  (sign(fx - mean_fx) * ((abs(fx - mean_fx) + {FIXED_SCALE // 20}) // {FIXED_SCALE // 10}))::DOUBLE / 10 + 0.0
+  (sign(fx - mean_fx) * ((abs(fx - mean_fx) + {FIXED_SCALE // 20 + CUT_OFF}) // {FIXED_SCALE // 10}))::DOUBLE / 10 + 0.0
     AS vs_region_avg_pts
 FROM m
 """

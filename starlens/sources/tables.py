@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -21,14 +21,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, namespace: str | None, table: str) -> DataFrame:
-    """A catalog table from a configurable namespace."""
-    return spark.table(f"{namespace}.{table}" if namespace else table)
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
-def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
-    """A typed lookup table from literal rows (small, fixed lists only)."""
-    return spark.createDataFrame(list(rows), schema)
+def exists(spark: SparkSession, path: str) -> bool:
+    store, place = _file_system(spark, path)
+    return store.exists(place)
+
+
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a finished folder its final name, unless that is taken."""
+    store, place = _file_system(spark, target)
+    if store.exists(place):
+        return False
+    store.mkdirs(place.getParent())
+    return store.rename(_file_system(spark, source)[1], place)
 
 
 def dataset(spark: SparkSession, name: str, sql: str, args: Mapping | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.plans import schema as S
+from starlens.sources.tables import exists
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,6 @@ class AdmissionWindows:
 
     def result(self) -> DataFrame:
         schema = "facility_id string, window_start date, window_end date, admissions bigint"
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/out")
-        except Exception:
+        if not exists(self.spark, f"{self.root}/out"):  # nothing has been processed yet
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/out")

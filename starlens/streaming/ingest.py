@@ -32,6 +32,7 @@ from starlens.plans.curation import COLUMNS, CURATED_ENCOUNTERS_SQL, CURATED_STA
 from starlens.plans.metrics import sql_rate
 from starlens.plans.publishing import source_tag
 from starlens.session import stable_path
+from starlens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +41,11 @@ KPI_SUMS = ["n", "rs", "rc", "cs", "cc"]
 
 
 class StreamingCurator:
-    """Streams ``encounters.parquet`` files found in ``source`` into state
+    """Streams the Parquet files found in ``source`` into state
     kept under ``root``."""
 
     def __init__(self, spark: SparkSession, raw: RawStar, source: str, root: str,
-                 file_glob: str = "encounters.parquet", max_files_per_trigger: int | None = None):
+                 file_glob: str | None = None, max_files_per_trigger: int | None = None):
         self.spark, self.raw, self.source, self.root = spark, raw, source, root
         self.file_glob, self.max_files = file_glob, max_files_per_trigger
         last = self.last_epoch()
@@ -110,8 +111,9 @@ class StreamingCurator:
     # -- running --------------------------------------------------------------------------
     def run(self) -> None:
         """Process all input available now, then stop."""
-        reader = (self.spark.readStream.schema(S.ENCOUNTERS).option("pathGlobFilter", self.file_glob)
-                  .option("recursiveFileLookup", "true"))
+        reader = self.spark.readStream.schema(S.ENCOUNTERS).option("recursiveFileLookup", "true")
+        if self.file_glob:
+            reader = reader.option("pathGlobFilter", self.file_glob)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         stream = reader.parquet(self.source)
@@ -137,8 +139,8 @@ class StreamingCurator:
 
 
 def curator(spark: SparkSession, folder: str, **options) -> StreamingCurator:
-    root = stable_path(spark, "stream", "v1", source_tag(folder))
-    return StreamingCurator(spark, RawStar.read(spark, folder), folder, root, **options)
+    root = stable_path(spark, "stream", "v2", source_tag(folder))
+    return StreamingCurator(spark, RawStar.read(spark, folder), table_path(folder, "encounters"), root, **options)
 
 
 def stream_encounter_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -275,7 +275,7 @@ def test_curated_reuse_follows_new_input_files(spark):
     for name in S.RAW_TABLES:
         src.table(name).write.parquet(f"{folder}/{name}.parquet")
     first = kpi_encounters(spark, folder).first().encounters
-    assert curated_star(spark, folder).fact is curated_star(spark, folder).fact
+    assert curated_star(spark, folder).fact.inputFiles() == curated_star(spark, folder).fact.inputFiles()
     # a later load adds a file with new encounters (ids changed so they count)
     extra = src.encounters.limit(10).withColumn("encounter_id", F.concat(F.col("encounter_id"), F.lit("-new")))
     extra.write.mode("append").parquet(f"{folder}/encounters.parquet")
@@ -304,3 +304,57 @@ def test_curation_does_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_stream_reads_a_folder_of_part_files(spark):
+    from starlens.plans.curation import curated_star
+    from starlens.streaming.ingest import stream_encounter_ingest
+
+    src = RawStar.read(spark, data_dir("sf0.001"))
+    folder = fresh_path(spark, "test-parts")
+    for name in S.RAW_TABLES:
+        src.table(name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert digest(stream_encounter_ingest(spark, folder)) == digest(curated_star(spark, folder).fact)
+    assert stream_encounter_ingest(spark, data_dir("sf0.001")).count() == curated_star(spark, folder).fact.count()
+
+
+def test_replaced_file_of_the_same_name_is_curated_again(spark, tmp_path):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from starlens.plans.curation import curated_star
+
+    for name in S.RAW_TABLES:
+        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
+    before = curated_star(spark, str(tmp_path)).fact.count()
+    feed = pq.read_table(f"{data_dir('sf0.001')}/encounters.parquet")
+    pq.write_table(feed.slice(0, 500), tmp_path / "encounters.parquet")
+    assert 0 < curated_star(spark, str(tmp_path)).fact.count() < before
+
+
+def test_exact_half_points_round_up(spark):
+    from starlens.plans.curation import EncounterStar
+    from starlens.plans.workbook import facility_region_benchmark
+
+    class Flat(EncounterStar):
+        def wide(self, *attributes, keep=None):
+            return self.fact
+
+    sizes = spark.createDataFrame([("A", 1631), ("B", 1515), ("C", 1768)], "facility_name string, readmitted int")
+    rows = sizes.crossJoin(spark.range(14000)).select(
+        F.lit("R").alias("region"), "facility_name", (F.col("id") < F.col("readmitted")).cast("int").alias("readmitted_30d"))
+    found = {r.facility_name: r.vs_region_avg_pts for r in facility_region_benchmark(Flat(rows, {}, {})).collect()}
+    assert found["A"] == -0.1
+
+
+def test_arrival_delay_ignores_the_session_time_zone(spark):
+    from starlens.plans.audits import late_arrival_report
+
+    here = sorted(map(tuple, late_arrival_report(spark, data_dir("sf0.001")).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sorted(map(tuple, late_arrival_report(spark, data_dir("sf0.001")).collect())) == here
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

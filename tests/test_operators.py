@@ -114,18 +114,6 @@ def test_global_rank_matches_single_window(spark):
     assert a == b
 
 
-def test_rank_columns_agree_in_both_strategies(spark):
-    from starlens.operators.ranking import with_rank_columns
-
-    rng = random.Random(11)
-    rows = [(i, rng.choice([None, 1.0, 2.0, float(rng.randrange(20))]), f"n{rng.randrange(5)}") for i in range(300)]
-    df = spark.createDataFrame(rows, "id int, v double, name string")
-    one = {r.id: (r["__rank"], r["__row"], r["__n"]) for r in with_rank_columns(df, "v", ["name", "id"]).collect()}
-    many = {r.id: (r["__rank"], r["__row"], r["__n"])
-            for r in with_rank_columns(df, "v", ["name", "id"], single_task_rows=10, buckets=8).collect()}
-    assert one == many
-
-
 def test_exact_percentiles_match_linear_interpolation(spark):
     rng = np.random.default_rng(5)
     values = [float(x) for x in rng.integers(0, 40, 301)] + [None]
@@ -261,30 +249,6 @@ def test_join_dim_on_shared_and_different_key_names(spark):
     assert got == [("E1", "Cardiology"), ("E2", "Nephrology"), ("E3", None)]
 
 
-def test_bounded_broadcast_only_below_the_bound(spark):
-    import contextlib
-    import io
-
-    from starlens.operators.joins import bounded_broadcast
-
-    def plan(df):
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            df.explain()
-        return out.getvalue()
-
-    fact = spark.range(5000).withColumn("k", F.col("id") % 50)
-    small = spark.range(50).withColumnRenamed("id", "k")
-    big = spark.range(500).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan(fact.join(bounded_broadcast(small, 100), "k"))
-        assert "BroadcastHashJoin" not in plan(fact.join(bounded_broadcast(big, 100), "k"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-
-
 def test_round_ratio_matches_exact_decimal_rounding(spark):
     from decimal import ROUND_HALF_UP, Decimal, localcontext
 
