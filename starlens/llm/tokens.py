@@ -27,7 +27,7 @@ class WordEncoder:
     add_special_tokens=False)`` without truncation or padding.
     """
 
-    def __init__(self, path: str, capacity: int = 1_000_000):
+    def __init__(self, path: str, capacity: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
