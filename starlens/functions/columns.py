@@ -3,7 +3,7 @@ whole-stage code generation."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +13,13 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def canonical(c: str | Column, spellings: Sequence[str]) -> Column:
-    """Map a value to its canonical spelling when it matches one ignoring case
-    and surrounding spaces; otherwise keep the trimmed text."""
+def canonical(c: str | Column, spellings: Sequence[str], variants: Mapping[str, str] | None = None) -> Column:
+    """Map a value to its canonical spelling when it matches one, or one of
+    the ``variants`` (variant: spelling), ignoring case and surrounding spaces;
+    otherwise keep the trimmed text."""
     trimmed = F.trim(col(c))
-    lookup = F.create_map(*[x for s in spellings for x in (F.lit(s.lower()), F.lit(s))])
+    known = {s: s for s in spellings} | dict(variants or {})
+    lookup = F.create_map(*[F.lit(x) for found, s in known.items() for x in (found.lower(), s)])
     return F.coalesce(F.element_at(lookup, F.lower(trimmed)), trimmed)
 
 

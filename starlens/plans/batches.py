@@ -1,109 +1,60 @@
 """Incremental loading: merge arriving batches of the raw feed into the
 curated encounter table.
 
-State is kept per encounter as a mergeable summary of its versions (see
-``version_summary``). Each commit applies the next batches in increasing
-``batch_id``, writes a new state snapshot to a fresh folder, quarantines the
-batches' invalid rows and then records the commit. A stopped job restarts
-from the last recorded commit; batches already committed are skipped, and
-applying one again would not change the state anyway. Because merging is
-associative, applying a group of consecutive batches in one commit gives the
-same state as applying them one at a time; the group size only trades the
-number of snapshots written against restart granularity.
+A batch is the rows that share a ``batch_id``. Each committed batch is recorded
+with a fingerprint of its rows: a rerun skips it, and takes it again if rows of
+it have been delivered since. A backlog of batches is summarized by one Spark
+job, in which the latest version of an encounter wins as it does when they are
+applied one after another.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.operators.versions import current_from_summary, merge_summaries, version_summary
-from starlens.plans.curation import COLUMNS, CURATED_ENCOUNTERS_SQL, RawStar
-from starlens.plans.publishing import source_tag
-from starlens.session import stable_path
+from starlens.plans.curation import CURATED_ENCOUNTERS_SQL, RawStar
+from starlens.plans.increments import EncounterIncrements, load_root
+from starlens.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
-COMMIT_SCHEMA = "first_batch long, last_batch long, state string, batches long"
 
-
-class BatchMerger:
-    """Merges raw batches into a state folder ``root``."""
-
-    def __init__(self, spark: SparkSession, raw: RawStar, root: str):
-        self.spark, self.raw, self.root = spark, raw, root
-
-    def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*/part-*")
-        except AnalysisException:
-            return None
-
-    def last_commit(self):
-        c = self.commits()
-        return None if c is None else c.orderBy(F.desc("last_batch")).first()
-
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        return version_summary(rows, F.trim("encounter_id"), "ingested_at", COLUMNS)
-
-    def pending_batches(self, after: int | None) -> list[int]:
-        """Batch ids not yet committed, ascending (one id per load day)."""
-        ids = self.raw.encounters.select("batch_id").where(F.col("batch_id").isNotNull())
-        if after is not None:
-            ids = ids.where(F.col("batch_id") > after)
-        return [r[0] for r in ids.distinct().orderBy("batch_id").collect()]
-
-    def run(self, batches_per_commit: int = 256, max_commits: int | None = None) -> DataFrame:
-        """Apply all pending batches (or ``max_commits`` groups of them, to
-        stop early) and return the curated table of the latest state."""
-        last = self.last_commit()
-        state = self.spark.read.parquet(last.state) if last else None
-        pending = self.pending_batches(last.last_batch if last else None)
-        groups = [pending[i:i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
-        for n, group in enumerate(groups):
-            if max_commits is not None and n >= max_commits:
-                break
-            state = self.commit(state, group)
-        return self.curated(state)
-
-    def commit(self, state: DataFrame | None, group: list[int]) -> DataFrame:
-        rows = self.raw.encounters.where(F.col("batch_id").between(group[0], group[-1]))
-        summary = self.summarize(rows)
-        merged = summary if state is None else merge_summaries(state, summary)
-        tag = f"{group[-1]:012d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/state/v-{tag}"
-        merged.write.parquet(path)
-        self.raw.row_rule_failures(rows).write.parquet(f"{self.root}/quarantine/v-{tag}")
-        record = [(group[0], group[-1], path, len(group))]
-        self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.json(
-            f"{self.root}/_commits/batch-{group[-1]:012d}-{uuid.uuid4().hex[:8]}")
-        log.info("committed batches %s..%s", group[0], group[-1])
-        # continue from the written snapshot, which cuts the lineage
-        return self.spark.read.parquet(path)
-
-    def curated(self, state: DataFrame | None) -> DataFrame:
-        if state is None:
-            return self.raw.curated().limit(0)
-        current = current_from_summary(state, COLUMNS).where("is_single")
-        return self.raw.keep_valid(current)
-
-    def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantine/*")
-
-
-def merge_root(spark: SparkSession, folder: str) -> str:
-    return stable_path(spark, "merge", "v1", source_tag(folder))
+class BatchMerger(EncounterIncrements):
+    """Merges raw batches into the state under ``root``."""
+
+    def pending(self) -> DataFrame:
+        """Batches not committed with the rows they have now: (unit, content).
+        Reads three narrow columns of the feed."""
+        row = F.xxhash64("encounter_id", "ingested_at").cast("decimal(38,0)")
+        batches = self.raw.encounters.groupBy(F.col("batch_id").alias("unit")).agg(
+            F.concat_ws("-", F.count("*"), F.sum(row)).alias("content"))
+        done = self.commits().select(F.col("unit").alias("__unit"), F.col("content").alias("__content"))
+        return batches.join(
+            done, F.col("unit").eqNullSafe(F.col("__unit")) & (F.col("content") == F.col("__content")), "left_anti")
+
+    def run(self, batches: int | None = None) -> DataFrame:
+        """Commit all pending batches, or the first ``batches`` of them by id,
+        and return the curated table."""
+        units = self.pending()
+        if batches is not None:
+            units = units.orderBy("unit").limit(batches)
+        ensure_checkpoint_dir(self.spark)
+        units = units.checkpoint()  # the same batches for the rows and the record
+        if not units.isEmpty():
+            chosen = units.select(F.col("unit").alias("__unit"))
+            rows = self.raw.encounters.join(chosen, F.col("batch_id").eqNullSafe(F.col("__unit")), "left_semi")
+            self.commit(rows, units)
+            log.info("committed %s batches", units.count())
+        return self.table()
 
 
 def merge_encounter_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every pending batch of the raw feed in ``folder`` into the
-    curated state kept under the shared folder, resuming after the last
-    committed batch, and return the curated table."""
-    return BatchMerger(spark, RawStar.read(spark, folder), merge_root(spark, folder)).run()
+    curated table kept under the shared folder, and return that table."""
+    return BatchMerger(spark, RawStar.read(spark, folder), load_root(spark, folder, "merge")).run()
 
 
 MERGE_ENCOUNTER_BATCHES_SQL = CURATED_ENCOUNTERS_SQL

@@ -21,7 +21,7 @@ from starlens.operators.joins import Link, Star
 from starlens.operators.versions import latest_versions, version_status
 from starlens.plans import schema as S
 from starlens.session import fresh_path, stable_path
-from starlens.sources.tables import exists, move, read_parquet, table_path
+from starlens.sources.tables import exists, list_files, move, read_parquet, table_path
 
 COLUMNS = [c for c, _, _ in S.ENCOUNTER_COLUMNS]
 
@@ -58,7 +58,7 @@ def normalized_columns(prefix: str = "") -> list[Column]:
         "primary_icd10_code": F.upper(t("primary_icd10_code")),
         "primary_procedure_code": F.coalesce(t("primary_procedure_code"), F.lit("NONE")),
         "encounter_type": canonical(c("encounter_type"), S.ENCOUNTER_TYPES),
-        "payer_type": canonical(c("payer_type"), S.PAYER_TYPES),
+        "payer_type": canonical(c("payer_type"), S.PAYER_TYPES, S.PAYER_VARIANTS),
         "patient_sex": canonical(c("patient_sex"), S.SEXES),
         "complication_type": t("complication_type"),
     }
@@ -149,9 +149,11 @@ class RawStar:
     def row_rule_failures(self, rows: DataFrame) -> DataFrame:
         """Distinct rows failing a rule that depends on the row alone (not on
         other versions), with the first such rule: (encounter_id,
-        ingested_at, batch_id, reason)."""
+        ingested_at, batch_id, reason, row_hash). The hash covers the whole
+        row and tells rows apart that share the other columns."""
         d = rows.distinct()
-        norm = self.with_orphan_flags(d.select(F.col("encounter_id").alias("__raw_id"), *normalized_columns()))
+        norm = self.with_orphan_flags(d.select(
+            F.col("encounter_id").alias("__raw_id"), F.xxhash64(*COLUMNS).alias("row_hash"), *normalized_columns()))
         rules = rule_columns()
         checks = [("null_key", rules["null_key"]),
                   *[(rule, ~F.col(f"__in_{rule}")) for rule, _, _, _ in ORPHAN_RULES],
@@ -159,7 +161,8 @@ class RawStar:
         reason = None
         for name, cond in checks:
             reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
-        return (norm.select(F.col("__raw_id").alias("encounter_id"), "ingested_at", "batch_id", reason.alias("reason"))
+        return (norm.select(F.col("__raw_id").alias("encounter_id"), "ingested_at", "batch_id", reason.alias("reason"),
+                            "row_hash")
                 .where(F.col("reason").isNotNull()))
 
     def quarantine(self) -> DataFrame:
@@ -235,6 +238,7 @@ LINKS = {
 
 
 REUSE_SETTING = "starlens.curated.reuse"
+RULES_VERSION = "rules-2"  # raise it with every change to the curation rules
 
 
 def curated_star(spark: SparkSession, folder: str) -> EncounterStar:
@@ -251,7 +255,7 @@ def curated_star(spark: SparkSession, folder: str) -> EncounterStar:
     raw = RawStar.read(spark, folder)
     if spark.conf.get(REUSE_SETTING, "true").lower() == "false":
         return raw.curated_star()
-    path = stable_path(spark, "curated", input_version(spark, folder))
+    path = stable_path(spark, "curated", RULES_VERSION, input_version(spark, folder))
     if not exists(spark, f"{path}/_SUCCESS"):
         written = fresh_path(spark, "curating")
         raw.curated().sortWithinPartitions("admit_date").write.parquet(written)
@@ -263,9 +267,8 @@ def curated_star(spark: SparkSession, folder: str) -> EncounterStar:
 def input_version(spark: SparkSession, folder: str) -> str:
     """A fingerprint of the raw tables' files, listed and hashed on the
     cluster: it changes when a file is added, removed or replaced."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
-        [table_path(folder, name) for name in S.RAW_TABLES])
-    file = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    files = list_files(spark, *[table_path(folder, name) for name in S.RAW_TABLES])
+    file = F.xxhash64("path", "modified", "length").cast("decimal(38,0)")
     total, count = files.agg(F.sum(file), F.count("*")).first()
     return f"{count}-{total}"
 
@@ -292,7 +295,8 @@ norm AS (
     CASE lower(trim(encounter_type)) WHEN 'inpatient' THEN 'Inpatient' WHEN 'outpatient' THEN 'Outpatient'
       WHEN 'emergency' THEN 'Emergency' ELSE trim(encounter_type) END AS encounter_type,
     CASE lower(trim(payer_type)) WHEN 'commercial' THEN 'Commercial' WHEN 'medicare' THEN 'Medicare'
-      WHEN 'medicaid' THEN 'Medicaid' WHEN 'self-pay' THEN 'Self-Pay' ELSE trim(payer_type) END AS payer_type,
+      WHEN 'medicaid' THEN 'Medicaid' WHEN 'self-pay' THEN 'Self-Pay'
+      WHEN 'self pay' THEN 'Self-Pay' ELSE trim(payer_type) END AS payer_type,
     admit_date, discharge_date, length_of_stay_days, patient_age,
     CASE lower(trim(patient_sex)) WHEN 'f' THEN 'F' WHEN 'm' THEN 'M' ELSE trim(patient_sex) END AS patient_sex,
     total_charges, total_paid, readmitted_30d, mortality_flag, complication_flag,

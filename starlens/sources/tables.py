@@ -21,6 +21,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The files in ``paths`` with their times and sizes, contents unread."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+            .selectExpr("path", "modificationTime AS modified", "length"))
+
+
 def _file_system(spark: SparkSession, path: str):
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place

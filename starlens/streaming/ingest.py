@@ -1,161 +1,82 @@
 """Keep the curated encounter table, and monthly regional KPIs, current
 while the raw feed streams in.
 
-Each micro-batch is merged into a per-encounter version summary (the same
-mergeable state the batch loader uses), so late rows are applied whenever
-they come, repeats count once and later versions replace earlier ones. The
-merge is associative, so the result does not depend on how the feed is split
-into micro-batches. Progress is checkpointed by Structured Streaming; every
-applied micro-batch is also recorded under its epoch id, and an epoch that is
-replayed after a restart is skipped, so nothing is lost or applied twice.
-Applying the same rows again under another epoch id would not change the
-table or the KPIs either: the merge is idempotent and KPI changes are
-differences over the encounters a micro-batch touches.
-
-KPIs are kept as sums and counts per (month, region). For the encounters a
-micro-batch touches, their previous valid contribution is subtracted and
-their new one added, and the changed keys are rewritten.
+Each micro-batch is one commit of the incremental state, recorded under its
+epoch id: late rows are applied whenever they come, repeats count once and
+later versions replace earlier ones. Structured Streaming checkpoints the
+progress, and an epoch replayed after a restart is skipped. The KPIs are those
+of the curated table, so corrections of encounters and of dimensions both
+reach them.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.operators.versions import current_from_summary, merge_summaries, version_summary
+from starlens.functions.measures import rate
 from starlens.plans import schema as S
-from starlens.plans.curation import COLUMNS, CURATED_ENCOUNTERS_SQL, CURATED_STAR_SQL, RawStar, trim_strings
+from starlens.plans.curation import CURATED_ENCOUNTERS_SQL, CURATED_STAR_SQL, EncounterStar, RawStar
+from starlens.plans.increments import EncounterIncrements, load_root
 from starlens.plans.metrics import sql_rate
-from starlens.plans.publishing import source_tag
-from starlens.session import stable_path
 from starlens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-EPOCH_SCHEMA = "epoch long, state string, kpis string"
-KPI_SUMS = ["n", "rs", "rc", "cs", "cc"]
 
-
-class StreamingCurator:
-    """Streams the Parquet files found in ``source`` into state
-    kept under ``root``."""
+class StreamingCurator(EncounterIncrements):
+    """Streams the Parquet files found in ``source`` into the state under
+    ``root``."""
 
     def __init__(self, spark: SparkSession, raw: RawStar, source: str, root: str,
-                 file_glob: str | None = None, max_files_per_trigger: int | None = None):
-        self.spark, self.raw, self.source, self.root = spark, raw, source, root
-        self.file_glob, self.max_files = file_glob, max_files_per_trigger
-        last = self.last_epoch()
-        self.state_path = last.state if last else None
-        self.kpi_path = last.kpis if last else None
-        self.regions = trim_strings(raw.facilities).select("facility_id", "region")
-
-    # -- commit log -----------------------------------------------------------------
-    def epochs(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(EPOCH_SCHEMA).json(f"{self.root}/_epochs/*/part-*")
-        except AnalysisException:
-            return None
-
-    def last_epoch(self):
-        e = self.epochs()
-        return None if e is None else e.orderBy(F.desc("epoch")).first()
-
-    def committed(self, epoch: int) -> bool:
-        e = self.epochs()
-        return e is not None and e.where(F.col("epoch") == epoch).limit(1).count() > 0
-
-    # -- per micro-batch ----------------------------------------------------------------
-    def contributions(self, state: DataFrame, keys: DataFrame, sign: int) -> DataFrame:
-        current = current_from_summary(state.join(keys, "__key", "left_semi"), COLUMNS).where("is_single")
-        valid = self.raw.keep_valid(current).join(self.regions, "facility_id")
-        return valid.select(
-            F.trunc("admit_date", "month").alias("month"), "region",
-            F.lit(sign).alias("n"),
-            (F.coalesce(F.col("readmitted_30d"), F.lit(0)) * sign).alias("rs"),
-            (F.col("readmitted_30d").isNotNull().cast("int") * sign).alias("rc"),
-            (F.coalesce(F.col("complication_flag"), F.lit(0)) * sign).alias("cs"),
-            (F.col("complication_flag").isNotNull().cast("int") * sign).alias("cc"))
+                 max_files_per_trigger: int | None = None):
+        super().__init__(spark, raw, root)
+        self.source, self.max_files = source, max_files_per_trigger
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        if self.committed(epoch):
+        if not self.commits().where(F.col("unit") == epoch).isEmpty():
             log.info("epoch %s already applied; skipped", epoch)
             return
-        spark = self.spark
-        summary = version_summary(batch, F.trim("encounter_id"), "ingested_at", COLUMNS)
-        old = spark.read.parquet(self.state_path) if self.state_path else None
-        merged = summary if old is None else merge_summaries(old, summary)
-        tag = f"{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        state_path = f"{self.root}/state/v-{tag}"
-        merged.write.parquet(state_path)
-        new = spark.read.parquet(state_path)
-        keys = summary.select("__key")
-        delta = self.contributions(new, keys, 1)
-        if old is not None:
-            delta = delta.unionByName(self.contributions(old, keys, -1))
-        if self.kpi_path:
-            delta = delta.unionByName(spark.read.parquet(self.kpi_path))
-        kpis = delta.groupBy("month", "region").agg(*[F.sum(c).cast("long").alias(c) for c in KPI_SUMS]) \
-            .where(F.col("n") != 0)
-        kpi_path = f"{self.root}/kpis/v-{tag}"
-        kpis.write.parquet(kpi_path)
-        self.raw.row_rule_failures(batch).write.parquet(f"{self.root}/quarantine/v-{tag}")
-        spark.createDataFrame([(epoch, state_path, kpi_path)], EPOCH_SCHEMA).coalesce(1).write.json(
-            f"{self.root}/_epochs/epoch-{tag}")
-        self.state_path, self.kpi_path = state_path, kpi_path
+        self.commit(batch, self.spark.createDataFrame([(epoch, None)], "unit long, content string"))
         log.info("epoch %s applied", epoch)
 
-    # -- running --------------------------------------------------------------------------
     def run(self) -> None:
         """Process all input available now, then stop."""
         reader = self.spark.readStream.schema(S.ENCOUNTERS).option("recursiveFileLookup", "true")
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        stream = reader.parquet(self.source)
-        query = (stream.writeStream.foreachBatch(lambda df, epoch: self.apply(df, epoch))
+        query = (reader.parquet(self.source).writeStream.foreachBatch(self.apply)
                  .option("checkpointLocation", f"{self.root}/checkpoint")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
-    def curated(self) -> DataFrame:
-        if not self.state_path:
-            return self.raw.curated().limit(0)
-        state = self.spark.read.parquet(self.state_path)
-        return self.raw.keep_valid(current_from_summary(state, COLUMNS).where("is_single"))
-
     def kpis(self) -> DataFrame:
-        schema = "month date, region string, encounters bigint, readmission_rate double, complication_rate double"
-        if not self.kpi_path:
-            return self.spark.createDataFrame([], schema)
-        k = self.spark.read.parquet(self.kpi_path)
-        return k.select("month", "region", F.col("n").alias("encounters"),
-                        F.try_divide(F.col("rs").cast("double") * F.lit(100.0), F.col("rc")).alias("readmission_rate"),
-                        F.try_divide(F.col("cs").cast("double") * F.lit(100.0), F.col("cc")).alias("complication_rate"))
+        """Encounters and rates per admission month and region."""
+        wide = EncounterStar.of(self.table(), self.raw).wide("region")
+        return wide.groupBy(F.trunc("admit_date", "month").alias("month"), "region").agg(
+            F.count("*").alias("encounters"), rate("readmitted_30d").alias("readmission_rate"),
+            rate("complication_flag").alias("complication_rate"))
 
 
-def curator(spark: SparkSession, folder: str, **options) -> StreamingCurator:
-    root = stable_path(spark, "stream", "v2", source_tag(folder))
-    return StreamingCurator(spark, RawStar.read(spark, folder), table_path(folder, "encounters"), root, **options)
+def curator(spark: SparkSession, folder: str) -> StreamingCurator:
+    """The stream over the feed in ``folder``, with all available input applied."""
+    stream = StreamingCurator(spark, RawStar.read(spark, folder), table_path(folder, "encounters"),
+                              load_root(spark, folder, "stream"))
+    stream.run()
+    return stream
 
 
 def stream_encounter_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed into the curated table (resuming from the checkpoint)
     and return the table once all available input is applied."""
-    c = curator(spark, folder)
-    c.run()
-    return c.curated()
+    return curator(spark, folder).table()
 
 
 def streaming_region_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly counts and rates per region kept current by the stream."""
-    c = curator(spark, folder)
-    c.run()
-    return c.kpis()
+    return curator(spark, folder).kpis()
 
 
 STREAM_ENCOUNTER_INGEST_SQL = CURATED_ENCOUNTERS_SQL

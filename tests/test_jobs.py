@@ -39,7 +39,7 @@ def tiny(spark):
     rows = [
         encounter("E1", t1),                                              # kept
         encounter("E1", t1),                                              # exact repeat of the kept row
-        encounter("E2", t1, payer_type="x"), encounter("E2", t2, encounter_type=" inPATIENT"),  # superseded, kept
+        encounter("E2", t1, payer_type="x"), encounter("E2", t2, encounter_type=" inPATIENT", payer_type="self pay "),  # superseded, kept
         encounter("E3", t2, total_paid=1.0), encounter("E3", t2, total_paid=2.0),  # conflict
         encounter("E4", t1, provider_id=None),                            # null_key
         encounter("E5", t1, provider_id="PRV9"),                          # orphan_provider
@@ -62,7 +62,7 @@ def tiny(spark):
 def test_curation_rules(tiny):
     kept = {r.encounter_id: r for r in tiny.curated().collect()}
     assert sorted(kept) == ["E1", "E2", "E6", "E7"]
-    assert kept["E2"].encounter_type == "Inpatient"
+    assert kept["E2"].encounter_type == "Inpatient" and kept["E2"].payer_type == "Self-Pay"
     assert kept["E6"].primary_icd10_code == "A01.1" and kept["E7"].primary_procedure_code == "NONE"
     reasons = sorted((r.encounter_id, r.reason) for r in tiny.quarantine().collect())
     assert reasons == sorted([
@@ -81,14 +81,46 @@ def test_merge_resumes_and_equals_curation(spark):
     folder = data_dir("odd")
     raw = RawStar.read(spark, folder)
     root = fresh_path(spark, "test-merge")
-    BatchMerger(spark, raw, root).run(batches_per_commit=300, max_commits=2)
-    assert BatchMerger(spark, raw, root).commits().count() == 2
-    merged = BatchMerger(spark, raw, root).run(batches_per_commit=300)
+    BatchMerger(spark, raw, root).run(batches=300)
+    assert BatchMerger(spark, raw, root).commits().count() == 300
+    merged = BatchMerger(spark, raw, root).run()
     assert_same(merged, duck(folder), CURATED_ENCOUNTERS_SQL)
     commits = BatchMerger(spark, raw, root).commits().count()
-    BatchMerger(spark, raw, root).run()
+    assert commits == raw.encounters.select("batch_id").distinct().count()
+    again = BatchMerger(spark, raw, root).run()
+    assert again.inputFiles() == merged.inputFiles()
     assert BatchMerger(spark, raw, root).commits().count() == commits
-    assert BatchMerger(spark, raw, root).quarantine().count() > 0
+
+
+def with_encounters(raw, encounters):
+    return RawStar(encounters, raw.providers, raw.facilities, raw.diagnoses, raw.procedures)
+
+
+def test_rows_that_come_late_for_a_committed_batch_are_merged(spark, tiny):
+    root = fresh_path(spark, "test-late")
+    early = tiny.encounters.where("encounter_id NOT IN ('E3', 'E7', 'E11')")
+    assert BatchMerger(spark, with_encounters(tiny, early), root).run().count() == 3
+    merger = BatchMerger(spark, tiny, root)
+    assert sorted(merger.run().collect()) == sorted(tiny.curated().collect())
+    assert sorted(r.encounter_id for r in merger.quarantine().collect()) == sorted(
+        ["E4", "E5", "E8", "E9", "E10", "E11", "E12"])
+
+
+@pytest.mark.parametrize("step", ["row_rule_failures", "add_records", "keep_valid"])
+def test_merge_stopped_at_any_step_starts_again(spark, tiny, monkeypatch, step):
+    from starlens.plans import increments
+
+    def stop(*_):
+        raise InterruptedError
+
+    root = fresh_path(spark, "test-stop")
+    with monkeypatch.context() as m:
+        m.setattr(increments if step == "add_records" else RawStar, step, stop)
+        with pytest.raises(InterruptedError):
+            BatchMerger(spark, tiny, root).run()
+    merger = BatchMerger(spark, tiny, root)
+    assert sorted(r.encounter_id for r in merger.run().collect()) == ["E1", "E2", "E6", "E7"]
+    assert merger.quarantine().count() == 7
 
 
 def test_stream_in_several_files_equals_curation(spark):
@@ -98,16 +130,16 @@ def test_stream_in_several_files_equals_curation(spark):
     for i, (lo, hi) in enumerate([(0, 500), (500, 1000), (1000, 10 ** 9)]):
         raw.encounters.where((F.col("batch_id") >= lo) & (F.col("batch_id") < hi)).write.parquet(f"{feed}/part{i}")
     root = fresh_path(spark, "test-stream")
-    c = StreamingCurator(spark, raw, feed, root, file_glob="*.parquet", max_files_per_trigger=1)
+    c = StreamingCurator(spark, raw, feed, root, max_files_per_trigger=1)
     c.run()
     con = duck(folder)
-    assert c.epochs().count() >= 2
-    assert_same(c.curated(), con, CURATED_ENCOUNTERS_SQL)
+    assert c.commits().count() >= 2
+    assert_same(c.table(), con, CURATED_ENCOUNTERS_SQL)
     assert_same(c.kpis(), con, STREAMING_REGION_KPIS_SQL)
-    again = StreamingCurator(spark, raw, feed, root, file_glob="*.parquet")
+    again = StreamingCurator(spark, raw, feed, root)
     again.run()
-    assert again.epochs().count() == c.epochs().count()
-    assert_same(again.curated(), con, CURATED_ENCOUNTERS_SQL)
+    assert again.commits().count() == c.commits().count()
+    assert_same(again.table(), con, CURATED_ENCOUNTERS_SQL)
 
 
 def test_epoch_replay_is_skipped(spark, tiny):
@@ -115,8 +147,19 @@ def test_epoch_replay_is_skipped(spark, tiny):
     c = StreamingCurator(spark, tiny, "/nonexistent", root)
     c.apply(tiny.encounters, 0)
     c.apply(tiny.encounters, 0)
-    assert c.epochs().count() == 1
-    assert c.curated().count() == 4
+    assert c.commits().count() == 1
+    assert c.table().count() == 4
+
+
+def test_kpis_follow_a_provider_that_comes_later(spark, tiny):
+    root = fresh_path(spark, "test-provider")
+    unknown = RawStar(tiny.encounters, tiny.providers.limit(0), tiny.facilities, tiny.diagnoses, tiny.procedures)
+    first = StreamingCurator(spark, unknown, "/nonexistent", root)
+    first.apply(tiny.encounters.where("encounter_id = 'E1'"), 0)
+    assert first.kpis().count() == 0
+    second = StreamingCurator(spark, tiny, "/nonexistent", root)
+    second.apply(tiny.encounters.where("encounter_id <> 'E1'"), 1)
+    assert [(r.region, r.encounters) for r in second.kpis().collect()] == [("North", 4)]
 
 
 def test_publish_twice_and_dictionary(spark):
@@ -164,10 +207,24 @@ def test_watermark_drops_late_rows(spark):
     land(1, [("C", D(2024, 3, 1))])                      # watermark moves to 2024-02-20
     land(2, [("D", D(2024, 1, 3)), ("E", D(2024, 2, 25)), ("A", D(2024, 1, 1))])  # D is late; A is old
     land(3, [("F", D(2024, 6, 1))])                      # closes the earlier windows
-    got = {(r.window_start, r.admissions) for r in job.result().collect()}
-    assert (D(2023, 12, 28), 2) in got                   # A and B; D dropped as late
-    assert any(s <= D(2024, 2, 25) < s + dt.timedelta(days=7) for s, _ in got)
-    assert sum(n for _, n in got) == 4                   # A, B, C, E; F's window is still open
+    got = {(r.window_start, r.admissions, r.is_final) for r in job.result().collect()}
+    assert (D(2023, 12, 28), 2, True) in got             # A and B; D dropped as late
+    assert any(s <= D(2024, 2, 25) < s + dt.timedelta(days=7) for s, _, _ in got)
+    assert sum(n for _, n, final in got if final) == 4   # A, B, C, E
+    assert [n for _, n, final in got if not final] == [1]  # F's window is still open
+
+
+def test_admission_windows_reach_the_last_admission(spark):
+    from starlens.streaming.admissions import windowed_admissions_with_watermark
+
+    folder = data_dir("sf0.001")
+    feed = RawStar.read(spark, folder).encounters.where("facility_id IS NOT NULL AND encounter_id IS NOT NULL")
+    rows = windowed_admissions_with_watermark(spark, folder).collect()
+    last = feed.agg(F.max("admit_date")).first()[0]
+    assert max(r.window_end for r in rows) > last
+    assert sum(r.admissions for r in rows) == feed.where("admit_date IS NOT NULL").select(
+        F.trim("encounter_id")).distinct().count()
+    assert {r.is_final for r in rows} == {True, False}
 
 
 def digest(d):
@@ -288,10 +345,10 @@ def test_reapplying_a_batch_under_a_new_epoch_changes_nothing(spark, tiny):
     root = fresh_path(spark, "test-reapply")
     c = StreamingCurator(spark, tiny, "/nonexistent", root)
     c.apply(tiny.encounters, 0)
-    before = (sorted(map(str, c.curated().collect())), sorted(map(str, c.kpis().collect())))
+    before = (sorted(map(str, c.table().collect())), sorted(map(str, c.kpis().collect())))
     c.apply(tiny.encounters.where(F.col("encounter_id").isin("E1", "E2", "E3")), 1)
     c.apply(tiny.encounters, 2)
-    after = (sorted(map(str, c.curated().collect())), sorted(map(str, c.kpis().collect())))
+    after = (sorted(map(str, c.table().collect())), sorted(map(str, c.kpis().collect())))
     assert before == after
 
 
@@ -323,14 +380,20 @@ def test_replaced_file_of_the_same_name_is_curated_again(spark, tmp_path):
 
     import pyarrow.parquet as pq
 
+    from starlens.plans.batches import merge_encounter_batches
     from starlens.plans.curation import curated_star
+    from starlens.streaming.ingest import stream_encounter_ingest
 
+    folder = str(tmp_path)
     for name in S.RAW_TABLES:
         shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
-    before = curated_star(spark, str(tmp_path)).fact.count()
+    before = curated_star(spark, folder).fact.count()
+    assert merge_encounter_batches(spark, folder).count() == stream_encounter_ingest(spark, folder).count() == before
     feed = pq.read_table(f"{data_dir('sf0.001')}/encounters.parquet")
     pq.write_table(feed.slice(0, 500), tmp_path / "encounters.parquet")
-    assert 0 < curated_star(spark, str(tmp_path)).fact.count() < before
+    after = curated_star(spark, folder).fact.count()
+    assert 0 < after < before
+    assert merge_encounter_batches(spark, folder).count() == stream_encounter_ingest(spark, folder).count() == after
 
 
 def test_exact_half_points_round_up(spark):
