@@ -14,6 +14,7 @@ import numpy as np
 _LETTERS_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
 # Words whose separate encodings must add up to that of the joined text before
 # a vocabulary may be applied word by word.
+_LEARNT_TOGETHER = 20_000  # words; the tokenizer's results take far more memory than their ids
 _PROBES = ("Ab", "cd's", "1,", "e'f", "(G)", "ÉTÉ!!", "x%%%", "Straße.", "12", "...")
 
 
@@ -59,7 +60,7 @@ class WordEncoder:
         packed, cuts = ids.tobytes(), (4 * ends).tolist()
         return [packed[a:b] for a, b in zip([0, *cuts], cuts)]
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         memo = self._memo
         whole, cut, stems = [], [], set()
         for word in words:
@@ -97,11 +98,12 @@ class WordEncoder:
             return [[ids] for ids in self._direct(t.decode("utf-8", "replace") for t in texts)]
         split = [text.split() for text in texts]
         known = set().union(*split)
-        missing = known.difference(self._memo)
+        missing = list(known.difference(self._memo))
         if missing:
             if len(self._memo) + len(missing) > self._capacity:
-                self._memo = {word: self._memo[word] for word in known - missing}
-            self._learn(missing)
+                self._memo = {word: self._memo[word] for word in known.difference(missing)}
+            for start in range(0, len(missing), _LEARNT_TOGETHER):
+                self._learn(missing[start:start + _LEARNT_TOGETHER])
         get = self._memo.__getitem__
         return [list(map(get, words)) for words in split]
 
