@@ -7,7 +7,7 @@ import pytest
 
 from tests.oracle import assert_same, data_dir, duck
 
-MODULES = ["dashboard", "workbook", "questions", "analytics", "audits"]
+MODULES = ["dashboard", "workbook", "questions", "analytics", "audits", "reviews"]
 SHARED = {"CURATED_STAR_SQL", "CURATED_ENCOUNTERS_SQL", "QUARANTINED_ENCOUNTERS_SQL"}
 
 
