@@ -22,8 +22,8 @@ def _only(docs: DataFrame, decisions: DataFrame, condition: str) -> DataFrame:
 
 def readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that don't read like trusted text of their language."""
-    trusted = ngram_model.trusted_ids(read_table(spark, folder, "labels"))
-    return _only(docs, ngram_model.classify(docs, trusted), "kept")
+    labels = read_table(spark, folder, "labels")
+    return _only(docs, ngram_model.classify(docs, ngram_model.trusted_ids(labels), ngram_model.poor_ids(labels)), "kept")
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Rates texts by their perplexity under a character model of trusted text.
+"""Rates texts by their perplexity under a character model of trusted text,
+and by how varied they are: a text that repeats itself may well use likely signs.
 
 The model is an interpolated trigram model with modified Kneser-Ney smoothing.
 Neither its counts nor the documents' own ever meet in one place: both are
@@ -19,6 +20,7 @@ from starlens.llm.texts import as_bytes, identified_text, read_table, staged, te
 BITS = 18  # of a character; the few beyond count as the one with the same low bits
 GROUP = 256  # documents whose counts travel together
 START = 1
+SCALE = 200  # hundredths of a logarithm that limits may lie from what is usual
 LOW = (1 << BITS) - 1
 
 
@@ -40,13 +42,13 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams[inside], owner[2:][inside]
 
 
-def trusted_text(docs: DataFrame, trusted: DataFrame, bits: int = 1 << 23) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``trusted``.
+def likely_text(docs: DataFrame, ids: DataFrame, bits: int = 1 << 23) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``ids``, and a few others.
 
-    A bit map of fixed size, marked by hashes of the ids, first drops most
-    others within their tasks; the join then decides."""
+    A bit map of fixed size, marked by hashes of the ids, drops most others
+    within their tasks, so the order of rows stays that of the input."""
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(bits)).cast("int")
-    marked = trusted.select(slot.alias("slot")).groupBy((F.col("slot") / 32768).cast("int").alias("part")).agg(
+    marked = ids.select(slot.alias("slot")).groupBy((F.col("slot") / 32768).cast("int").alias("part")).agg(
         F.bitmap_construct_agg(F.col("slot") % 32768).alias("map")).collect()  # at most ``bits`` bits
     table = np.zeros((bits // 32768, 4096), np.uint8)
     for row in marked:
@@ -58,8 +60,12 @@ def trusted_text(docs: DataFrame, trusted: DataFrame, bits: int = 1 << 23) -> Da
             chosen = marks[batch.column("slot").to_numpy()] == 1
             yield batch.select(["doc_id", "text"]).filter(pa.array(chosen))
 
-    likely = identified_text(docs).withColumn("slot", slot).mapInArrow(run, "doc_id long, text string")
-    return likely.join(trusted.select("doc_id"), "doc_id", "left_semi")
+    return identified_text(docs).withColumn("slot", slot).mapInArrow(run, "doc_id long, text string")
+
+
+def trusted_text(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``trusted``."""
+    return likely_text(docs, trusted).join(trusted.select("doc_id"), "doc_id", "left_semi")
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
@@ -124,7 +130,8 @@ def document_grams(docs: DataFrame) -> DataFrame:
     up to GROUP documents: which of them have it, and how often.
 
     A further row a group, under a trigram of its own below zero, lists the
-    documents' ids. Groups are named by task and place, so the input must come
+    documents' ids and, as its counts, the sum of n log n over each one's
+    trigrams. Groups are named by task and place, so the input must come
     from files or another source that a repeated task reads in the same order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +139,7 @@ def document_grams(docs: DataFrame) -> DataFrame:
         for batch in text_slices(batches, limit=8 << 20, rows=GROUP):
             grams, owner = _grams(as_bytes(batch.column("text")))
             keys, counts = np.unique(grams << 8 | owner, return_counts=True)
+            repeats = np.bincount(keys & 255, counts * np.log(counts), batch.num_rows).astype("<f8").tobytes()
             pieces = -(-counts // 255)
             keys = np.repeat(keys, pieces)
             amount = np.full(len(keys), 255, np.uint8)
@@ -143,14 +151,16 @@ def document_grams(docs: DataFrame) -> DataFrame:
             names = ["group", "gram", "members", "counts"]
             yield pa.record_batch([pa.array(np.full(len(present), group)), pa.array(present), *members], names=names)
             ids = batch.column("doc_id").to_numpy().astype("<i8").tobytes()
-            yield pa.record_batch([pa.array([group]), pa.array([-1 - group]), pa.array([ids]), pa.array([b""])], names=names)
+            yield pa.record_batch([pa.array([group]), pa.array([-1 - group]), pa.array([ids]), pa.array([repeats])], names=names)
             group += 1
 
     return identified_text(docs).mapInArrow(run, "group long, gram long, members binary, counts binary")
 
 
 def perplexities(docs: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
-    """Each document's number of characters and perplexity, null without any."""
+    """Each document's number of characters, and its perplexity and variety,
+    null without any. The variety is the perplexity of its trigrams under their
+    own frequencies: as many equally frequent ones would be as hard to guess."""
     pair, sign = F.col("gram").bitwiseAND((1 << 2 * BITS) - 1), F.col("gram").bitwiseAND(LOW)
     lower = F.coalesce("p2", F.coalesce("left2", F.lit(1.0)) * F.coalesce("p1", F.lit(model["unseen"])))
     chance = F.coalesce("p3", F.coalesce("left3", F.lit(1.0)) * lower)
@@ -166,13 +176,13 @@ def perplexities(docs: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums for the documents of each group, as far as a batch has them."""
-        names = ["group", "ids", "sums", "sizes"]
+        names = ["group", "ids", "repeats", "sums", "sizes"]
         for batch in batches:
             lists = np.isnan(batch.column("log").to_numpy(zero_copy_only=False))
             if lists.any():
                 found = batch.filter(pa.array(lists))
                 none = pa.array([b""] * found.num_rows, pa.binary())
-                yield pa.record_batch([found.column("group"), found.column("members"), none, none], names=names)
+                yield pa.record_batch([found.column("group"), found.column("members"), found.column("counts"), none, none], names=names)
             batch = batch.filter(pa.array(~lists))
             if not batch.num_rows:
                 continue
@@ -184,49 +194,100 @@ def perplexities(docs: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
             size = len(groups) * GROUP
             sums = np.bincount(slot, times * np.repeat(batch.column("log").to_numpy(), reps), size).reshape(-1, GROUP)
             sizes = np.bincount(slot, times, size).reshape(-1, GROUP)
-            yield pa.record_batch([pa.array(groups), pa.array([b""] * len(groups), pa.binary()),
-                                   pa.array([x.tobytes() for x in sums]), pa.array([x.tobytes() for x in sizes])], names=names)
+            none = pa.array([b""] * len(groups), pa.binary())
+            yield pa.record_batch([pa.array(groups), none, none, pa.array([x.tobytes() for x in sums]),
+                                   pa.array([x.tobytes() for x in sizes])], names=names)
 
     def finish(table: pa.Table) -> pa.Table:
-        ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), "<i8")
+        ids, repeats = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
+                        for c, kind in (("ids", "<i8"), ("repeats", "<f8")))
         sums, sizes = (np.frombuffer(b"".join(table.column(c).to_pylist())).reshape(-1, GROUP).sum(axis=0)[:len(ids)]
                        if any(table.column(c).to_pylist()) else np.zeros(len(ids)) for c in ("sums", "sizes"))
-        rate = np.exp(-sums / np.maximum(sizes, 1))
+        some = np.maximum(sizes, 1)
+        rate, variety = np.exp(-sums / some), some * np.exp(-repeats / some)
         return pa.table({"doc_id": pa.array(ids), "characters": pa.array(sizes.astype(np.int64)),
-                         "perplexity": pa.array(rate, mask=sizes == 0)})
-
-    parts = rated.mapInArrow(add, "group long, ids binary, sums binary, sizes binary")
-    return parts.groupBy("group").applyInArrow(finish, "doc_id long, characters long, perplexity double")
-
-
-def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, margin: float = 1.25,
-             steady: int = 50) -> DataFrame:
+                         "perplexity": pa.array(rate, mask=sizes == 0), "variety": pa.array(variety, mask=sizes == 0)})
+
+    parts = rated.mapInArrow(add, "group long, ids binary, repeats binary, sums binary, sizes binary")
+    return parts.groupBy("group").applyInArrow(finish, "doc_id long, characters long, perplexity double, variety double")
+
+
+def choose_limits(judged: DataFrame) -> tuple[float, float]:
+    """The highest ``strangeness`` and the lowest ``richness``, both relative to
+    what is usual, that best tell ``good`` documents from others: the share of
+    good ones kept less that of others kept is largest. Of limits that do
+    equally well the middle ones are taken. Without other documents, those
+    that are exp(0.5) times off what is usual stand in for them."""
+    size = 2 * SCALE + 1
+    place = lambda column: F.least(F.greatest(column, F.lit(-SCALE)), F.lit(SCALE)).cast("int") + SCALE
+    cells = judged.groupBy("good", place(F.ceil(100 * F.log("strangeness"))).alias("high"),
+                           place(F.floor(100 * F.log("richness"))).alias("low")).count().collect()  # at most 2 * size ** 2
+    found = np.zeros((2, size, size))
+    for row in cells:
+        found[int(row["good"]), row["high"], row["low"]] = row["count"]
+    if not found[0].any():
+        found[0, SCALE + 50, SCALE] = found[0, SCALE, SCALE - 50] = 1
+    kept = found.cumsum(axis=1)[:, :, ::-1].cumsum(axis=2)[:, :, ::-1]
+    gain = (kept[1] / max(1, found[1].sum()) - kept[0] / found[0].sum())[:-1, 1:]  # the ends hold all beyond
+    best = np.argwhere(gain >= gain.max() - 1e-9)
+    high, low = best[np.abs(best - best.mean(axis=0)).sum(axis=1).argmin()]
+    return float(np.exp((high - SCALE) / 100)), float(np.exp((low + 1 - SCALE) / 100))
+
+
+def classify(docs: DataFrame, trusted: DataFrame, poor: DataFrame | None = None, held: int = 5,
+             steady: int = 50, spread: int = 500) -> DataFrame:
     """Tell which documents read like trusted text of their language.
 
     ``trusted`` holds the ids of documents to learn from, all of which are
-    used. A document is kept unless its perplexity exceeds ``margin`` times
-    the ``quantile`` of the trusted documents of its language; languages
-    without any use the quantile over all. The perplexity of a text of n
-    characters wavers, so its limit is raised by the factor 1 + steady / n.
-    Null texts and texts of white space have no perplexity and aren't kept.
-    Rows that repeat a ``doc_id`` are rated each. Without trusted documents
-    nothing can be told and every text is kept. Further columns are ignored.
+    used, and ``poor`` those of documents known to be bad. A document is kept
+    unless its perplexity is too high or its variety too low against the median
+    of trusted documents of its language; languages without any use the median
+    over all. How far off is too far is chosen on the poor documents and one in
+    ``held`` trusted ones, rated by a model that has seen neither.
+
+    The perplexity of a text of n characters wavers, so its limit is raised by
+    the factor 1 + steady / n; a short text has little room for variety, so
+    that limit is lowered by 1 + spread / n. Null texts and texts of white space
+    have no perplexity and aren't kept. Rows that repeat a ``doc_id`` are rated
+    each. Without trusted documents nothing can be told and every text is kept.
+    Further columns are ignored.
     """
-    trusted = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    counts = staged(gram_counts(trusted_text(docs, trusted)), "gram-counts")
-    languages = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                            F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")).distinct()
-    rated = staged(perplexities(docs, kneser_ney(counts)), "perplexities").join(
-        languages.groupBy("doc_id").agg(F.min("lang").alias("lang")), "doc_id")
-    rated = staged(rated, "rated-documents")
-    level = F.percentile_approx(F.col("perplexity") / (1 + steady / F.col("characters")), F.lit(quantile), F.lit(10000))
+    ids = lambda table: table.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    trusted = ids(trusted)
+    aside = F.pmod(F.xxhash64("doc_id", F.lit(held)), F.lit(held)) == 0
+    if trusted.where(aside).isEmpty():  # too few to do without any
+        aside = F.lit(True)
+        seen = counts = staged(gram_counts(trusted_text(docs, trusted)), "gram-counts")
+    else:
+        seen, rest = (staged(gram_counts(trusted_text(docs, trusted.where(x))), "gram-counts") for x in (~aside, aside))
+        counts = staged(seen.union(rest).groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
+    languages = staged(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
+        .groupBy("doc_id").agg(F.min("lang").alias("lang")), "languages")
+    wavers, room = 1 + steady / F.col("characters"), 1 + spread / F.col("characters")
+    medians = [F.percentile_approx(value, F.lit(0.5), F.lit(10000)).alias(name)
+               for value, name in ((F.col("perplexity") / wavers, "level"), (F.col("variety") * room, "range"))]
+
+    judged = trusted.where(aside).withColumn("good", F.lit(True))
+    if poor is not None:
+        judged = judged.union(ids(poor).join(trusted, "doc_id", "left_anti").withColumn("good", F.lit(False)))
+    judged = staged(perplexities(likely_text(docs, judged), kneser_ney(seen)).where("characters > 0")
+                    .join(judged, "doc_id").join(languages, "doc_id"), "judged-documents")
+    usual = staged(judged.where("good").groupBy("lang").agg(*medians), "usual-levels")
+    most, least = choose_limits(judged.join(usual, "lang").select(
+        "good", (F.col("perplexity") / wavers / F.col("level")).alias("strangeness"),
+        (F.col("variety") * room / F.col("range")).alias("richness")))
+
+    rated = staged(perplexities(docs, kneser_ney(counts)).join(languages, "doc_id"), "rated-documents")
     known = rated.where("characters > 0").join(trusted, "doc_id", "left_semi")
-    by_language = staged(known.groupBy("lang").agg(level.alias("level")), "perplexity-levels")
-    overall = known.agg(level).first()[0]
-    limit = margin * F.coalesce("level", F.lit(overall).cast("double")) * (1 + steady / F.col("characters"))
-    return rated.join(by_language, "lang", "left").select(
-        "doc_id", "lang", "characters", "perplexity", F.when(F.col("characters") > 0, limit).alias("limit")
-    ).withColumn("kept", (F.col("characters") > 0) & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)))
+    others = known.join(usual, "lang", "left_anti").groupBy("lang").agg(*medians)
+    overall = known.agg(*medians).first()
+    level, variety = (F.coalesce(name, F.lit(overall[name]).cast("double")) for name in ("level", "range"))
+    return rated.join(staged(usual.union(others), "usual-levels"), "lang", "left").select(
+        "doc_id", "lang", "characters", "perplexity", F.when(F.col("characters") > 0, most * level * wavers).alias("limit"),
+        "variety", F.when(F.col("characters") > 0, least * variety / room).alias("least_variety"),
+    ).withColumn("kept", (F.col("characters") > 0) & F.coalesce(
+        (F.col("perplexity") <= F.col("limit")) & (F.col("variety") >= F.col("least_variety")), F.lit(True)))
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -234,6 +295,12 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 and toxic = 0").select("doc_id")
 
 
+def poor_ids(labels: DataFrame) -> DataFrame:
+    """Documents that readers found bad."""
+    return labels.where("quality = 0").select("doc_id")
+
+
 def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its perplexity and whether it reads like trusted text."""
-    return classify(read_table(spark, folder, "documents"), trusted_ids(read_table(spark, folder, "labels")))
+    labels = read_table(spark, folder, "labels")
+    return classify(read_table(spark, folder, "documents"), trusted_ids(labels), poor_ids(labels))

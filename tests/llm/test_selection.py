@@ -11,7 +11,7 @@ from starlens.llm.exact_dedup import CountingQuotientFilter, exact_duplicates
 from starlens.llm.links import components
 from starlens.llm.mixing import mix
 from starlens.llm.ngram_join import similar_documents
-from starlens.llm.ngram_model import classify, kneser_ney, gram_counts
+from starlens.llm.ngram_model import choose_limits, classify, kneser_ney, gram_counts
 from starlens.llm.quality_rules import rate
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -155,3 +155,20 @@ def test_classifier_tells_noise_from_language(spark, documents, odd_texts):
     nothing = classify(documents(*rows), trusted.where("doc_id < 0"))
     assert nothing.where("kept").count() == len(rows)
     assert classify(documents(*rows).where("doc_id < 0"), trusted).count() == 0
+
+
+def test_classifier_drops_repeated_words(spark, documents):
+    rng = np.random.default_rng(6)
+    syllables = ["the", "an", "er", "ing", "on", "re", "st"]
+    text = lambda: " ".join("".join(rng.choice(syllables, 2)) for _ in range(80))
+    rows = [(100 + k, text(), "en") for k in range(60)]
+    rows += [(200 + k, f"{text()[:20]} " + f"{word} " * 100, "en") for k, word in enumerate(["thean", "ering", "onre", "stthe"] * 3)]
+    trusted, poor = spark.range(100, 140).toDF("doc_id"), spark.range(200, 206).toDF("doc_id")
+    for found in (classify(documents(*rows), trusted), classify(documents(*rows), trusted, poor)):
+        assert {r.doc_id for r in found.where("kept").collect()} == set(range(100, 160))
+
+
+def test_limits_lie_between_good_and_bad(spark):
+    rows = [(True, 1.0 + k / 100, 1.0) for k in range(10)] + [(False, 1.2, 1.0), (False, 1.0, 0.5), (False, 3.0, 1.0)]
+    most, least = choose_limits(spark.createDataFrame(rows, "good boolean, strangeness double, richness double"))
+    assert 1.09 <= most < 1.2 and 0.5 < least <= 1
