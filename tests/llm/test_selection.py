@@ -85,6 +85,12 @@ def test_components_of_a_long_chain(spark):
     assert found == {n: 0 for n in range(200)} | {500: 500, 501: 500}
 
 
+def test_components_are_never_left_incomplete(spark):
+    links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
+    with pytest.raises(RuntimeError):
+        components(links, rounds=1)
+
+
 def test_mix_meets_targets(documents):
     rng = np.random.default_rng(4)
     rows = [(k, "w " * int(rng.integers(1, 300)), None, rng.choice(["a", "b", "B", "é"], p=[0.7, 0.1, 0.1, 0.1])) for k in range(800)]
