@@ -386,7 +386,7 @@ def test_replaced_file_of_the_same_name_is_curated_again(spark, tmp_path):
 
     folder = str(tmp_path)
     for name in S.RAW_TABLES:
-        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
     before = curated_star(spark, folder).fact.count()
     assert merge_encounter_batches(spark, folder).count() == stream_encounter_ingest(spark, folder).count() == before
     feed = pq.read_table(f"{data_dir('sf0.001')}/encounters.parquet")
