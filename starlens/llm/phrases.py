@@ -25,9 +25,15 @@ _READ = bytes(ord(".") if b in _BREAKS else 32 if b == 9 else b for b in range(2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> np.uint64(29)) * _MIX
+    return values ^ values >> np.uint64(32)
+
+
 class Words:
-    """The words of several texts in a row as numbers, whether each continues
-    the piece of the one before, and a hash of both and their language."""
+    """The words of several texts in a row as numbers, and whether each continues
+    the piece of the one before; with hashes of each word in its language,
+    ``single``, and of it and the one before, ``pair``."""
 
     def __init__(self, batch: pa.RecordBatch):
         seen: dict[bytes, int] = defaultdict()
@@ -46,21 +52,19 @@ class Words:
         self.joined[1:] = piece[1:] == piece[:-1]
         hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in self.words], np.uint64)
         salts = np.array([xxhash.xxh3_64_intdigest(x.encode()) for x in self.languages], np.uint64)
-        before, after = hashes[self.number[:-1]], hashes[self.number[1:]]
-        pair = ((before ^ salts[self.language[1:]]) * _MIX ^ before >> np.uint64(31)) + after
-        pair = (pair ^ pair >> np.uint64(29)) * _MIX
-        self.pair[1:] = pair ^ pair >> np.uint64(32)
+        self.single = _mixed(hashes[self.number] ^ salts[self.language])
+        self.pair[1:] = _mixed(self.single[:-1] * _MIX + self.single[1:])
 
 
 def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit map of fixed size that marks every pair of neighbouring words
-    found at least ``least`` times. The larger the corpus, the more other pairs
-    it lets through too; none is ever missing."""
+    """A bit map of fixed size that marks every word and every pair of
+    neighbours found at least ``least`` times. The larger the corpus, the more
+    others it lets through too; none is ever missing."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=8 << 20):
+        for batch in text_slices(batches, limit=2 << 20):
             words = Words(batch)
-            pairs, counts = np.unique(words.pair[words.joined], return_counts=True)
+            pairs, counts = np.unique(np.concatenate([words.single, words.pair[words.joined]]), return_counts=True)
             yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "n"])
 
     slot = F.col("pair").bitwiseAND(BITS - 1)
@@ -75,23 +79,26 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
 
 def runs_of_words(texts: DataFrame, marks: np.ndarray) -> DataFrame:
     """For every word of the corpus the run that starts there: up to LONGEST
-    words within a piece, as long as all pairs in it are marked. Equal runs are
-    counted together within tasks. Each word of a run ends with a blank."""
+    words within a piece, as long as all words and pairs in it are marked; an
+    empty one if not even the first is. Equal runs are counted together within
+    tasks. Each word of a run ends with a blank."""
+
+    def marked(values: np.ndarray) -> np.ndarray:
+        slot = (values & np.uint64(BITS - 1)).astype(np.int64)
+        return marks[slot >> 3] >> (slot & 7) & 1 == 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=8 << 20):
+        for batch in text_slices(batches, limit=2 << 20):
             words = Words(batch)
             if not len(words.number):
                 continue
-            slot = (words.pair & np.uint64(BITS - 1)).astype(np.int64)
-            linked = words.joined & (marks[slot >> 3] >> (slot & 7) & 1 == 1)
-            # Give equal runs one number, word by word.
-            key = words.language * len(words.words) + words.number
-            starts, length = np.arange(len(key)), np.ones(len(key), np.int64)
-            _, group = np.unique(key, return_inverse=True)
+            linked, known = words.joined & marked(words.pair), marked(words.single)
+            # Give equal runs one number, word by word; 0 is no word.
+            _, group = np.unique(words.language * len(words.words) + np.where(known, words.number, 0), return_inverse=True)
+            starts, length = np.flatnonzero(known), known.astype(np.int64)
             for k in range(1, LONGEST):
-                starts = starts[starts + k < len(key)]
-                starts = starts[linked[starts + k]]
+                starts = starts[starts + k < len(known)]
+                starts = starts[linked[starts + k] & known[starts + k]]
                 if not len(starts):
                     break
                 length[starts] += 1
