@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ class Words:
         seen.default_factory = seen.__len__
         stop = seen[b"."]
         split = [text.translate(_READ).replace(b".", b" . ").split() for text in as_bytes(batch.column("text"))]
-        found = np.fromiter((k for words in split for k in map(seen.__getitem__, words)), np.int64, sum(map(len, split)))
+        found = np.fromiter(map(seen.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
         text = np.repeat(np.arange(len(split)), list(map(len, split)))
         word = found != stop
         piece = (np.cumsum(~word) + text)[word]  # grows with every sign that ends a piece, and every text
@@ -62,7 +63,7 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     others it lets through too; none is ever missing."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=2 << 20):
+        for batch in text_slices(batches, limit=4 << 20):
             words = Words(batch)
             pairs, counts = np.unique(np.concatenate([words.single, words.pair[words.joined]]), return_counts=True)
             yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "n"])
@@ -88,7 +89,7 @@ def runs_of_words(texts: DataFrame, marks: np.ndarray) -> DataFrame:
         return marks[slot >> 3] >> (slot & 7) & 1 == 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=2 << 20):
+        for batch in text_slices(batches, limit=4 << 20):
             words = Words(batch)
             if not len(words.number):
                 continue
@@ -125,37 +126,40 @@ def phrase_counts(runs: DataFrame, least: int) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path: list[list] = []  # of the current run: word, count so far, whether it may have begun in an earlier range
+        path: list[bytes] = []   # the words of the current run
+        before: list[int] = []   # occurrences read before the phrase up to each word began
+        edge = total = 0         # as many of these phrases may have begun in an earlier range
         place, found = None, []
 
-        def close(depth: int, at_end: bool = False) -> None:
-            while len(path) > depth:
-                if path[-1][1] >= least or path[-1][2] or at_end:
-                    found.append((place, b" ".join(step[0] for step in path), path[-1][1]))
-                path.pop()
-
         def counted() -> pa.RecordBatch:
             columns = [pa.array(x, kind) for x, kind in zip(zip(*found), (pa.string(), pa.binary(), pa.int64()))]
             found.clear()
             return pa.record_batch(columns, names=["lang", "phrase", "n"])
 
-        first = True
         for batch in batches:
             for lang, phrase, n in zip(*(column.to_pylist() for column in batch.columns)):
-                words = phrase.split(b" ")[:-1]
+                words = phrase.split(b" ")
+                words.pop()
                 same = 0
                 if lang == place:
-                    while same < len(path) and same < len(words) and path[same][0] == words[same]:
+                    for old, new in zip(path, words):
+                        if old != new:
+                            break
                         same += 1
-                close(same)
+                while len(path) > same:
+                    if total - before[-1] >= least or len(path) <= edge:
+                        found.append((place, b" ".join(path), total - before[-1]))
+                    path.pop()
+                    before.pop()
+                edge = min(edge, same) if total else len(words)
+                path += words[same:]
+                before += [total] * (len(words) - same)
+                total += n
                 place = lang
-                for step in path:
-                    step[1] += n
-                path.extend([word, n, first] for word in words[same:])
-                first = False
             if found:
                 yield counted()
-        close(0, at_end=True)
+        for size, start in enumerate(before, 1):  # these may go on in the next range
+            found.append((place, b" ".join(path[:size]), total - start))
         if found:
             yield counted()
 
