@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starlens.functions.columns import col, ordering_micros
 
@@ -97,12 +98,19 @@ def version_summary(df: DataFrame, key: str | Column, order: str,
     )
 
 
-def merge_summaries(*summaries: DataFrame) -> DataFrame:
-    """Combine version summaries of the same key space."""
+def summary_schema(rows: T.StructType) -> T.StructType:
+    """The schema of a summary of ``rows`` with a string key."""
+    version = T.StructType([T.StructField("t", T.LongType()), T.StructField("r", rows)])
+    return T.StructType([T.StructField("__key", T.StringType()), T.StructField("__hi", version), T.StructField("__lo", version)])
+
+
+def merge_summaries(*summaries: DataFrame, by: Sequence[str] = ("__key",)) -> DataFrame:
+    """One version summary for each key, from several of the same key space.
+    Rows that already lie together by the first of ``by`` aren't moved again."""
     union = summaries[0]
     for s in summaries[1:]:
         union = union.unionByName(s)
-    return union.groupBy("__key").agg(F.max("__hi").alias("__hi"), F.min("__lo").alias("__lo"))
+    return union.groupBy(*by).agg(F.max("__hi").alias("__hi"), F.min("__lo").alias("__lo"))
 
 
 def current_from_summary(summary: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,9 +3,10 @@ curated encounter table.
 
 A batch is the rows that share a ``batch_id``. Each committed batch is recorded
 with a fingerprint of its rows: a rerun skips it, and takes it again if rows of
-it have been delivered since. A backlog of batches is summarized by one Spark
-job, in which the latest version of an encounter wins as it does when they are
-applied one after another.
+it have been delivered since. A backlog is committed in order, as many batches
+at a time as together have about ``group_rows`` rows, so a stopped job goes on
+after the last group. Within a group the latest version of an encounter wins, as
+it does when its batches are applied one after another.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ log = logging.getLogger(__name__)
 class BatchMerger(EncounterIncrements):
     """Merges raw batches into the state under ``root``."""
 
+    group_rows = 20_000_000
+
     def pending(self) -> DataFrame:
-        """Batches not committed with the rows they have now: (unit, content).
-        Reads three narrow columns of the feed."""
+        """Batches not committed with the rows they have now: (unit, content,
+        rows). Reads three narrow columns of the feed."""
         row = F.xxhash64("encounter_id", "ingested_at").cast("decimal(38,0)")
         batches = self.raw.encounters.groupBy(F.col("batch_id").alias("unit")).agg(
-            F.concat_ws("-", F.count("*"), F.sum(row)).alias("content"))
+            F.concat_ws("-", F.count("*"), F.sum(row)).alias("content"), F.count("*").alias("rows"))
         done = self.commits().select(F.col("unit").alias("__unit"), F.col("content").alias("__content"))
         return batches.join(
             done, F.col("unit").eqNullSafe(F.col("__unit")) & (F.col("content") == F.col("__content")), "left_anti")
@@ -41,13 +44,18 @@ class BatchMerger(EncounterIncrements):
         units = self.pending()
         if batches is not None:
             units = units.orderBy("unit").limit(batches)
+        # One row a batch, so the running total over all of them stays small.
+        units = units.selectExpr("*", f"int((sum(rows) OVER (ORDER BY unit) - rows) / {self.group_rows}) AS group")
         ensure_checkpoint_dir(self.spark)
         units = units.checkpoint()  # the same batches for the rows and the record
-        if not units.isEmpty():
-            chosen = units.select(F.col("unit").alias("__unit"))
-            rows = self.raw.encounters.join(chosen, F.col("batch_id").eqNullSafe(F.col("__unit")), "left_semi")
-            self.commit(rows, units)
-            log.info("committed %s batches", units.count())
+        groups = units.groupBy("group").agg(F.min("unit").alias("low"), F.max("unit").alias("high"), F.count("*").alias("n"))
+        for group in groups.orderBy("group").collect():
+            chosen = units.where(F.col("group") == group["group"])
+            rows = self.raw.encounters.where(
+                F.col("batch_id").between(group.low, group.high) | F.col("batch_id").isNull())  # reaches the scan
+            self.commit(rows.join(chosen.select(F.col("unit").alias("__unit")),
+                                  F.col("batch_id").eqNullSafe(F.col("__unit")), "left_semi"), chosen)
+            log.info("committed %s batches up to %s", group.n, group.high)
         return self.table()
 
 

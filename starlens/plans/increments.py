@@ -6,8 +6,9 @@ What a stopped commit leaves without a record is never read. Summaries merge in
 any order and any number of times to the same result, so rows may come late,
 repeatedly or in any split.
 
-The curated table is brought up to date apart from the commits: it merges their
-summaries by encounter into the state it was made from before. Where nothing
+The curated table is brought up to date apart from the commits. Its state lies
+in buckets by encounter: new summaries are merged into the buckets that hold
+their encounters, and only these are validated and written again. Where nothing
 has been committed and no dimension key has changed, the table stays as it is.
 """
 
@@ -17,23 +18,26 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starlens.operators.versions import current_from_summary, merge_summaries, version_summary
+from starlens.operators.versions import current_from_summary, merge_summaries, summary_schema, version_summary
+from starlens.plans import schema as S
 from starlens.plans.curation import COLUMNS, ORPHAN_RULES, RULES_VERSION, RawStar
 from starlens.plans.publishing import source_tag
 from starlens.session import stable_path
+from starlens.sources.buckets import BucketedTables, add_records, bucket_of, read_records, write_buckets
 from starlens.sources.tables import exists, list_files, table_path
 
 COMMITS = "unit long, content string, part string"
-TABLES = "number long, place string, dimensions string, part string"
 FILES = "generation long, path string, modified timestamp, length long"
 
 
 class EncounterIncrements:
     """The commits under ``root`` and the curated table made from them."""
 
-    def __init__(self, spark: SparkSession, raw: RawStar, root: str):
+    def __init__(self, spark: SparkSession, raw: RawStar, root: str, bucket_rows: int = 100_000):
         self.spark, self.raw, self.root = spark, raw, root
+        self.tables = BucketedTables(spark, f"{root}/tables", bucket_rows)
 
     def commits(self) -> DataFrame:
         """A row for each unit (batch or epoch) committed, with the part of the
@@ -63,37 +67,45 @@ class EncounterIncrements:
             keys = found if keys is None else keys.unionAll(found)
         return str(keys.agg(F.sum("h")).first()[0])
 
+    def derived(self, curated: DataFrame) -> dict[str, DataFrame]:
+        """Further tables to keep for each bucket of the curated one."""
+        return {}
+
     def table(self) -> DataFrame:
         """The curated table with every commit in it."""
+        self.refresh()
+        return self.tables.read("curated", S.ENCOUNTERS)
+
+    def refresh(self) -> None:
+        """Take the commits since the last version into the tables."""
         if not exists(self.spark, f"{self.root}/commits"):
-            return self.raw.curated().limit(0)
-        tables = read_records(self.spark, f"{self.root}/tables", TABLES)
-        last = tables.orderBy(F.desc("number")).first()
-        fresh = self.commits().select("part").distinct().join(tables, "part", "left_anti")
-        dimensions = self.dimension_keys()
-        if last and last.dimensions == dimensions and fresh.isEmpty():
-            return self.spark.read.parquet(f"{last.place}/curated")
-        number = last.number + 1 if last else 0
-        place = f"{self.root}/versions/{number:06d}-{uuid.uuid4().hex[:8]}"
-        added = self.spark.read.parquet(f"{self.root}/summaries").join(fresh, "part", "left_semi").drop("part")
-        before = [self.spark.read.parquet(f"{last.place}/state")] if last else []
-        merge_summaries(added, *before).write.parquet(f"{place}/state")
-        current = current_from_summary(self.spark.read.parquet(f"{place}/state"), COLUMNS).where("is_single")
-        self.raw.keep_valid(current).write.parquet(f"{place}/curated")
-        covered = fresh.unionByName(self.spark.createDataFrame([(None,)], "part string"))
-        add_records(covered.select(F.lit(number).cast("long").alias("number"), F.lit(place).alias("place"),
-                                   F.lit(dimensions).alias("dimensions"), "part"), f"{self.root}/tables")
-        return self.spark.read.parquet(f"{place}/curated")
-
-
-def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The records in ``path``; none before the first is written."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
-
-
-def add_records(records: DataFrame, path: str) -> None:
-    """Append records as one file, so that all of them appear or none."""
-    records.coalesce(1).write.mode("append").parquet(path)
+            return
+        last, dimensions = self.tables.latest(), self.dimension_keys()
+        fresh = self.commits().select(F.col("part").alias("source")).distinct().join(
+            self.tables.sources(), "source", "left_anti")
+        parts = [row.source for row in fresh.collect()]  # one a commit
+        if last and last.note == dimensions and not parts:
+            return
+        schema = summary_schema(S.ENCOUNTERS)
+        state = self.tables.read("state", schema)
+        added = state.limit(0) if not parts else self.spark.read.schema(schema).parquet(
+            *(f"{self.root}/summaries/part={part}" for part in parts))
+        buckets = self.tables.buckets_for(state.count() + added.count())
+        if last and (last.note, last.buckets) == (dimensions, buckets):
+            touched = [row.bucket for row in added.select(bucket_of("__key", buckets).alias("bucket")).distinct().collect()]
+            state = self.tables.read("state", schema, touched)
+        else:
+            touched = list(range(buckets))
+        place = self.tables.start()
+        placed = [part.withColumn("bucket", bucket_of("__key", buckets)) for part in (added, state)]
+        merged = merge_summaries(placed[0].unionByName(placed[1]).repartition("bucket"), by=["bucket", "__key"])
+        write_buckets({"state": merged}, place)
+        current = current_from_summary(self.spark.read.schema(schema).parquet(f"{place}/state"), COLUMNS)
+        curated = self.raw.keep_valid(current.where("is_single")).withColumn("bucket", bucket_of("encounter_id", buckets))
+        write_buckets({"curated": curated}, place)
+        columns = S.struct_of([*S.ENCOUNTER_COLUMNS, ("bucket", T.IntegerType(), "")])
+        write_buckets(self.derived(self.spark.read.schema(columns).parquet(f"{place}/curated")), place)
+        self.tables.replace(place, buckets, touched, dimensions, fresh)
 
 
 def load_root(spark: SparkSession, folder: str, job: str) -> str:

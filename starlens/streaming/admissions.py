@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.plans import schema as S
-from starlens.plans.increments import add_records, load_root, read_records
+from starlens.plans.increments import load_root
+from starlens.sources.buckets import add_records, read_records
 from starlens.sources.tables import table_path
 
 log = logging.getLogger(__name__)

@@ -4,9 +4,12 @@ while the raw feed streams in.
 Each micro-batch is one commit of the incremental state, recorded under its
 epoch id: late rows are applied whenever they come, repeats count once and
 later versions replace earlier ones. Structured Streaming checkpoints the
-progress, and an epoch replayed after a restart is skipped. The KPIs are those
-of the curated table, so corrections of encounters and of dimensions both
-reach them.
+progress, and an epoch replayed after a restart is skipped.
+
+Each bucket of the curated table keeps counts by month and facility, which are
+written again with the bucket. The KPIs add these up, so corrections of
+encounters and of dimensions both reach them without another pass over the
+encounters; only the KPIs that changed are written.
 """
 
 from __future__ import annotations
@@ -16,23 +19,29 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import rate
 from starlens.plans import schema as S
-from starlens.plans.curation import CURATED_ENCOUNTERS_SQL, CURATED_STAR_SQL, EncounterStar, RawStar
+from starlens.plans.curation import CURATED_ENCOUNTERS_SQL, CURATED_STAR_SQL, RawStar
 from starlens.plans.increments import EncounterIncrements, load_root
 from starlens.plans.metrics import sql_rate
+from starlens.session import ensure_checkpoint_dir
+from starlens.sources.buckets import add_records, read_records
 from starlens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+KPI_FLAGS = {"readmission_rate": "readmitted_30d", "complication_rate": "complication_flag"}
+KPIS = "number long, month date, region string, encounters long, readmission_rate double, complication_rate double"
+MONTHLY = "month date, facility_id string, encounters long, " + ", ".join(
+    f"sum_{flag} long, known_{flag} long" for flag in KPI_FLAGS.values())
+
 
 class StreamingCurator(EncounterIncrements):
     """Streams the Parquet files found in ``source`` into the state under
     ``root``."""
 
     def __init__(self, spark: SparkSession, raw: RawStar, source: str, root: str,
-                 max_files_per_trigger: int | None = None):
-        super().__init__(spark, raw, root)
+                 max_files_per_trigger: int | None = None, bucket_rows: int = 100_000):
+        super().__init__(spark, raw, root, bucket_rows)
         self.source, self.max_files = source, max_files_per_trigger
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
@@ -52,12 +61,39 @@ class StreamingCurator(EncounterIncrements):
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
+    def derived(self, curated: DataFrame) -> dict[str, DataFrame]:
+        parts = [part(flag).cast("long").alias(f"{name}_{flag}") for flag in KPI_FLAGS.values()
+                 for name, part in (("sum", F.sum), ("known", F.count))]
+        return {"monthly": curated.groupBy("bucket", F.trunc("admit_date", "month").alias("month"), "facility_id").agg(
+            F.count("*").alias("encounters"), *parts)}
+
     def kpis(self) -> DataFrame:
-        """Encounters and rates per admission month and region."""
-        wide = EncounterStar.of(self.table(), self.raw).wide("region")
-        return wide.groupBy(F.trunc("admit_date", "month").alias("month"), "region").agg(
-            F.count("*").alias("encounters"), rate("readmitted_30d").alias("readmission_rate"),
-            rate("complication_flag").alias("complication_rate"))
+        """Encounters and rates per admission month and region, from the stored
+        table, with what has changed since it was last written put in place."""
+        self.refresh()
+        regions = self.raw.facilities.select(F.trim("facility_id").alias("facility_id"), F.trim("region").alias("region"))
+        rates = [(100.0 * F.sum(f"sum_{flag}") / F.nullif(F.sum(f"known_{flag}"), F.lit(0))).alias(name)
+                 for name, flag in KPI_FLAGS.items()]
+        now = self.tables.read("monthly", MONTHLY).join(regions, "facility_id").groupBy("month", "region").agg(
+            F.sum("encounters").alias("encounters"), *rates)
+        before = self.stored_kpis()
+        gone = before.select("month", "region").exceptAll(now.select("month", "region"))
+        changed = now.exceptAll(before).unionByName(gone.withColumn("encounters", F.lit(0).cast("long")), allowMissingColumns=True)
+        ensure_checkpoint_dir(self.spark)
+        changed = changed.checkpoint()
+        if not changed.isEmpty():
+            last = read_records(self.spark, f"{self.root}/kpis", KPIS).agg(F.max("number")).first()[0]
+            number = F.lit(0 if last is None else last + 1).cast("long")
+            add_records(changed.select(number.alias("number"), *before.columns), f"{self.root}/kpis")
+        return self.stored_kpis()
+
+    def stored_kpis(self) -> DataFrame:
+        """The last row written for each month and region; those that no longer
+        have encounters are left out."""
+        written = read_records(self.spark, f"{self.root}/kpis", KPIS)
+        values = [c for c in written.columns if c not in ("number", "month", "region")]
+        return (written.groupBy("month", "region").agg(F.max_by(F.struct(*values), "number").alias("last"))
+                .select("month", "region", "last.*").where("encounters > 0"))
 
 
 def curator(spark: SparkSession, folder: str) -> StreamingCurator:

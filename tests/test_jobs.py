@@ -6,12 +6,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starlens.plans import schema as S
+from starlens.plans import increments, schema as S
 from starlens.plans.batches import BatchMerger
 from starlens.plans.curation import CURATED_ENCOUNTERS_SQL, RawStar
 from starlens.plans.generator import GeneratorConfig, generate
 from starlens.plans.publishing import dictionary, publish
 from starlens.session import fresh_path
+from starlens.sources import buckets
+from starlens.sources.buckets import BucketedTables
 from starlens.sources.tables import register_external
 from starlens.streaming.admissions import AdmissionWindows
 from starlens.streaming.ingest import STREAMING_REGION_KPIS_SQL, StreamingCurator
@@ -106,21 +108,85 @@ def test_rows_that_come_late_for_a_committed_batch_are_merged(spark, tiny):
         ["E4", "E5", "E8", "E9", "E10", "E11", "E12"])
 
 
-@pytest.mark.parametrize("step", ["row_rule_failures", "add_records", "keep_valid"])
-def test_merge_stopped_at_any_step_starts_again(spark, tiny, monkeypatch, step):
-    from starlens.plans import increments
+STEPS = {"invalid rows": (RawStar, "row_rule_failures"), "commit": (increments, "add_records"),
+         "state": (increments, "write_buckets"), "validation": (RawStar, "keep_valid"),
+         "replacement": (BucketedTables, "replace"), "record": (buckets, "add_records")}
+
 
+@pytest.mark.parametrize("step", STEPS)
+def test_merge_stopped_at_any_step_starts_again(spark, tiny, monkeypatch, step):
     def stop(*_):
         raise InterruptedError
 
     root = fresh_path(spark, "test-stop")
+    early = tiny.encounters.where("encounter_id IN ('E1', 'E3', 'E9')")
+    BatchMerger(spark, with_encounters(tiny, early), root, bucket_rows=4).run()
     with monkeypatch.context() as m:
-        m.setattr(increments if step == "add_records" else RawStar, step, stop)
+        m.setattr(*STEPS[step], stop)
         with pytest.raises(InterruptedError):
-            BatchMerger(spark, tiny, root).run()
-    merger = BatchMerger(spark, tiny, root)
+            BatchMerger(spark, tiny, root, bucket_rows=4).run()
+    merger = BatchMerger(spark, tiny, root, bucket_rows=4)
+    assert sorted(r.encounter_id for r in merger.tables.read("curated", S.ENCOUNTERS).collect()) == ["E1"]
     assert sorted(r.encounter_id for r in merger.run().collect()) == ["E1", "E2", "E6", "E7"]
-    assert merger.quarantine().count() == 7
+
+
+def test_small_delivery_rewrites_only_its_buckets(spark):
+    raw = RawStar.read(spark, data_dir("sf0.001"))
+    root = fresh_path(spark, "test-buckets")
+    last = raw.encounters.agg(F.max("batch_id")).first()[0]
+    late = F.col("batch_id") > last - 2
+    merger = BatchMerger(spark, with_encounters(raw, raw.encounters.where(~late)), root, bucket_rows=200)
+    before = set(merger.run().inputFiles())
+    keys = raw.encounters.where(late).select(F.trim("encounter_id")).distinct().count()
+    merger = BatchMerger(spark, raw, root, bucket_rows=200)
+    table = merger.run()
+    after = set(table.inputFiles())
+    assert 0 < len(after - before) <= keys < len(before) / 2
+    assert digest(table) == digest(raw.curated())
+    # An outgrown table gets more buckets; a changed dimension has all rows validated again.
+    buckets_before = merger.tables.latest().buckets
+    small = BatchMerger(spark, raw, root, bucket_rows=50)
+    small.commit(raw.encounters.limit(1), spark.createDataFrame([(-1, "x")], "unit long, content string"))
+    assert digest(small.table()) == digest(table) and small.tables.latest().buckets > buckets_before
+    fewer = RawStar(raw.encounters, raw.providers.where("provider_id > 'PRV000000010'"), raw.facilities, raw.diagnoses, raw.procedures)
+    assert digest(BatchMerger(spark, fewer, root).table()) == digest(fewer.curated())
+
+
+def test_backlog_is_committed_in_order(spark, monkeypatch):
+    raw = RawStar.read(spark, data_dir("sf0.001"))
+    root = fresh_path(spark, "test-groups")
+    merger = BatchMerger(spark, raw, root)
+    merger.group_rows = raw.encounters.count() // 4
+    commit, done = merger.commit, []
+
+    def twice(rows, units):
+        if len(done) == 2:
+            raise InterruptedError
+        commit(rows, units)
+        done.append(units.agg(F.min("unit"), F.max("unit")).first())
+
+    monkeypatch.setattr(merger, "commit", twice)
+    with pytest.raises(InterruptedError):
+        merger.run()
+    assert done[0][1] < done[1][0]
+    assert merger.commits().agg(F.max("unit")).first()[0] == done[1][1]
+    assert digest(BatchMerger(spark, raw, root).run()) == digest(raw.curated())
+
+
+def test_only_changed_kpis_are_written(spark, tiny):
+    root = fresh_path(spark, "test-kpis")
+    stream = StreamingCurator(spark, tiny, "/nonexistent", root)
+    moved = [encounter("E2", T(2024, 2, 1), admit_date=D(2024, 3, 5), discharge_date=None, length_of_stay_days=None, readmitted_30d=1),
+             encounter("N1", T(2024, 2, 1), admit_date=D(2024, 2, 5), discharge_date=None, length_of_stay_days=None)]
+    stream.apply(tiny.encounters, 0)
+    assert [(r.month, r.encounters) for r in stream.kpis().collect()] == [(D(2024, 1, 1), 4)]
+    stream.apply(spark.createDataFrame(moved, S.ENCOUNTERS), 1)
+    assert sorted((r.month, r.encounters, r.readmission_rate) for r in stream.kpis().collect()) == [
+        (D(2024, 1, 1), 3, 0.0), (D(2024, 2, 1), 1, 0.0), (D(2024, 3, 1), 1, 100.0)]
+    stream.apply(spark.createDataFrame([encounter("N1", T(2024, 2, 2), patient_age=150)], S.ENCOUNTERS), 2)  # N1 becomes invalid
+    assert sorted((r.month, r.encounters) for r in stream.kpis().collect()) == [(D(2024, 1, 1), 3), (D(2024, 3, 1), 1)]
+    written = spark.read.parquet(f"{root}/kpis").groupBy("number").count().orderBy("number").collect()
+    assert [tuple(r) for r in written] == [(0, 1), (1, 3), (2, 1)]
 
 
 def test_stream_in_several_files_equals_curation(spark):
