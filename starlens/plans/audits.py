@@ -12,6 +12,7 @@ from starlens.functions import measures as M
 from starlens.operators import checks
 from starlens.operators.versions import revision_history
 from starlens.plans import schema as S
+from starlens.plans.publishing import write_quarantine
 from starlens.plans.curation import (
     CURATED_ENCOUNTERS_SQL, CURATED_STAR_SQL, QUARANTINED_ENCOUNTERS_SQL, RawStar, curated_star,
 )
@@ -208,8 +209,9 @@ FROM x GROUP BY 1
 
 
 def quarantine_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows curation does not keep, with the first rule each fails."""
-    return RawStar.read(spark, folder).quarantine()
+    """The table of raw rows that curation does not keep, with the first rule
+    each fails; every run replaces it."""
+    return spark.table(write_quarantine(spark, folder)[0])
 
 
 QUARANTINE_ENCOUNTERS_SQL = QUARANTINED_ENCOUNTERS_SQL

@@ -124,9 +124,10 @@ class RawStar:
         current = latest_versions(self.encounters, F.trim("encounter_id"), "ingested_at", COLUMNS)
         return self.keep_valid(current.where("is_single"))
 
-    def keep_valid(self, current: DataFrame) -> DataFrame:
-        """Normalize current versions and keep those passing every rule."""
-        fact = current.select(*normalized_columns())
+    def keep_valid(self, current: DataFrame, *further: str) -> DataFrame:
+        """Normalize current versions and keep those passing every rule, with
+        the ``further`` columns of theirs."""
+        fact = current.select(*normalized_columns(), *further)
         failed = F.lit(False)
         for r in rule_columns().values():
             failed = failed | r

@@ -74,11 +74,18 @@ class CurationReport:
     quarantine_rows: int
 
 
+def write_quarantine(spark: SparkSession, folder: str, namespace: str = CURATED_NAMESPACE) -> tuple[str, int]:
+    """Write the rows that curation doesn't keep, in place of those found
+    before, and return the table's name and row count."""
+    root = stable_path(spark, "curation", source_tag(folder))
+    return write_checked(spark, RawStar.read(spark, folder).quarantine(), root, namespace, "quarantine_encounters",
+                         QUARANTINE_COMMENT, QUARANTINE_COLUMNS, None, {})
+
+
 def run_curation(spark: SparkSession, folder: str, namespace: str = CURATED_NAMESPACE) -> CurationReport:
     """Read the raw feed with declared schemas, write the curated fact table
     and the quarantine (each replacing the earlier version), with comments and
     recorded keys, and report their row counts."""
-    raw = RawStar.read(spark, folder)
     root = stable_path(spark, "curation", source_tag(folder))
     comments = {c: d for c, _, d in S.ENCOUNTER_COLUMNS}
     # the session's curated fact for these exact input files, curated once
@@ -86,8 +93,7 @@ def run_curation(spark: SparkSession, folder: str, namespace: str = CURATED_NAME
     fact, n_fact = write_checked(spark, curated, root, namespace, "fact_encounters",
                                  S.PUBLISHED["fact_encounters"][2], comments, "encounter_id",
                                  foreign_key_properties("fact_encounters"))
-    quar, n_quar = write_checked(spark, raw.quarantine(), root, namespace, "quarantine_encounters",
-                                 QUARANTINE_COMMENT, QUARANTINE_COLUMNS, None, {})
+    quar, n_quar = write_quarantine(spark, folder, namespace)
     report = CurationReport(fact, quar, n_fact, n_quar)
     log.info("curation: %s", report)
     return report

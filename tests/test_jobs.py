@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlens.plans import increments, schema as S
+from starlens.plans.audits import quarantine_encounters
 from starlens.plans.batches import BatchMerger
 from starlens.plans.curation import CURATED_ENCOUNTERS_SQL, RawStar
 from starlens.plans.generator import GeneratorConfig, generate
@@ -18,23 +19,12 @@ from starlens.sources.tables import register_external
 from starlens.streaming.admissions import AdmissionWindows
 from starlens.streaming.ingest import STREAMING_REGION_KPIS_SQL, StreamingCurator
 from tests.oracle import assert_same, data_dir, duck
+from tests.rows import encounter, small_star
 
 T = dt.datetime
 D = dt.date
 
 
-def encounter(eid, ts, **kw):
-    """A made-up raw encounter row; keyword arguments override fields."""
-    row = dict(encounter_id=eid, patient_id="PAT1", provider_id="PRV1", facility_id="FAC1",
-               primary_icd10_code="A01.1", primary_procedure_code="NONE", encounter_type="Inpatient",
-               payer_type="Medicare", admit_date=D(2024, 1, 1), discharge_date=D(2024, 1, 3),
-               length_of_stay_days=2, patient_age=50, patient_sex="F", total_charges=100.0, total_paid=50.0,
-               readmitted_30d=0, mortality_flag=0, complication_flag=0, complication_type=None,
-               ingested_at=ts, batch_id=1)
-    row.update(kw)
-    return tuple(row[c] for c, _, _ in S.ENCOUNTER_COLUMNS)
-
-
 @pytest.fixture(scope="module")
 def tiny(spark):
     t1, t2 = T(2024, 1, 5), T(2024, 1, 9)
@@ -54,11 +44,7 @@ def tiny(spark):
         encounter("E12", t1, primary_procedure_code="99999"),             # orphan_procedure
     ]
     enc = spark.createDataFrame(rows, S.ENCOUNTERS)
-    prov = spark.createDataFrame([("PRV1 ", "1", "Dr. A", "Cardiology", "FAC1")], S.PROVIDERS)
-    fac = spark.createDataFrame([("FAC1", "General", "Hospital", "Town", "CO", "North")], S.FACILITIES)
-    dx = spark.createDataFrame([("A01.1", "Something", "Infectious")], S.DIAGNOSES)
-    px = spark.createDataFrame([("NONE", "No procedure", "None")], S.PROCEDURES)
-    return RawStar(enc, prov, fac, dx, px)
+    return small_star(enc)
 
 
 def test_curation_rules(tiny):
@@ -240,6 +226,15 @@ def test_publish_twice_and_dictionary(spark):
     assert quoted == ["Kind of complication when the flag is 1; it's null otherwise."]
 
 
+def test_rerun_replaces_the_quarantine(spark, tiny):
+    folder = fresh_path(spark, "test-quarantine")
+    for name in S.RAW_TABLES:
+        tiny.table(name).write.parquet(f"{folder}/{name}.parquet")
+    assert quarantine_encounters(spark, folder).count() == 10
+    again = quarantine_encounters(spark, folder)
+    assert again.count() == 10 and spark.table("starlens_curated.quarantine_encounters").count() == 10
+
+
 def test_publish_refuses_repeated_keys(spark):
     from starlens.operators.checks import KeyViolation
     from starlens.plans.publishing import write_checked
