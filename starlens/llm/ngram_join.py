@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starlens.llm.links import components
+from starlens.llm.ngram_model import likely_text
 from starlens.llm.texts import as_bytes, identified_text, read_table, staged, text_slices
 
 WORDS = 5
@@ -47,27 +48,29 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Per document the size of its set and a key that equal sets share; and,
-    in rows of their own with a ``part``, rough frequencies of all n-grams."""
+    """Per document a hash ``print`` of its text, the size of its set and a key
+    that equal sets share; and, in rows of their own with a ``part``, rough
+    frequencies of all n-grams."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(CELLS, np.uint32)
-        names = ["doc_id", "n", "key", "part", "cells"]
+        names = ["doc_id", "print", "n", "key", "part", "cells"]
         for batch in text_slices(batches):
             sets = shingle_sets(as_bytes(batch.column("text")))
             cells = np.concatenate(sets) % np.uint64(CELLS)
             seen += np.bincount(cells.astype(np.int64), minlength=CELLS).astype(np.uint32)
             keys = [xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets]
             none = pa.nulls(len(sets))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()),
+            yield pa.record_batch([batch.column("doc_id"), batch.column("print"), pa.array(list(map(len, sets)), pa.int64()),
                                    pa.array(np.array(keys, np.uint64).view(np.int64)),
                                    none.cast(pa.int32()), none.cast(pa.binary())], names=names)
         none = pa.nulls(PARTS).cast(pa.int64())
         if seen.any():
-            yield pa.record_batch([none, none, none, pa.array(range(PARTS), pa.int32()),
+            yield pa.record_batch([none, none, none, none, pa.array(range(PARTS), pa.int32()),
                                    pa.array([x.tobytes() for x in np.split(seen, PARTS)])], names=names)
 
-    return identified_text(docs).mapInArrow(run, "doc_id long, n long, key long, part int, cells binary")
+    return identified_text(docs).withColumn("print", F.xxhash64("text")).mapInArrow(
+        run, "doc_id long, print long, n long, key long, part int, cells binary")
 
 
 def frequency_classes(measured: DataFrame) -> np.ndarray:
@@ -202,15 +205,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, block_size: int = 1 <<
     union in common; 80 is the least that is supported. No link is lost, and
     there is no limit to how many a document has. Null texts and texts without
     words have an empty set and no links. Rows that repeat a ``doc_id`` are
-    each returned. Further columns are ignored, and an empty table gives an
+    each returned, with the component of their own text. Further columns are ignored, and an empty table gives an
     empty result. ``block_size`` is how many n-grams one product may hold.
     """
     if percent < 80:
         raise ValueError("similarities below 80 percent need a longer selection of columns")
     measured = staged(measure(docs), "shingle-sets")
     sizes = measured.where("part is null").select("doc_id", "n", "key")
-    nodes = staged(sizes.where("n > 0").groupBy("key").agg(
-        F.min("doc_id").alias("first_id"), F.first("n").alias("n")), "distinct-sets")
+    nodes = staged(measured.where("part is null and n > 0").groupBy("key").agg(
+        F.min(F.struct(F.col("doc_id").alias("first_id"), F.col("print").alias("first_print"))).alias("first"),
+        F.first("n").alias("n")).select("key", "first.*", "n"), "distinct-sets")
     grams = nodes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     columns = staged(shared_columns(docs, frequency_classes(measured), 1 + int(grams) * 3 // 10 // block_size),
                      "shared-columns")
@@ -225,22 +229,25 @@ def similar_documents(docs: DataFrame, percent: int = 80, block_size: int = 1 <<
     blocks = components(columns.select(F.col("node").alias("a"), F.col("low").alias("b")))
 
     # Rows of a large block are split; every two parts then meet in a block of their own.
-    members = blocks.join(nodes, F.col("node") == F.col("key")).select("component", "first_id", "n")
+    members = blocks.join(nodes, F.col("node") == F.col("key")).select("component", "key", "first_id", "first_print", "n")
     parts = staged(members.groupBy("component").agg((F.sum("n") / block_size + 1).cast("int").alias("parts")), "blocks")
-    part = F.pmod(F.xxhash64("first_id"), F.col("parts")).cast("int")
-    placed = staged(members.join(parts, "component").select("first_id", "component", "parts", part.alias("part")),
-                    "block-rows")
+    part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
+    placed = staged(members.join(parts, "component").withColumn("part", part).drop("n"), "block-rows")
+    texts = (likely_text(docs, placed.select(F.col("first_id").alias("doc_id")))  # most texts are in no block
+             .withColumn("print", F.xxhash64("text")).dropDuplicates(["doc_id", "print"]))
     tiles = (
-        identified_text(docs).dropDuplicates(["doc_id"]).join(placed, F.col("doc_id") == F.col("first_id"))
+        texts.join(placed, (F.col("doc_id") == F.col("first_id")) & (F.col("print") == F.col("first_print")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("doc_id", "text", "component", F.least("part", "other").alias("row"),
+        .select(F.col("key").alias("doc_id"), "text", "component", F.least("part", "other").alias("row"),
                 F.greatest("part", "other").alias("column")))
     links = tiles.groupBy("component", "row", "column").applyInArrow(
         lambda table: similar_sets(table.select(["doc_id", "text"]), percent), "a long, b long")
-    joined = staged(components(links), "components")
+    joined = staged(components(links).join(nodes, F.col("node") == F.col("key")).select("key", "component", "first_id"), "components")
+    least = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = joined.join(least, "component").select(F.col("key").alias("linked"), "component_id")
     classes = staged(
-        nodes.join(joined, F.col("first_id") == F.col("node"), "left")
-        .select(F.col("key").alias("set_key"), F.coalesce("component", "first_id").alias("component_id")), "set-components")
+        nodes.join(linked, F.col("key") == F.col("linked"), "left")
+        .select(F.col("key").alias("set_key"), F.coalesce("component_id", "first_id").alias("component_id")), "set-components")
     return sizes.join(classes, (F.col("key") == F.col("set_key")) & (F.col("n") > 0), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -72,7 +72,7 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     """How often each trigram occurs, added up within tasks first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=8 << 20):
+        for batch in text_slices(batches, limit=2 << 20):
             grams, counts = np.unique(_grams(as_bytes(batch.column("text")))[0], return_counts=True)
             yield pa.record_batch([pa.array(grams), pa.array(counts)], names=["gram", "n"])
 
@@ -136,7 +136,7 @@ def document_grams(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = TaskContext.get().partitionId() << 32
-        for batch in text_slices(batches, limit=8 << 20, rows=GROUP):
+        for batch in text_slices(batches, limit=2 << 20, rows=GROUP):
             grams, owner = _grams(as_bytes(batch.column("text")))
             keys, counts = np.unique(grams << 8 | owner, return_counts=True)
             repeats = np.bincount(keys & 255, counts * np.log(counts), batch.num_rows).astype("<f8").tobytes()
@@ -157,22 +157,32 @@ def document_grams(docs: DataFrame) -> DataFrame:
     return identified_text(docs).mapInArrow(run, "group long, gram long, members binary, counts binary")
 
 
-def perplexities(docs: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
-    """Each document's number of characters, and its perplexity and variety,
-    null without any. The variety is the perplexity of its trigrams under their
-    own frequencies: as many equally frequent ones would be as hard to guess."""
+def gram_chances(texts: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
+    """``(known, log)``: the logarithm of the model's probability for every
+    trigram in ``texts``. Their number is that of the alphabets' combinations."""
     pair, sign = F.col("gram").bitwiseAND((1 << 2 * BITS) - 1), F.col("gram").bitwiseAND(LOW)
     lower = F.coalesce("p2", F.coalesce("left2", F.lit(1.0)) * F.coalesce("p1", F.lit(model["unseen"])))
     chance = F.coalesce("p3", F.coalesce("left3", F.lit(1.0)) * lower)
-    rated = (
-        document_grams(docs)
+    return staged(
+        gram_counts(texts).select("gram")
         .join(model["p3"], F.col("gram") == F.col("known"), "left")
         .join(model["left3"], F.shiftright("gram", BITS) == F.col("context3"), "left")
         .join(model["p2"], pair == F.col("pair"), "left")
         .join(model["left2"], F.shiftright(pair, BITS) == F.col("context2"), "left")
         .join(model["p1"], sign == F.col("sign"), "left")
-        .select("group", F.when(F.col("gram") >= 0, F.log(chance)).alias("log"), "members", "counts")
-        .sortWithinPartitions("group"))
+        .select(F.col("gram").alias("known"), F.log(chance).alias("log")), "gram-chances")
+
+
+def perplexities(docs: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
+    """Each document's number of characters, and its perplexity and variety,
+    null without any. The variety is the perplexity of its trigrams under their
+    own frequencies: as many equally frequent ones would be as hard to guess.
+
+    All that the model says of a trigram is looked up once, so the documents'
+    counts, by far the larger side, take part in a single join."""
+    rated = (
+        document_grams(docs).join(gram_chances(identified_text(docs), model), F.col("gram") == F.col("known"), "left")
+        .select("group", "log", "members", "counts").sortWithinPartitions("group"))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums for the documents of each group, as far as a batch has them."""

@@ -22,52 +22,89 @@ PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id lo
 class PackingPlan:
     """``capacity`` tokens a sequence; a piece of n tokens costs
     n + n * n / (6 * hidden_size), the ratio of a transformer layer's attention
-    to its matrix products. ``block_tokens`` are packed at a time. A document
-    is cut only when none of the ``looks`` cheapest sequences holds it whole."""
+    to its matrix products. ``block_tokens`` are packed at a time."""
 
     capacity: int = 2048
     hidden_size: int = 1024
     block_tokens: int = 1 << 21
-    looks: int = 16
 
     def cost(self, length: int) -> float:
         return length + length * length / (6 * self.hidden_size)
 
 
+class OpenSequences:
+    """Sequences that have room left, found by least cost among those with
+    enough of it. Equal costs take the lower sequence."""
+
+    NONE = (float("inf"), -1)
+
+    def __init__(self, capacity: int):
+        self.width = 1 << capacity.bit_length()
+        self.by_room: list[list[tuple[float, int]]] = [[] for _ in range(self.width)]
+        self.least = [self.NONE] * (2 * self.width)  # of each range of rooms, as a binary tree
+
+    def _update(self, room: int) -> None:
+        least, held = self.least, self.by_room[room]
+        at = room + self.width
+        least[at] = held[0] if held else self.NONE
+        while at > 1:
+            at >>= 1
+            least[at] = min(least[2 * at], least[2 * at + 1])
+
+    def add(self, room: int, cost: float, sequence: int) -> None:
+        held = self.by_room[room]
+        heapq.heappush(held, (cost, sequence))
+        if held[0][1] == sequence:
+            self._update(room)
+
+    def cheapest(self, room: int) -> tuple[float, int]:
+        """The cheapest sequence with at least ``room``, or NONE."""
+        found, low, high = self.NONE, room + self.width, 2 * self.width
+        while low < high:
+            if low & 1:
+                found = min(found, self.least[low])
+                low += 1
+            low, high = low >> 1, high >> 1  # the upper end is always a whole range
+        return found
+
+    def remove(self, room: int) -> None:
+        heapq.heappop(self.by_room[room])
+        self._update(room)
+
+
 def assign(lengths: np.ndarray, plan: PackingPlan) -> list[tuple[int, int, int, int, int]]:
     """Place documents, longest first, into the cheapest sequence with room.
 
     Returns (document, start, length, sequence, offset) per piece. The
     sequences' capacities add up to the tokens given: full ones, and for the
     rest one for each power of two in it. So each ends exactly full and none
-    needs padding. Equal lengths keep their order, equal costs take the lower
-    sequence.
+    needs padding. A document is cut when it is longer than a sequence, and
+    when no sequence has room for all of it; the cheapest one then takes what it
+    can. Equal lengths keep their order.
     """
     total = int(lengths.sum())
     room = [plan.capacity] * (total // plan.capacity)
     room += [1 << b for b in reversed(range(plan.capacity.bit_length())) if total % plan.capacity >> b & 1]
     size = list(room)
-    cheapest = [(0.0, s) for s in range(len(room))]
+    open_ = OpenSequences(plan.capacity)
+    for sequence in range(len(room)):
+        open_.add(room[sequence], 0.0, sequence)
     pieces = []
-    waiting = [(-min(int(n), plan.capacity), d, at, min(int(n) - at, plan.capacity))
+    waiting = [(-min(int(n) - at, plan.capacity), d, at)
                for d, n in enumerate(lengths) for at in range(0, int(n), plan.capacity)]
-    waiting = [(-length, d, at) for _, d, at, length in waiting]
     heapq.heapify(waiting)
     while waiting:
         length, document, start = heapq.heappop(waiting)
         length = -length
-        passed = []
-        while cheapest and len(passed) < plan.looks and room[cheapest[0][1]] < length:
-            passed.append(heapq.heappop(cheapest))
-        fits = bool(cheapest) and room[cheapest[0][1]] >= length
-        cost, sequence = heapq.heappop(cheapest) if fits else passed.pop(0)
-        for entry in passed:
-            heapq.heappush(cheapest, entry)
+        cost, sequence = open_.cheapest(length)
+        if sequence < 0:
+            cost, sequence = open_.cheapest(1)
+        open_.remove(room[sequence])
         taken = min(length, room[sequence])
         pieces.append((document, start, taken, sequence, size[sequence] - room[sequence]))
         room[sequence] -= taken
         if room[sequence]:
-            heapq.heappush(cheapest, (cost + plan.cost(taken), sequence))
+            open_.add(room[sequence], cost + plan.cost(taken), sequence)
         if taken < length:
             heapq.heappush(waiting, (taken - length, document, start + taken))
     return pieces

@@ -13,7 +13,7 @@ from starlens.llm.texts import as_bytes, identified_text, read_table, text_slice
 from starlens.llm.tokens import vocabulary_path, word_encoder
 
 
-def prefix_counts(docs: DataFrame, vocabulary: str, keep_prefixes: bool = True) -> DataFrame:
+def prefix_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Per document, the exact token count of each prefix that ends a word.
 
     ``prefix_tokens[k]`` is the count of the text up to its k-th word's end and
@@ -21,15 +21,11 @@ def prefix_counts(docs: DataFrame, vocabulary: str, keep_prefixes: bool = True)
     one pass fills the table. ``n_tokens`` is its last entry, ``n_bytes`` the
     length in UTF-8. Null and empty texts have no words: an empty table and
     zero counts. Repeated rows are counted each; further columns are ignored.
-    Without ``keep_prefixes`` the tables themselves stay in the task.
 
     With a vocabulary that merges across white space the whole text is the
     only prefix.
     """
-    fields = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())]
-    if keep_prefixes:
-        fields.append(("prefix_tokens", pa.list_(pa.int32())))
-    schema = pa.schema(fields)
+    schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("prefix_tokens", pa.list_(pa.int32()))])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
@@ -40,16 +36,14 @@ def prefix_counts(docs: DataFrame, vocabulary: str, keep_prefixes: bool = True)
             starts = np.concatenate([[0], np.cumsum([len(text) for text in words])])
             running = np.concatenate([[0], np.cumsum(sizes)])
             base = running[starts]
-            columns = [batch.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()),
-                       pa.array(base[1:] - base[:-1])]
-            if keep_prefixes:
-                table = running[1:] - np.repeat(base[:-1], np.diff(starts))
-                columns.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()),
-                                                        pa.array(table, pa.int32())))
-            yield pa.record_batch(columns, schema=schema)
+            table = running[1:] - np.repeat(base[:-1], np.diff(starts))
+            yield pa.record_batch(
+                [batch.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(table, pa.int32()))], schema=schema)
 
-    ddl = "doc_id long, n_bytes long, n_tokens long" + ", prefix_tokens array<int>" * keep_prefixes
-    return identified_text(docs).mapInArrow(count, ddl)
+    return identified_text(docs).mapInArrow(count, "doc_id long, n_bytes long, prefix_tokens array<int>").select(
+        "doc_id", "n_bytes", F.coalesce(F.try_element_at("prefix_tokens", F.lit(-1)), F.lit(0)).cast("long").alias("n_tokens"),
+        "prefix_tokens")
 
 
 def words_within(budget: int | Column, table: str = "prefix_tokens") -> Column:
@@ -66,5 +60,5 @@ def tokens_of_words(words: int | Column, table: str = "prefix_tokens") -> Column
 
 def document_token_counts(spark: SparkSession, folder: str, max_tokens: int = 2048) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a sequence."""
-    counts = prefix_counts(read_table(spark, folder, "documents"), vocabulary_path(), keep_prefixes=False)
-    return counts.withColumn("over_limit", F.col("n_tokens") > max_tokens)
+    counts = prefix_counts(read_table(spark, folder, "documents"), vocabulary_path())
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > max_tokens).alias("over_limit"))

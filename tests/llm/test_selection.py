@@ -1,4 +1,5 @@
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -11,8 +12,9 @@ from starlens.llm.exact_dedup import CountingQuotientFilter, exact_duplicates
 from starlens.llm.links import components
 from starlens.llm.mixing import mix
 from starlens.llm.ngram_join import similar_documents
-from starlens.llm.ngram_model import choose_limits, classify, kneser_ney, gram_counts
+from starlens.llm.ngram_model import choose_limits, classify, gram_counts, kneser_ney, perplexities
 from starlens.llm.quality_rules import rate
+from starlens.llm.texts import staged
 
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -78,6 +80,14 @@ def test_similar_documents_equal_brute_force(documents, odd_texts):
         similar_documents(documents(*rows), percent=70)
 
 
+def test_repeated_ids_lose_no_link(documents):
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "abc"]
+    rows = [(1, texts[0]), (2, texts[0] + " more"), (1, texts[1]), (5, texts[1] + " more"), (1, texts[2]), (0, texts[2] + " more")]
+    for order in (rows, rows[::-1]):
+        found = similar_documents(documents(*order)).collect()
+        assert sorted((r.doc_id, r.component_id) for r in found) == [(0, 0), (1, 0), (1, 1), (1, 1), (2, 1), (5, 1)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     links = links.union(spark.createDataFrame([(500, 501), (501, 500), (7, 7)], links.schema))
@@ -148,6 +158,46 @@ def test_model_probabilities_add_up(documents):
     assert unseen_share == pytest.approx(1)
 
 
+def plain_perplexity(learnt, text):
+    """The same model with dictionaries."""
+    triples = lambda t: list(zip(s := "\x01\x01" + " ".join(words(t)), s[1:], s[2:]))
+    three = Counter(g for t in learnt for g in triples(t))
+    two = Counter(g[1:] for g in three)
+    one = Counter(g[1:] for g in two)
+
+    def discount(counts):
+        n1, n2, n3, n4 = (max(1, sum(n == k for n in counts.values())) for k in range(1, 5))
+        y = n1 / (n1 + 2 * n2)
+        cuts = [min(max(d, 0.1), k - 0.1) for k, d in
+                ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+        return lambda n: cuts[min(n, 3) - 1]
+
+    d3, d2, d1 = map(discount, (three, two, one))
+    total = sum(one.values())
+    unseen = sum(map(d1, one.values())) / total / (len(one) + 1)
+
+    def chance(gram):
+        if not gram:
+            return unseen
+        counts, cut = {3: (three, d3), 2: (two, d2), 1: (one, d1)}[len(gram)]
+        n = counts.get(gram, 0)
+        same = [c for g, c in counts.items() if g[:-1] == gram[:-1]]
+        kept = (n - cut(n)) / sum(same) if n else 0
+        left = 1 if not same or len(gram) == 1 else sum(map(cut, same)) / sum(same)
+        return kept + left * chance(gram[1:])
+
+    found = [chance(g) for g in triples(text)]
+    return math.exp(-sum(map(math.log, found)) / len(found))
+
+
+def test_perplexity_equals_plain_model(documents):
+    learnt = ["the cat sat on the mat", "the hat that the cat had", "a  cat\nhad that"]
+    texts = ["the cat had a hat", "zebra", "that that that", learnt[0]]
+    model = kneser_ney(staged(gram_counts(documents(*enumerate(learnt)).select("text")), "test-grams"))
+    for row in perplexities(documents(*enumerate(texts)), model).collect():
+        assert row.perplexity == pytest.approx(plain_perplexity(learnt, texts[row.doc_id]))
+
+
 def test_classifier_tells_noise_from_language(spark, documents, odd_texts):
     rng = np.random.default_rng(5)
     syllables = ["the", "an", "er", "ing", "on", "re", "st"]

@@ -1,3 +1,4 @@
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -6,8 +7,8 @@ from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
 from starlens.llm import simple8b
-from starlens.llm.packing import PackingPlan, assign, pack
-from starlens.llm.token_counts import prefix_counts, tokens_of_words, words_within
+from starlens.llm.packing import PackingPlan, assign, pack, packed_sequences
+from starlens.llm.token_counts import document_token_counts, prefix_counts, tokens_of_words, words_within
 from starlens.llm.token_files import read_token_files, write_token_files
 from starlens.llm.tokens import WordEncoder, vocabulary_path
 from starlens.session import fresh_path
@@ -77,6 +78,17 @@ def test_prefix_counts(documents, odd_texts, direct):
     assert (short.fits, short.two) == (sum(n <= 4 for n in short.prefix_tokens), len(direct("The cat's")))
 
 
+def test_registered_counts_and_pieces(documents, odd_texts, direct, tmp_path):
+    documents(*odd_texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark = documents(*odd_texts).sparkSession
+    ids = {key: direct(text) for key, text in odd_texts}
+    counts = document_token_counts(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_tokens, r.over_limit) for r in counts} == {k: (len(v), len(v) > 2048) for k, v in ids.items()}
+    for row in packed_sequences(spark, str(tmp_path)).collect():
+        piece = [*ids[row.doc_id], 1][row.start:row.start + row.length]
+        assert row.ids_crc32 == zlib.crc32(np.array(piece, "<u4").tobytes())
+
+
 def test_packing_covers_every_token_once(documents, odd_texts, direct):
     rows = pack(documents(*odd_texts), vocabulary_path()).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
@@ -94,6 +106,28 @@ def test_packing_covers_every_token_once(documents, odd_texts, direct):
         assert ends <= 2048 and ends & (ends - 1) == 0  # no padding
 
 
+@pytest.mark.parametrize("lengths", [
+    np.random.default_rng(1).lognormal(5, 1.2, 400).astype(int) + 1, np.array([2000] * 30 + [70] * 300), np.array([1, 5000, 2048, 3])])
+def test_packing_takes_the_cheapest_sequence_with_room(lengths):
+    plan = PackingPlan()
+    total, full = int(lengths.sum()), plan.capacity
+    room = [full] * (total // full) + [1 << b for b in range(11, -1, -1) if total % full >> b & 1]
+    cost = [0.0] * len(room)
+    waiting = sorted((-min(full, n - at), d, at) for d, n in enumerate(lengths.tolist()) for at in range(0, n, full))
+    expected = []
+    while waiting:
+        length, document, start = waiting.pop(0)
+        fits = [s for s in range(len(room)) if room[s] >= -length] or [s for s in range(len(room)) if room[s]]
+        chosen = min(fits, key=lambda s: (cost[s], s))
+        taken = min(-length, room[chosen])
+        room[chosen] -= taken
+        cost[chosen] += plan.cost(taken)
+        expected.append((document, start, taken, chosen))
+        if taken < -length:
+            waiting = sorted([*waiting, (length + taken, document, start + taken)])
+    assert [piece[:4] for piece in assign(lengths, plan)] == expected
+
+
 def test_packing_evens_out_cost():
     plan = PackingPlan()
     lengths = np.random.default_rng(2).integers(20, 1500, 600)
