@@ -5,13 +5,18 @@ source that reads records by their headers.
 Conditions on the header columns are checked as soon as a record's header is
 parsed; payloads of records that fail them, and all payloads with
 ``option("payload", "false")``, are skipped over without being read.
+
+Each record is a gzip member of its own, as usual for archives, with its length
+in the member's extra field. Plain ``.warc`` files can be read too.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import struct
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -54,7 +59,7 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFile]:
         store, base = fs.FileSystem.from_uri(self.path)
         found = store.get_file_info(fs.FileSelector(base, allow_not_found=True))
-        return [ArchiveFile(f"{self.path}/{f.base_name}") for f in found if f.base_name.endswith(".warc")]
+        return [ArchiveFile(f"{self.path}/{f.base_name}") for f in found if f.base_name.endswith((".warc", ".warc.gz"))]
 
     def wanted(self, header: dict[str, str]) -> bool:
         for condition in self.conditions:
@@ -81,8 +86,7 @@ class WarcReader(DataSourceReader):
                     continue
                 payload = None
                 if self.with_payload and header["warc-type"] != "revisit":
-                    file.seek(start)
-                    payload = file.read(length).partition(b"\r\n\r\n")[2]
+                    payload = block(file, start, length).partition(b"\r\n\r\n")[2]
                     if header.get("warc-payload-digest") != f"sha1:{digest(payload)}":
                         raise ValueError(f"damaged payload of {header.get('warc-record-id')} in {partition.path}")
                 rows.append((*(header.get(field) for field in HEADERS.values()),
@@ -113,26 +117,57 @@ def record_batch(rows: list[tuple]) -> pa.RecordBatch:
                            names=[*HEADERS, "payload_bytes", "payload"])
 
 
+# The head of a gzip member: magic, flags (extra field), time, system, size of
+# the extra field, its name and size, and in it the lengths packed and unpacked.
+MEMBER = struct.Struct("<4sIHH2sHII")
+
+
+def packed_record(record: bytes) -> bytes:
+    body = zlib.compress(record, level=1, wbits=-15)
+    head = MEMBER.pack(b"\x1f\x8b\x08\x04", 0, 0xFF00, 12, b"SL", 8, MEMBER.size + len(body) + 8, len(record))
+    return head + body + struct.pack("<II", zlib.crc32(record), len(record))
+
+
 def records(file: pa.NativeFile) -> Iterator[tuple[dict[str, str], int, int]]:
-    """Header, block offset and block length of each record. Only headers are
-    parsed; the caller may move the file's position in between."""
+    """Header, offset and length of each record, or of the block after its
+    header in a plain file. Only headers are unpacked and parsed; the caller may
+    move the file's position in between."""
     at, size = 0, file.size()
     while at < size:
         file.seek(at)
-        head = file.read(1024)
+        head, length, unpack = file.read(1024), None, None
+        if head[:2] == b"\x1f\x8b":
+            *_, name, _, length, _ = MEMBER.unpack(head[:MEMBER.size])
+            if name != b"SL":
+                raise ValueError("a packed record doesn't state its length")
+            unpack = zlib.decompressobj(wbits=-15).decompress
+            head = unpack(head[MEMBER.size:])
         while b"\r\n\r\n" not in head:
-            more = file.read(len(head))
+            more = file.read(1024)
             if not more:
                 raise ValueError("a record header has no end")
-            head += more
+            head += unpack(more) if unpack else more
         head = head[:head.index(b"\r\n\r\n")]
         lines = head.decode("utf-8").split("\r\n")
         if not lines[0].startswith("WARC/"):
             raise ValueError("not a WARC record")
         header = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines[1:])}
-        length = int(header["content-length"])
-        yield header, at + len(head) + 4, length
-        at += len(head) + 4 + length + 4
+        if length:
+            yield header, at, length
+            at += length
+        else:
+            length = int(header["content-length"])
+            yield header, at + len(head) + 4, length
+            at += len(head) + 4 + length + 4
+
+
+def block(file: pa.NativeFile, start: int, length: int) -> bytes:
+    """What follows a record's header."""
+    file.seek(start)
+    data = file.read(length)
+    if data[:2] == b"\x1f\x8b":
+        return zlib.decompress(data, wbits=31).partition(b"\r\n\r\n")[2][:-4]
+    return data
 
 
 def digest(payload: bytes) -> str:
@@ -192,11 +227,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0,
                 store.create_dir(base, recursive=True)
                 out = store.open_output_stream(temporary)
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                out.write(format_record(*row, date))
+                out.write(packed_record(format_record(*row, date)))
                 count += 1
         if out is not None:
             out.close()
-            store.move(temporary, f"{base}/pages-{TaskContext.get().partitionId():06d}.warc")
+            store.move(temporary, f"{base}/pages-{TaskContext.get().partitionId():06d}.warc.gz")
             yield pa.record_batch([pa.array([count], pa.int64())], names=["records"])
 
     return planned.mapInArrow(run, "records long").agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]

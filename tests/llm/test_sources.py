@@ -1,5 +1,9 @@
 import base64
+import glob
+import gzip
 import hashlib
+import os
+import tempfile
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -32,6 +36,16 @@ def test_archives_round_trip(spark):
         assert (None if record.payload is None else bytes(record.payload)) == (None if key in first else payload)
 
 
+def test_archives_are_readable_by_others_and_unpacked(spark):
+    folder = archive(spark, PAGES)
+    plain = tempfile.mkdtemp(prefix="test-plain-")
+    for place in glob.glob(f"{folder.removeprefix('file:')}/*.warc.gz"):
+        with gzip.open(place) as packed, open(f"{plain}/{os.path.basename(place)[:-3]}", "wb") as out:
+            out.write(packed.read())
+    rows = [sorted(map(str, read_archives(spark, place).collect())) for place in (folder, f"file://{plain}")]
+    assert rows[0] == rows[1] and len(rows[0]) == len(PAGES)
+
+
 def test_small_payloads_are_all_stored(spark):
     records = read_archives(spark, archive(spark, PAGES, least=5))
     assert records.where("record_type = 'revisit'").count() == 2
