@@ -72,7 +72,7 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     """How often each trigram occurs, added up within tasks first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=2 << 20):
+        for batch in text_slices(batches):
             grams, counts = np.unique(_grams(as_bytes(batch.column("text")))[0], return_counts=True)
             yield pa.record_batch([pa.array(grams), pa.array(counts)], names=["gram", "n"])
 
@@ -136,7 +136,7 @@ def document_grams(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = TaskContext.get().partitionId() << 32
-        for batch in text_slices(batches, limit=2 << 20, rows=GROUP):
+        for batch in text_slices(batches, rows=GROUP):
             grams, owner = _grams(as_bytes(batch.column("text")))
             keys, counts = np.unique(grams << 8 | owner, return_counts=True)
             repeats = np.bincount(keys & 255, counts * np.log(counts), batch.num_rows).astype("<f8").tobytes()

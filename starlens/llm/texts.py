@@ -36,7 +36,7 @@ def identified_text(docs: DataFrame, key: str = "doc_id") -> DataFrame:
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20,
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20,
                 column: str = "text", rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """Cut batches so that one slice holds at most ``limit`` bytes of text and
     ``rows`` rows, or a single longer text."""
@@ -52,6 +52,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20,
             end = min(max(end, start + 1), start + rows)
             yield batch.slice(start, end - start)
             start = end
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
 def as_bytes(column: pa.Array) -> list[bytes]:

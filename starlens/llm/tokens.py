@@ -14,7 +14,7 @@ import numpy as np
 _LETTERS_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
 # Words whose separate encodings must add up to that of the joined text before
 # a vocabulary may be applied word by word.
-_LEARNT_TOGETHER = 20_000  # words; the tokenizer's results take far more memory than their ids
+_LEARNT_TOGETHER = 2_000  # words; the tokenizer's results take far more memory than their ids
 _PROBES = ("Ab", "cd's", "1,", "e'f", "(G)", "ÉTÉ!!", "x%%%", "Straße.", "12", "...")
 
 
@@ -28,7 +28,7 @@ class WordEncoder:
     add_special_tokens=False)`` without truncation or padding.
     """
 
-    def __init__(self, path: str, capacity: int = 400_000):
+    def __init__(self, path: str, capacity: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
