@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.columns import make_id
 from starlens.plans import schema as S
-from starlens.plans.curation import RawStar, trim_strings
+from starlens.plans.curation import EncounterStar, RawStar, trim_strings
 from starlens.plans.publishing import foreign_key_properties, source_tag, write_checked
 from starlens.session import stable_path
 
@@ -57,7 +57,8 @@ class GeneratorConfig:
     chunk_rows: int = 5000
     home_facility_share: float = 0.8
     late_share: float = 0.03
-    type_shares: tuple = (("Inpatient", 0.45), ("Emergency", 0.2), ("Outpatient", 0.35))
+    # Shares of the feed's encounters, as measured in it.
+    type_shares: tuple = (("Emergency", 0.201), ("Inpatient", 0.451), ("Outpatient", 0.348))
     # Payers of patients up to 64 and from 65 on, and the share of charges each pays.
     younger_payers: tuple = (("Commercial", 0.65), ("Medicaid", 0.27), ("Self-Pay", 0.08))
     older_payers: tuple = (("Medicare", 0.84), ("Commercial", 0.16))
@@ -123,36 +124,47 @@ def generate(spark: SparkSession, providers: DataFrame, facilities: DataFrame, d
         F.col("__c") * chunk, F.least(F.col("__m"), (F.col("__c") + 1) * chunk) - 1)))
             .withColumn("encounter_id", F.concat(F.lit("ENC-"), F.col("provider_id"),
                                                  make_id("-", F.col("__j"), 9))))
-    eid = F.col("encounter_id")
+    df = rows.select(
+        "encounter_id", "provider_id", "primary_facility_id", *patients(cfg, per * n_providers),
+        *(F.floor(uniform(seed, name, F.col("encounter_id")) * n).cast("int").alias(f"__{name}")
+          for name, n in (("dx", n_dx), ("px", n_px), ("fac", n_fac))),
+        (uniform(seed, "home", F.col("encounter_id")) < cfg.home_facility_share).alias("__home"))
+    df = (df.join(dx, df["__dx"] == dx["__i"]).drop("__i")
+          .join(px, df["__px"] == px["__i"]).drop("__i")
+          .join(fac.withColumnRenamed("facility_id", "__other_fac"), df["__fac"] == fac["__i"]).drop("__i"))
+    facility = F.when(F.col("__home") & F.col("primary_facility_id").isNotNull(), F.col("primary_facility_id")) \
+        .otherwise(F.col("__other_fac"))
+    return outcomes(df.withColumn("facility_id", facility), cfg)
 
+
+def patients(cfg: GeneratorConfig, encounters: int) -> list[Column]:
+    """Who is treated and how, for each ``encounter_id``; about four encounters
+    a patient."""
     def u(draw: str) -> Column:
-        return uniform(seed, draw, eid)
+        return uniform(cfg.seed, draw, F.col("encounter_id"))
 
     etype = weighted_pick(u("type"), cfg.type_shares)
-    stay = F.floor(F.exp(cfg.stay[0] + cfg.stay[1] * normal(seed, "stay", eid)))
-    los = F.when(etype == "Outpatient", 0).otherwise(F.least(stay, F.lit(cfg.longest_stay))).cast("int")
+    stay = F.floor(F.exp(cfg.stay[0] + cfg.stay[1] * normal(cfg.seed, "stay", F.col("encounter_id"))))
+    longest = min(cfg.longest_stay, (cfg.end - cfg.start).days)
     # the mean of two even draws: few children and few of the very old
     age = F.floor(15 + 42.5 * (u("age.1") + u("age.2"))).cast("int")
     payer = F.when(age < 65, weighted_pick(u("payer"), cfg.younger_payers)).otherwise(
         weighted_pick(u("payer"), cfg.older_payers))
-    # about four encounters per patient over the whole star
-    n_patients = max(1, per * n_providers // 4)
-    df = rows.select(
-        "encounter_id", "provider_id", "primary_facility_id",
-        make_id("PAT", F.floor(u("patient") * n_patients) + 1, 11).alias("patient_id"),
-        F.floor(u("dx") * n_dx).cast("int").alias("__dx"),
-        F.floor(u("px") * n_px).cast("int").alias("__px"),
-        F.floor(u("fac") * n_fac).cast("int").alias("__fac"),
-        (u("home") < cfg.home_facility_share).alias("__home"),
+    return [
+        make_id("PAT", F.floor(u("patient") * max(1, encounters // 4)) + 1, 11).alias("patient_id"),
         etype.alias("encounter_type"), payer.alias("payer_type"),
-        los.alias("length_of_stay_days"), age.alias("patient_age"),
-        F.when(u("sex") < 0.5, "F").otherwise("M").alias("patient_sex"),
-    )
-    df = (df.join(dx, df["__dx"] == dx["__i"]).drop("__i")
-          .join(px, df["__px"] == px["__i"]).drop("__i")
-          .join(fac.withColumnRenamed("facility_id", "__other_fac"), df["__fac"] == fac["__i"]).drop("__i"))
-    facility = F.when(F.col("__home") & F.col("primary_facility_id").isNotNull(), F.col("primary_facility_id")) \
-        .otherwise(F.col("__other_fac"))
+        F.when(etype == "Outpatient", 0).otherwise(F.least(stay, F.lit(longest))).cast("int").alias("length_of_stay_days"),
+        age.alias("patient_age"), F.when(u("sex") < 0.5, "F").otherwise("M").alias("patient_sex")]
+
+
+def outcomes(df: DataFrame, cfg: GeneratorConfig) -> DataFrame:
+    """The finished rows of encounters with their patients, facility, diagnosis
+    and procedure: dates, outcomes, money and arrival."""
+    seed = cfg.seed
+
+    def u(draw: str) -> Column:
+        return uniform(seed, draw, F.col("encounter_id"))
+
     days, code = F.col("length_of_stay_days"), F.col("icd10_code")
     last = F.date_sub(F.lit(cfg.end), days)  # for the discharge to lie within the dates
     admit = F.date_add(F.lit(cfg.start), F.floor(u("admit") * (F.datediff(last, F.lit(cfg.start)) + 1)).cast("int"))
@@ -162,7 +174,7 @@ def generate(spark: SparkSession, providers: DataFrame, facilities: DataFrame, d
 
     died, comp = happens("death", cfg.death), happens("complication", cfg.complication)
     readmit = F.when(died == 1, 0).otherwise(happens("readmission", cfg.readmission))
-    noise = normal(seed, "charge", eid)
+    noise = normal(seed, "charge", F.col("encounter_id"))
     visit, bed = (F.exp(F.lit(level) + spread * noise) for level, spread in (cfg.visit_charge, cfg.stay_charge))
     charges = F.when(F.col("encounter_type") == "Outpatient", visit).otherwise(bed * F.sqrt(1 + days))
     charges = F.round(charges * F.when(F.col("procedure_code") == "NONE", 0.7).otherwise(1.2), 2)
@@ -170,7 +182,7 @@ def generate(spark: SparkSession, providers: DataFrame, facilities: DataFrame, d
     late = u("late") < cfg.late_share
     delay_hours = F.when(late, 24 * (30 + 365 * u("delay"))).otherwise(6 + 330 * u("delay"))
     out = df.select(
-        "encounter_id", "patient_id", "provider_id", facility.alias("facility_id"),
+        "encounter_id", "patient_id", "provider_id", "facility_id",
         F.col("icd10_code").alias("primary_icd10_code"), F.col("procedure_code").alias("primary_procedure_code"),
         "encounter_type", "payer_type", admit.alias("admit_date"),
         F.date_add(admit, F.col("length_of_stay_days")).alias("discharge_date"),
@@ -221,31 +233,36 @@ FAMILY_NAMES = [
     "Keswick", "Larkin", "Marlow", "Northcott", "Oakes", "Pemberton", "Quill", "Radley", "Stroud", "Thorne",
     "Upton", "Vance", "Whitlock", "Yardley", "Ashby", "Brandt", "Calloway", "Draper",
 ]
-SPECIALTIES = [
-    "Cardiology", "Internal Medicine", "Hospital Medicine", "Nephrology", "Emergency Medicine",
-    "Orthopedic Surgery", "General Surgery", "Pulmonology", "Neurology", "Oncology",
-]
+# The feed's specialties.
+SPECIALTIES = ["Cardiology", "Emergency Medicine", "General Surgery", "Hospital Medicine", "Internal Medicine",
+               "Nephrology", "Obstetrics", "Oncology", "Orthopedics", "Pulmonary Medicine"]
+
+
+def permuted(number: Column, size: int, seed: int) -> Column:
+    """A number below ``size`` for each number below ``size``, none twice: they
+    are multiplied, modulo ``size``, by a number that has no factor in common
+    with it. Unique codes so need no comparison of rows."""
+    factor = next(k for k in range(int(size * 0.618) + 2 * seed, 3 * size + 2 * seed + 2) if math.gcd(k, size) == 1) % size
+    product = number.cast("decimal(20,0)") * F.lit(factor).cast("decimal(18,0)") + F.lit(seed % size).cast("decimal(18,0)")
+    return F.pmod(product, F.lit(size).cast("decimal(38,0)")).cast("long")
+
+
+def home_facility(seed: int, provider_id: Column, facilities: int) -> Column:
+    """The number of a provider's facility, from 0."""
+    return F.floor(uniform(seed, "home", provider_id) * facilities).cast("int")
 
 
 def generate_providers(spark: SparkSession, facilities: DataFrame, n: int, seed: int = 42) -> DataFrame:
-    """``n`` providers: ids from PRV000000001, a 10-digit NPI, a 'Dr.' name
-    drawn from the name lists (names can repeat), a specialty and a home
-    facility drawn from ``facilities``. Runs on ``spark.range``."""
+    """``n`` providers: ids from PRV000000001, an NPI of ten digits that no
+    other has, a 'Dr.' name drawn from the name lists (names can repeat), a
+    specialty and a home facility among ``facilities``. Runs on ``spark.range``."""
     fac, n_fac = indexed(facilities.select("facility_id"), "facility_id")
     pid = make_id("PRV", F.col("id") + 1, 9)
-
-    def pick(values, draw):
-        return F.element_at(F.array(*[F.lit(v) for v in values]),
-                            (F.floor(uniform(seed, draw, pid) * len(values)) + 1).cast("int"))
-
     base = spark.range(n).select(
-        pid.alias("provider_id"),
-        F.format_string("%010d", (F.lit(1_000_000_000) + F.floor(uniform(seed, "npi", pid) * 8_999_999_999)).cast("long"))
-        .alias("npi"),
-        F.concat_ws(" ", F.lit("Dr."), pick(GIVEN_NAMES, "given"), pick(FAMILY_NAMES, "family")).alias("provider_name"),
-        pick(SPECIALTIES, "specialty").alias("specialty"),
-        F.floor(uniform(seed, "home", pid) * n_fac).cast("int").alias("__fac"),
-    )
+        pid.alias("provider_id"), (permuted(F.col("id"), 9_000_000_000, seed) + 1_000_000_000).cast("string").alias("npi"),
+        F.concat_ws(" ", F.lit("Dr."), _pick(GIVEN_NAMES, seed, "given", pid), _pick(FAMILY_NAMES, seed, "family", pid))
+        .alias("provider_name"),
+        _pick(SPECIALTIES, seed, "specialty", pid).alias("specialty"), home_facility(seed, pid, n_fac).alias("__fac"))
     return base.join(fac, base["__fac"] == fac["__i"]).select(
         "provider_id", "npi", "provider_name", "specialty", F.col("facility_id").alias("primary_facility_id"))
 
@@ -278,11 +295,28 @@ def _pick(values, seed: int, draw: str, ident: Column) -> Column:
                         (F.floor(uniform(seed, draw, ident) * len(values)) + 1).cast("int"))
 
 
+def diagnosis_code(number: Column, seed: int) -> Column:
+    """The code of a diagnosis by its number from 0: the chapter of its category,
+    and within it a count that no other has."""
+    category = F.element_at(F.array(*map(F.lit, CLINICAL_CATEGORIES)), (number % len(CLINICAL_CATEGORIES) + 1).cast("int"))
+    letter = F.element_at(F.create_map(*[F.lit(x) for kv in CHAPTER_LETTERS.items() for x in kv]), category)
+    return F.concat(letter, (10 + F.floor(uniform(seed, "dx", number.cast("string")) * 90)).cast("string"), F.lit("."),
+                    (F.floor(number / len(CLINICAL_CATEGORIES)) + 1).cast("string"))
+
+
+def procedure_code(number: Column, seed: int) -> Column:
+    """The code of a procedure by its number from 0: NONE, the knee replacement,
+    then other codes of five digits."""
+    other = permuted(number, 89_999, seed) + 10_000  # all but one of those codes
+    other = F.when(other < int(KNEE_REPLACEMENT_CODE), other).otherwise(other + 1)
+    return F.when(number == 0, "NONE").when(number == 1, KNEE_REPLACEMENT_CODE).otherwise(other.cast("string"))
+
+
 def generate_lookups(spark: SparkSession, n_facilities: int = 30, n_diagnoses: int = 43, n_procedures: int = 30,
                      seed: int = 42) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Facilities, diagnoses and procedures built by rule on ``spark.range``:
-    keys are unique by construction; procedures include the total knee
-    replacement ``27447`` and ``NONE`` (category 'None')."""
+    keys are unique by construction; the first two procedures are ``NONE``
+    (category 'None') and the total knee replacement ``27447``."""
     fid = make_id("FAC", F.col("id") + 1, 3)
     ftype = _pick(list(FACILITY_TYPES), seed, "ftype", fid)
     place = F.concat_ws(" ", _pick(PLACE_WORDS, seed, "place", fid), _pick(PLACE_SUFFIXES, seed, "suffix", fid))
@@ -295,24 +329,83 @@ def generate_lookups(spark: SparkSession, n_facilities: int = 30, n_diagnoses: i
         F.element_at(F.create_map(*[F.lit(x) for kv in REGIONS.items() for x in kv]), region).alias("state"),
         region.alias("region"))
     i = F.col("id")
-    category = F.element_at(F.array(*[F.lit(c) for c in CLINICAL_CATEGORIES]),
-                            (F.pmod(i, F.lit(len(CLINICAL_CATEGORIES))) + 1).cast("int"))
-    letter = F.element_at(F.create_map(*[F.lit(x) for kv in CHAPTER_LETTERS.items() for x in kv]), category)
-    code = F.concat(letter, F.lpad((10 + F.floor(uniform(seed, "dx", i.cast("string")) * 90)).cast("int").cast("string"), 2, "0"),
-                    F.lit("."), (F.floor(i / len(CLINICAL_CATEGORIES)) + 1).cast("string"))
+    category = F.element_at(F.array(*map(F.lit, CLINICAL_CATEGORIES)), (i % len(CLINICAL_CATEGORIES) + 1).cast("int"))
     diagnoses = spark.range(n_diagnoses).select(
-        code.alias("icd10_code"),
+        diagnosis_code(i, seed).alias("icd10_code"),
         F.concat_ws(" ", _pick(SEVERITY, seed, "severity", i.cast("string")), F.lower(category),
                     F.lit("condition")).alias("icd10_description"),
         category.alias("clinical_category"))
-    pcode = F.format_string("%05d", (10000 + F.col("id") * 7919 % 89989).cast("int"))
-    pcat = F.element_at(F.array(*[F.lit(c) for c in PROCEDURE_CATEGORIES]),
-                        (F.pmod(i, F.lit(len(PROCEDURE_CATEGORIES))) + 1).cast("int"))
-    others = spark.range(max(0, n_procedures - 2)).select(
-        pcode.alias("procedure_code"),
-        F.concat_ws(" ", F.lit("Procedure"), pcode, F.lit("-"), F.lower(pcat)).alias("procedure_description"),
-        pcat.alias("procedure_category")).where(F.col("procedure_code") != KNEE_REPLACEMENT_CODE)
-    fixed = spark.createDataFrame(
-        [(KNEE_REPLACEMENT_CODE, "Knee joint replacement, total", "Joint Surgery"), ("NONE", "No procedure", "None")],
-        "procedure_code string, procedure_description string, procedure_category string")
-    return facilities, diagnoses, fixed.unionByName(others)
+    kind = F.element_at(F.array(*map(F.lit, PROCEDURE_CATEGORIES)), (i % len(PROCEDURE_CATEGORIES) + 1).cast("int"))
+    code = procedure_code(i, seed)
+    procedures = spark.range(n_procedures).select(
+        code.alias("procedure_code"),
+        F.when(i == 0, "No procedure").when(i == 1, "Knee joint replacement, total").otherwise(
+            F.concat_ws(" ", F.lit("Procedure"), code, F.lit("-"), F.lower(kind))).alias("procedure_description"),
+        F.when(i == 0, "None").when(i == 1, "Joint Surgery").otherwise(kind).alias("procedure_category"))
+    return facilities, diagnoses, procedures
+
+
+@dataclass(frozen=True)
+class StarSize:
+    """How many rows each table gets."""
+
+    encounters: int
+    providers: int
+    facilities: int
+    diagnoses: int
+    procedures: int
+
+    @classmethod
+    def of(cls, raw: RawStar) -> StarSize:
+        """The numbers of distinct keys in existing tables."""
+        return cls(**{name: max(1, raw.table(name).agg(F.countDistinct(key)).first()[0])
+                      for name, (_, key) in S.RAW_TABLES.items()})
+
+
+def whole_star(spark: SparkSession, size: StarSize, cfg: GeneratorConfig = GeneratorConfig()) -> RawStar:
+    """A star made from nothing but ``size`` and ``cfg``.
+
+    Everything about an encounter, the keys of its dimension rows included,
+    follows from its number, so tasks make their share without reading or
+    exchanging anything. A few providers treat many more patients than others.
+    """
+    seed = cfg.seed
+    facilities, diagnoses, procedures = generate_lookups(spark, size.facilities, size.diagnoses, size.procedures, seed)
+    providers = generate_providers(spark, facilities, size.providers, seed)
+    tasks = max(spark.sparkContext.defaultParallelism, size.encounters // 1_000_000)
+    numbered = spark.range(1, size.encounters + 1, 1, tasks).select(make_id("ENC", "id", 8).alias("encounter_id"))
+    u = lambda draw, n: F.floor(uniform(seed, draw, F.col("encounter_id")) * n)
+    provider = F.floor(F.pow(uniform(seed, "provider", F.col("encounter_id")), F.lit(1.5)) * size.providers)
+    rows = numbered.withColumn("provider_id", make_id("PRV", provider + 1, 9)).select(
+        "encounter_id", "provider_id", *patients(cfg, size.encounters),
+        make_id("FAC", home_facility(seed, F.col("provider_id"), size.facilities) + 1, 3).alias("facility_id"),
+        diagnosis_code(u("dx", size.diagnoses), seed).alias("icd10_code"),
+        procedure_code(u("px", size.procedures), seed).alias("procedure_code"))
+    return RawStar(outcomes(rows, cfg), providers, facilities, diagnoses, procedures)
+
+
+WHOLE_STAR_COLUMNS = [
+    "encounter_id", "patient_id", "provider_id", "npi", "provider_name", "specialty", "facility_id", "facility_name",
+    "facility_type", "city", "state", "region", "primary_icd10_code", "icd10_description", "clinical_category",
+    "primary_procedure_code", "procedure_description", "procedure_category", "encounter_type", "payer_type", "admit_date",
+    "discharge_date", "length_of_stay_days", "patient_age", "patient_sex", "total_charges", "total_paid", "readmitted_30d",
+    "mortality_flag", "complication_flag", "complication_type"]
+
+
+def write_whole_star(spark: SparkSession, size: StarSize, namespace: str = "starlens_generated",
+                     cfg: GeneratorConfig = GeneratorConfig()) -> DataFrame:
+    """Generate and write all five tables with comments and keys, in place of
+    those written before, and return the encounters with their dimensions."""
+    made = whole_star(spark, size, cfg)
+    root = stable_path(spark, "generated", namespace)
+    for table, (source, columns, comment) in S.PUBLISHED.items():
+        write_checked(spark, made.table(source), root, namespace, table, comment, {c: d for c, _, d in columns},
+                      S.RAW_TABLES[source][1], foreign_key_properties(table))
+    star = EncounterStar.published(spark, namespace)
+    return star.wide(*[c for c in WHOLE_STAR_COLUMNS if c not in star.fact_columns]).select(WHOLE_STAR_COLUMNS)
+
+
+def generate_whole_star(spark: SparkSession, folder: str) -> DataFrame:
+    """A synthetic star as large as the tables in ``folder``, of which only the
+    numbers of keys are used."""
+    return write_whole_star(spark, StarSize.of(RawStar.read(spark, folder)))

@@ -27,15 +27,15 @@ ENCOUNTER_COLUMNS = [
     ("total_paid", T.DoubleType(), "What has been received of the bill so far, to the cent."),
     ("readmitted_30d", T.IntegerType(), "Whether a further admission followed in the 30 days after discharge, as 1 or 0; often known only later."),
     ("mortality_flag", T.IntegerType(), "Whether the encounter ended in death, as 1 or 0."),
-    ("complication_flag", T.IntegerType(), "1 if a complication occurred, else 0."),
-    ("complication_type", T.StringType(), "Kind of complication when the flag is 1; it's null otherwise."),
+    ("complication_flag", T.IntegerType(), "Whether anything went wrong during the stay, as 1 or 0; the next column says what."),
+    ("complication_type", T.StringType(), "What went wrong, one of eight kinds. It's missing where nothing did."),
     ("ingested_at", T.TimestampType(), "When this version of the row arrived."),
     ("batch_id", T.LongType(), "Load batch the row arrived in."),
 ]
 
 PROVIDER_COLUMNS = [
     ("provider_id", T.StringType(), "Provider key."),
-    ("npi", T.StringType(), "10-digit national provider identifier."),
+    ("npi", T.StringType(), "Number under which payers know the provider, ten digits; missing for some."),
     ("provider_name", T.StringType(), "Display name; names can repeat across providers."),
     ("specialty", T.StringType(), "Clinical specialty."),
     ("primary_facility_id", T.StringType(), "The provider's home facility, key into dim_facility."),

@@ -10,7 +10,7 @@ from starlens.plans import increments, schema as S
 from starlens.plans.audits import quarantine_encounters
 from starlens.plans.batches import BatchMerger
 from starlens.plans.curation import CURATED_ENCOUNTERS_SQL, RawStar
-from starlens.plans.generator import GeneratorConfig, generate
+from starlens.plans.generator import GeneratorConfig, StarSize, generate, whole_star, write_whole_star
 from starlens.plans.publishing import dictionary, publish
 from starlens.session import fresh_path
 from starlens.sources import buckets
@@ -223,7 +223,7 @@ def test_publish_twice_and_dictionary(spark):
     assert all(r.comment for r in d)
     assert len([r for r in d if r.table_name == "fact_encounters" and r.column_name]) == 21
     quoted = [r.comment for r in d if r.column_name == "complication_type"]
-    assert quoted == ["Kind of complication when the flag is 1; it's null otherwise."]
+    assert quoted == ["What went wrong, one of eight kinds. It's missing where nothing did."]
 
 
 def test_rerun_replaces_the_quarantine(spark, tiny):
@@ -384,6 +384,39 @@ def test_fully_synthetic_star_passes_curation(spark):
     assert star.curated().count() == enc.count()
 
 
+def test_whole_star_follows_from_its_parameters(spark):
+    size = StarSize(encounters=4000, providers=50, facilities=12, diagnoses=30, procedures=20)
+    cfg = GeneratorConfig(start=D(2024, 2, 1), end=D(2024, 3, 31), seed=7)
+    made = whole_star(spark, size, cfg)
+    for name, (_, key) in S.RAW_TABLES.items():
+        keys = [r[0] for r in made.table(name).select(key).collect()]
+        assert len(keys) == len(set(keys)) == getattr(size, name)
+    assert len({r.npi for r in made.providers.collect() if len(r.npi) == 10}) == 50
+    star = write_whole_star(spark, size, "test_whole_star", cfg)
+    assert star.count() == 4000 == made.curated().count()
+    rows = star.collect()
+    home = {r.provider_id: r.primary_facility_id for r in made.providers.collect()}
+    assert all(r.facility_id == home[r.provider_id] and r.facility_name and r.icd10_description for r in rows)
+    assert all(cfg.start <= r.admit_date <= r.discharge_date <= cfg.end for r in rows)
+    assert all(r.total_paid <= r.total_charges and (r.complication_type is None) == (r.complication_flag == 0) for r in rows)
+    assert {r.encounter_id for r in rows} == {f"ENC{k:08d}" for k in range(1, 4001)}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = whole_star(spark, size, cfg).encounters.repartition(5)
+        assert digest(again) == digest(made.encounters)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert digest(whole_star(spark, size).encounters) != digest(made.encounters)
+
+
+def test_permuted_numbers_are_unique(spark):
+    from starlens.plans.generator import permuted
+
+    for size in (1, 2, 10, 89_999):
+        found = spark.range(size).select(permuted(F.col("id"), size, seed=3).alias("n"))
+        assert found.distinct().count() == size and found.where(~F.col("n").between(0, size - 1)).count() == 0
+
+
 def test_curated_reuse_follows_new_input_files(spark):
     from starlens.plans.curation import curated_star
     from starlens.plans.dashboard import kpi_encounters
