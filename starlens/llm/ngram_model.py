@@ -63,11 +63,6 @@ def likely_text(docs: DataFrame, ids: DataFrame, bits: int = 1 << 23) -> DataFra
     return identified_text(docs).withColumn("slot", slot).mapInArrow(run, "doc_id long, text string")
 
 
-def trusted_text(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``trusted``."""
-    return likely_text(docs, trusted).join(trusted.select("doc_id"), "doc_id", "left_semi")
-
-
 def gram_counts(texts: DataFrame) -> DataFrame:
     """How often each trigram occurs, added up within tasks first."""
 
@@ -129,9 +124,9 @@ def document_grams(docs: DataFrame) -> DataFrame:
     """Trigram counts of all documents, one row for each trigram of a group of
     up to GROUP documents: which of them have it, and how often.
 
-    A further row a group, under a trigram of its own below zero, lists the
-    documents' ids and, as its counts, the sum of n log n over each one's
-    trigrams. Groups are named by task and place, so the input must come
+    The latter two are pairs of bytes: a document's place in its group and a
+    count. A further row a group, under a trigram of its own below zero, lists
+    the documents' ids, and after them the sum of n log n over each one's trigrams. Groups are named by task and place, so the input must come
     from files or another source that a repeated task reads in the same order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,16 +140,16 @@ def document_grams(docs: DataFrame) -> DataFrame:
             amount = np.full(len(keys), 255, np.uint8)
             amount[np.cumsum(pieces) - 1] = counts - 255 * (pieces - 1)
             present, first = np.unique(keys >> 8, return_index=True)
-            offsets = pa.py_buffer(np.append(first, len(keys)).astype(np.int32).tobytes())
-            members = (pa.Array.from_buffers(pa.binary(), len(present), [None, offsets, pa.py_buffer(data.tobytes())])
-                       for data in (keys.astype(np.uint8), amount))
-            names = ["group", "gram", "members", "counts"]
-            yield pa.record_batch([pa.array(np.full(len(present), group)), pa.array(present), *members], names=names)
+            offsets = pa.py_buffer((2 * np.append(first, len(keys))).astype(np.int32).tobytes())
+            pairs = pa.py_buffer(np.stack([keys.astype(np.uint8), amount], axis=1).tobytes())
+            held = pa.Array.from_buffers(pa.binary(), len(present), [None, offsets, pairs])
+            names = ["group", "gram", "held"]
+            yield pa.record_batch([pa.array(np.full(len(present), group)), pa.array(present), held], names=names)
             ids = batch.column("doc_id").to_numpy().astype("<i8").tobytes()
-            yield pa.record_batch([pa.array([group]), pa.array([-1 - group]), pa.array([ids]), pa.array([repeats])], names=names)
+            yield pa.record_batch([pa.array([group]), pa.array([-1 - group]), pa.array([ids + repeats])], names=names)
             group += 1
 
-    return identified_text(docs).mapInArrow(run, "group long, gram long, members binary, counts binary")
+    return identified_text(docs).mapInArrow(run, "group long, gram long, held binary")
 
 
 def gram_chances(texts: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
@@ -170,7 +165,7 @@ def gram_chances(texts: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
         .join(model["p2"], pair == F.col("pair"), "left")
         .join(model["left2"], F.shiftright(pair, BITS) == F.col("context2"), "left")
         .join(model["p1"], sign == F.col("sign"), "left")
-        .select(F.col("gram").alias("known"), F.log(chance).alias("log")), "gram-chances")
+        .select(F.col("gram").alias("known"), F.log(chance).cast("float").alias("log")), "gram-chances")
 
 
 def perplexities(docs: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
@@ -182,35 +177,36 @@ def perplexities(docs: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
     counts, by far the larger side, take part in a single join."""
     rated = (
         document_grams(docs).join(gram_chances(identified_text(docs), model), F.col("gram") == F.col("known"), "left")
-        .select("group", "log", "members", "counts").sortWithinPartitions("group"))
+        .select("group", "log", "held").sortWithinPartitions("group"))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums for the documents of each group, as far as a batch has them."""
-        names = ["group", "ids", "repeats", "sums", "sizes"]
+        names = ["group", "ids", "sums", "sizes"]
         for batch in batches:
             lists = np.isnan(batch.column("log").to_numpy(zero_copy_only=False))
             if lists.any():
                 found = batch.filter(pa.array(lists))
                 none = pa.array([b""] * found.num_rows, pa.binary())
-                yield pa.record_batch([found.column("group"), found.column("members"), found.column("counts"), none, none], names=names)
+                yield pa.record_batch([found.column("group"), found.column("held"), none, none], names=names)
             batch = batch.filter(pa.array(~lists))
             if not batch.num_rows:
                 continue
-            members, counts = (batch.column(c).to_pylist() for c in ("members", "counts"))
-            reps = np.fromiter(map(len, members), np.int64, len(members))
+            held = batch.column("held").to_pylist()
+            reps = np.fromiter(map(len, held), np.int64, len(held)) // 2
+            member, times = np.frombuffer(b"".join(held), np.uint8).reshape(-1, 2).T
             groups, place = np.unique(batch.column("group").to_numpy(), return_inverse=True)
-            slot = np.repeat(place * GROUP, reps) + np.frombuffer(b"".join(members), np.uint8)
-            times = np.frombuffer(b"".join(counts), np.uint8).astype(np.float64)
+            slot = np.repeat(place * GROUP, reps) + member
             size = len(groups) * GROUP
             sums = np.bincount(slot, times * np.repeat(batch.column("log").to_numpy(), reps), size).reshape(-1, GROUP)
             sizes = np.bincount(slot, times, size).reshape(-1, GROUP)
             none = pa.array([b""] * len(groups), pa.binary())
-            yield pa.record_batch([pa.array(groups), none, none, pa.array([x.tobytes() for x in sums]),
+            yield pa.record_batch([pa.array(groups), none, pa.array([x.tobytes() for x in sums]),
                                    pa.array([x.tobytes() for x in sizes])], names=names)
 
     def finish(table: pa.Table) -> pa.Table:
-        ids, repeats = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-                        for c, kind in (("ids", "<i8"), ("repeats", "<f8")))
+        listed = b"".join(table.column("ids").to_pylist())
+        ids, repeats = (np.frombuffer(half, kind) for half, kind in (
+            (listed[:len(listed) // 2], "<i8"), (listed[len(listed) // 2:], "<f8")))
         sums, sizes = (np.frombuffer(b"".join(table.column(c).to_pylist())).reshape(-1, GROUP).sum(axis=0)[:len(ids)]
                        if any(table.column(c).to_pylist()) else np.zeros(len(ids)) for c in ("sums", "sizes"))
         some = np.maximum(sizes, 1)
@@ -218,7 +214,7 @@ def perplexities(docs: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
         return pa.table({"doc_id": pa.array(ids), "characters": pa.array(sizes.astype(np.int64)),
                          "perplexity": pa.array(rate, mask=sizes == 0), "variety": pa.array(variety, mask=sizes == 0)})
 
-    parts = rated.mapInArrow(add, "group long, ids binary, repeats binary, sums binary, sizes binary")
+    parts = rated.mapInArrow(add, "group long, ids binary, sums binary, sizes binary")
     return parts.groupBy("group").applyInArrow(finish, "doc_id long, characters long, perplexity double, variety double")
 
 
@@ -265,11 +261,16 @@ def classify(docs: DataFrame, trusted: DataFrame, poor: DataFrame | None = None,
     ids = lambda table: table.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     trusted = ids(trusted)
     aside = F.pmod(F.xxhash64("doc_id", F.lit(held)), F.lit(held)) == 0
+    judged = trusted.withColumn("good", F.lit(True))
+    if poor is not None:
+        judged = judged.union(ids(poor).join(trusted, "doc_id", "left_anti").withColumn("good", F.lit(False)))
+    labelled = staged(likely_text(docs, judged), "labelled-texts")
+    texts_of = lambda some: labelled.join(some.select("doc_id"), "doc_id", "left_semi")
     if trusted.where(aside).isEmpty():  # too few to do without any
         aside = F.lit(True)
-        seen = counts = staged(gram_counts(trusted_text(docs, trusted)), "gram-counts")
+        seen = counts = staged(gram_counts(texts_of(trusted)), "gram-counts")
     else:
-        seen, rest = (staged(gram_counts(trusted_text(docs, trusted.where(x))), "gram-counts") for x in (~aside, aside))
+        seen, rest = (staged(gram_counts(texts_of(trusted.where(x))), "gram-counts") for x in (~aside, aside))
         counts = staged(seen.union(rest).groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
     languages = staged(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
@@ -278,10 +279,8 @@ def classify(docs: DataFrame, trusted: DataFrame, poor: DataFrame | None = None,
     medians = [F.percentile_approx(value, F.lit(0.5), F.lit(10000)).alias(name)
                for value, name in ((F.col("perplexity") / wavers, "level"), (F.col("variety") * room, "range"))]
 
-    judged = trusted.where(aside).withColumn("good", F.lit(True))
-    if poor is not None:
-        judged = judged.union(ids(poor).join(trusted, "doc_id", "left_anti").withColumn("good", F.lit(False)))
-    judged = staged(perplexities(likely_text(docs, judged), kneser_ney(seen)).where("characters > 0")
+    judged = judged.where(aside | ~F.col("good"))
+    judged = staged(perplexities(staged(texts_of(judged), "judged-texts"), kneser_ney(seen)).where("characters > 0")
                     .join(judged, "doc_id").join(languages, "doc_id"), "judged-documents")
     usual = staged(judged.where("good").groupBy("lang").agg(*medians), "usual-levels")
     most, least = choose_limits(judged.join(usual, "lang").select(
