@@ -39,7 +39,8 @@ def grouping_sets(df: DataFrame, sets: Mapping[str, Sequence[str]], keys: Sequen
     ``keys`` lists every key as ``(name, expression)``; each set names the
     keys it groups by and the others are null in its rows. Each input row is
     expanded once per set before a single partially aggregated shuffle. The
-    set name column keeps a null key value distinct from an unused key.
+    set name column keeps a null key value distinct from an unused key. A set
+    without keys has its one row even where ``df`` has none.
     """
     key_names = [k for k, _ in keys]
     projected = df.select(*[e.alias(k) for k, e in keys], *[c for c in df.columns if c not in key_names])
@@ -52,7 +53,12 @@ def grouping_sets(df: DataFrame, sets: Mapping[str, Sequence[str]], keys: Sequen
         variants.append(F.struct(*fields))
     other = [c for c in projected.columns if c not in key_names]
     expanded = projected.select(F.explode(F.array(*variants)).alias("__g"), *other).select("__g.*", *other)
-    return expanded.groupBy(name_col, *key_names).agg(*measures)
+    result = expanded.groupBy(name_col, *key_names).agg(*measures)
+    for name in [n for n, members in sets.items() if not members]:
+        total = projected.limit(1).agg(F.count("*").alias("__rows")).where("__rows = 0").select(F.lit(name).alias(name_col))
+        nothing = projected.limit(0).agg(*measures)  # counts of 0, no rates
+        result = result.unionByName(total.join(nothing, how="cross"), allowMissingColumns=True)
+    return result
 
 
 def drill_levels(df: DataFrame, levels: Sequence[str], measures: Sequence[Column],

@@ -263,3 +263,13 @@ def test_round_ratio_matches_exact_decimal_rounding(spark):
             want = [float((Decimal(n) / Decimal(d)).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))
                     for n, d in rows]
         assert got == [w + 0.0 for w in want]
+
+
+def test_grouping_sets_have_a_total_without_rows(spark):
+    from starlens.operators.summaries import grouping_sets
+
+    df = spark.createDataFrame([("a", 1), ("b", 0)], "k string, flag int")
+    sets, measures = {"total": [], "by_k": ["k"]}, [F.count("*").alias("n"), F.avg("flag").alias("share")]
+    build = lambda rows: sorted(map(tuple, grouping_sets(rows, sets, [("k", F.col("k"))], measures).collect()), key=str)
+    assert build(df) == [("by_k", "a", 1, 1.0), ("by_k", "b", 1, 0.0), ("total", None, 2, 0.5)]
+    assert build(df.where("flag > 5")) == [("total", None, 0, None)]
