@@ -34,7 +34,8 @@ def distinct_values(df: DataFrame, columns: Sequence[str], name_col: str = "filt
 
 def grouping_sets(df: DataFrame, sets: Mapping[str, Sequence[str]], keys: Sequence[tuple[str, Column]],
                   measures: Sequence[Column], name_col: str = "grouping") -> DataFrame:
-    """Aggregate several grouping sets in one pass over ``df``.
+    """Aggregate several grouping sets in one pass over ``df``, and a second for
+    the total if a set has no keys.
 
     ``keys`` lists every key as ``(name, expression)``; each set names the
     keys it groups by and the others are null in its rows. Each input row is
@@ -47,6 +48,8 @@ def grouping_sets(df: DataFrame, sets: Mapping[str, Sequence[str]], keys: Sequen
     types = {f.name: f.dataType for f in projected.schema.fields}
     variants = []
     for name, members in sets.items():
+        if not members:
+            continue
         fields = [F.lit(name).alias(name_col)]
         for k in key_names:
             fields.append((F.col(k) if k in members else F.lit(None).cast(types[k])).alias(k))
@@ -55,9 +58,8 @@ def grouping_sets(df: DataFrame, sets: Mapping[str, Sequence[str]], keys: Sequen
     expanded = projected.select(F.explode(F.array(*variants)).alias("__g"), *other).select("__g.*", *other)
     result = expanded.groupBy(name_col, *key_names).agg(*measures)
     for name in [n for n, members in sets.items() if not members]:
-        total = projected.limit(1).agg(F.count("*").alias("__rows")).where("__rows = 0").select(F.lit(name).alias(name_col))
-        nothing = projected.limit(0).agg(*measures)  # counts of 0, no rates
-        result = result.unionByName(total.join(nothing, how="cross"), allowMissingColumns=True)
+        total = projected.agg(*measures).withColumn(name_col, F.lit(name))  # one row, whatever the input
+        result = result.unionByName(total, allowMissingColumns=True)
     return result
 
 
