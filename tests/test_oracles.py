@@ -7,7 +7,7 @@ import pytest
 
 from tests.oracle import assert_same, data_dir, duck
 
-MODULES = ["dashboard", "workbook", "questions", "analytics", "audits", "reviews", "payments", "episodes"]
+MODULES = ["dashboard", "workbook", "questions", "analytics", "audits", "reviews", "payments", "episodes", "signals"]
 SHARED = {"CURATED_STAR_SQL", "CURATED_ENCOUNTERS_SQL", "QUARANTINED_ENCOUNTERS_SQL"}
 
 
