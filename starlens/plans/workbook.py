@@ -13,6 +13,7 @@ from starlens.functions.columns import period_start, round_ratio
 from starlens.operators.filters import min_volume
 from starlens.operators.forecast import forecast
 from starlens.operators.ranking import ntile_of, with_global_rank
+from starlens.operators.seasonal import backtest, season_forecast_rows
 from starlens.operators.summaries import pivot
 from starlens.operators.windows import with_lagged
 from starlens.plans.curation import CURATED_STAR_SQL, EncounterStar, curated_star
@@ -226,11 +227,34 @@ DEFAULT_HORIZON = dt.date(2026, 6, 1)
 
 def volume_forecast_of(star: EncounterStar, horizon=DEFAULT_HORIZON, by=(), flag: str | None = None) -> DataFrame:
     """Monthly counts (or sums of ``flag``, such as readmissions) followed by
-    forecast months through ``horizon`` with a 95% band."""
+    forecast months through ``horizon`` with a 95% band. Series of two years or
+    more follow their season, shorter ones a straight line."""
     df = star.wide(*[c for c in by if c not in star.fact_columns])
     value = M.rows() if flag is None else F.sum(flag)
     series = df.groupBy(*by, period_start("admit_date", "month").alias("ds")).agg(value.cast("double").alias("encounters"))
-    return forecast(series, "ds", "encounters", horizon, by=by)
+    series_key = F.struct(*by, "ds")
+    line = forecast(series, "ds", "encounters", horizon, by=by).withColumn("key", series_key)
+    season = season_forecast_rows(series, "ds", "encounters", horizon, by).select(
+        series_key.alias("key"), F.struct("forecast", "lower", "upper").alias("season"))
+    better = [F.coalesce(f"season.{c}", c).alias(c) for c in ("forecast", "lower", "upper")]
+    return line.join(season, "key", "left").select(*by, "ds", "encounters", *better)
+
+
+def forecast_backtest_of(star: EncounterStar, steps: int = 6) -> DataFrame:
+    """How forecasts of each facility's monthly encounters would have held, with
+    the count of a year earlier as the plain alternative. All series span the
+    months of the whole table."""
+    volumes = star.wide("facility_name").groupBy("facility_name", period_start("admit_date", "month").alias("month")).agg(
+        F.count("*").alias("encounters"))
+    first, last = (star.fact.agg(F.trunc(end("admit_date"), "month")).scalar() for end in (F.min, F.max))
+    spanned = volumes.withColumns({"first": first, "last": last})
+    tested = backtest(spanned, "month", "encounters", ["facility_name"], steps, "first", "last")
+    return tested.withColumns({c: F.col(c).cast("long") for c in ("actual", "last_year")})
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How far to trust the facilities' volume forecasts."""
+    return forecast_backtest_of(curated_star(spark, folder))
 
 
 def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
