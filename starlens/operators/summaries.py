@@ -122,3 +122,31 @@ def stack(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def coarser_summaries(states: DataFrame, dimensions: Sequence[str], merge: Sequence[Column],
+                      name_col: str = "grouping") -> DataFrame:
+    """``states`` merged for every subset of ``dimensions``, whose names joined
+    by commas are in ``name_col``; dimensions outside it are null.
+
+    ``merge`` merges mergeable states (sums, counts, sketches) under their own
+    names. One dimension is given up at a time, so each coarser summary comes
+    from finer ones that are already small and not from copies of all rows. The
+    summary without dimensions has its row even where ``states`` has none.
+    """
+    names = [f"__{d}" for d in dimensions]  # the dimension's name while it is kept
+    values = [c for c in states.columns if c not in dimensions]
+    rows = states.groupBy(*dimensions).agg(*merge).withColumns({n: F.lit(d) for n, d in zip(names, dimensions)})
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    for position, (dimension, name) in enumerate(zip(dimensions, names)):
+        kept = F.struct(F.col(dimension).alias(dimension), F.col(name).alias(name))
+        freed = F.struct(F.lit(None).cast(types[dimension]).alias(dimension), F.lit(None).cast("string").alias(name))
+        others = [c for c in [*dimensions, *names] if c not in (dimension, name)]
+        rows = rows.select(*others, *values, F.explode(F.array(kept, freed)).alias("__both")).select(
+            *others, *values, "__both.*")
+        if position == len(dimensions) - 1:
+            nothing = states.sparkSession.range(1).select(
+                *[F.lit(None).cast(types[c]).alias(c) for c in [*dimensions, *names, *values]])
+            rows = rows.unionByName(nothing)
+        rows = rows.groupBy(*dimensions, *names).agg(*merge)
+    return rows.select(F.concat_ws(",", *names).alias(name_col), *dimensions, *values)
