@@ -12,7 +12,8 @@ from starlens.llm.exact_dedup import CountingQuotientFilter, exact_duplicates
 from starlens.llm.links import components
 from starlens.llm.mixing import mix
 from starlens.llm.ngram_join import similar_documents
-from starlens.llm.ngram_model import choose_limits, classify, gram_counts, kneser_ney, perplexities
+from starlens.llm.ngram_model import (
+    choose_limits, classify, common_chances, document_sums, gram_chances, gram_counts, kneser_ney, perplexities)
 from starlens.llm.quality_rules import rate
 from starlens.llm.texts import staged
 
@@ -198,6 +199,20 @@ def test_perplexity_equals_plain_model(documents):
         assert row.perplexity == pytest.approx(plain_perplexity(learnt, texts[row.doc_id]))
 
 
+def test_rating_moves_only_rare_trigrams(documents):
+    texts = ["the cat had a hat", "zebra", "that that that", "", None, "the cat sat"]
+    docs = documents(*enumerate(texts))
+    model = kneser_ney(staged(gram_counts(docs.select("text").where("text is not null")), "test-grams"))
+    chances = gram_chances(docs.fillna("").select("text"), model)
+    assert document_sums(docs.repartition(5), *common_chances(chances, 1000)).count() == len(texts)
+    few, _ = common_chances(chances, 5)
+    assert 0 < len(few) <= 5
+    whole, *others = ({r.doc_id: r[1:] for r in perplexities(docs, model, common).collect()} for common in (1000, 5, 0))
+    for other in others:
+        for key, (size, *values) in whole.items():
+            assert other[key][0] == size and other[key][1:] == (pytest.approx(values) if size else (None, None))
+
+
 def test_classifier_tells_noise_from_language(spark, documents, odd_texts):
     rng = np.random.default_rng(5)
     syllables = ["the", "an", "er", "ing", "on", "re", "st"]
