@@ -74,6 +74,18 @@ def test_latest_versions_flags_conflicts(spark):
     assert got["k3"] == (None, True)
 
 
+def test_versions_differ_by_where_a_value_stands(spark):
+    t = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([("k1", t, 1, None), ("k1", t, None, 1), ("k2", t, 1, None), ("k2", t, 1, None)],
+                               "k string, ts timestamp, a int, b int")
+    assert {r.k: r.is_single for r in latest_versions(df, "k", "ts").collect()} == {"k1": False, "k2": True}
+
+
+def test_version_summary_carries_a_row_once(spark):
+    df = spark.createDataFrame([("k1", dt.datetime(2024, 1, 1), "a")], "k string, ts timestamp, v string")
+    assert str(version_summary(df, "k", "ts").schema).count("'v'") == 1
+
+
 def test_version_summaries_merge_in_any_split(spark):
     rng = random.Random(7)
     rows = [(f"k{rng.randrange(30)}", dt.datetime(2024, 1, 1 + rng.randrange(5)), rng.choice(["a", "b", None]))
