@@ -4,6 +4,7 @@ back in their order."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -70,3 +71,11 @@ def test_per_batch_rule_checks_use_equi_joins(spark):
     raw = RawStar.read(spark, data_dir(SMALL))
     text = plan_text(raw.row_rule_failures(raw.encounters))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_valid_rows_are_not_compared_with_each_other(spark):
+    from starlens.plans.curation import RawStar
+
+    raw = RawStar.read(spark, data_dir(SMALL))
+    keys = re.findall(r"Keys \[(\d+)\]", plan_text(raw.row_rule_failures(raw.encounters)))
+    assert keys and max(map(int, keys)) == 5
