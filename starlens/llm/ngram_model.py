@@ -157,7 +157,7 @@ def document_sums(docs: DataFrame, common: np.ndarray, logs: np.ndarray) -> Data
     its ``common`` trigrams, and that of n log n over all of its trigrams. Each
     other trigram of a document follows in a row of its own, with its ``times``."""
     marked = np.append(common, -1)  # no trigram is below zero
-    logs = np.append(logs, 0)
+    logs = np.append(logs, 0).astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 32
@@ -169,7 +169,7 @@ def document_sums(docs: DataFrame, common: np.ndarray, logs: np.ndarray) -> Data
             place = np.searchsorted(common, grams)
             rare = marked[place] != grams
             sums = (np.bincount(owner, weights, size) for weights in (
-                np.where(rare, 0, times * logs[place].astype(float)), times * np.log(times)))
+                np.where(rare, 0, times.astype(np.float32) * logs[place]), times * np.log(times)))
             none = pa.nulls(size, pa.int64())
             yield pa.record_batch([pa.array(row + np.arange(size)), batch.column("doc_id"), pa.array(
                 np.bincount(owner, times, size).astype(np.int64)), *map(pa.array, sums), none, none], names=names)
