@@ -86,6 +86,16 @@ def test_version_summary_carries_a_row_once(spark):
     assert str(version_summary(df, "k", "ts").schema).count("'v'") == 1
 
 
+def test_versions_of_unrepeated_keys_stay_where_they_are(spark):
+    rows = spark.range(0, 300, 1, 3).select(
+        F.concat(F.lit("k"), "id").alias("k"), F.lit(dt.datetime(2024, 1, 1)).alias("ts"), F.floor(F.col("id") / 100).alias("part"))
+    rows = rows.unionByName(rows.where("k = 'k7'").withColumn("ts", F.lit(dt.datetime(2024, 2, 1))))
+    got = latest_versions(rows, "k", "ts").withColumn("at", F.spark_partition_id()).where("k != 'k7'")
+    assert got.count() == 299 and got.where("is_single").count() == 299
+    places = {(r.part, r["at"]) for r in got.select("part", "at").collect()}
+    assert len(places) == len({at for _, at in places}) == 3
+
+
 def test_version_summaries_merge_in_any_split(spark):
     rng = random.Random(7)
     rows = [(f"k{rng.randrange(30)}", dt.datetime(2024, 1, 1 + rng.randrange(5)), rng.choice(["a", "b", None]))
