@@ -16,7 +16,7 @@ from starlens.operators.forecast import forecast
 from starlens.operators.quantiles import approx_percentiles, exact_percentiles
 from starlens.operators.ranking import ntile_of, percent_rank_of, with_global_rank
 from starlens.operators.summaries import drill_levels, grouping_sets
-from starlens.operators.versions import latest_versions, merge_summaries, revision_history, version_summary
+from starlens.operators.versions import latest_versions, merge_summaries, revision_history, version_status, version_summary
 
 
 def test_round_ratio_is_half_up_on_exact_value(spark):
@@ -96,6 +96,17 @@ def test_versions_of_unrepeated_keys_stay_where_they_are(spark):
     assert len(places) == len({at for _, at in places}) == 3
 
 
+def test_version_status_of_rows_alone_and_among_others(spark):
+    t = dt.datetime
+    rows = [  # made-up versions; two rows without a key
+        ("k1", t(2024, 1, 1), "a"), ("k1", t(2024, 2, 1), "b"), ("k1", t(2024, 2, 1), "b"), ("k2", t(2024, 1, 1), "a"),
+        ("k3", t(2024, 1, 1), "a"), ("k3", t(2024, 1, 1), "b"), (None, t(2024, 1, 1), "a"), (None, t(2024, 1, 1), "a")]
+    got = version_status(spark.createDataFrame(rows, "k string, ts timestamp, v string"), "k", "ts").collect()
+    found = sorted((str(r.k), r.v, bool(r.is_superseded), bool(r.is_conflict)) for r in got)
+    assert found == [("None", "a", False, False), ("k1", "a", True, False), ("k1", "b", False, False), ("k2", "a", False, False),
+                     ("k3", "a", False, True), ("k3", "b", False, True)]
+
+
 def test_version_summaries_merge_in_any_split(spark):
     rng = random.Random(7)
     rows = [(f"k{rng.randrange(30)}", dt.datetime(2024, 1, 1 + rng.randrange(5)), rng.choice(["a", "b", None]))
