@@ -21,6 +21,7 @@ from starlens.llm.texts import as_bytes, identified_text, read_table, staged, te
 WORDS = 5
 CELLS = 1 << 20  # of the table of rough n-gram frequencies
 PARTS = 64       # that the table travels in
+FEW = 32         # sets with an n-gram in common that are compared pair by pair
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,6 +136,34 @@ def shared_columns(docs: DataFrame, classes: np.ndarray, blocks: int) -> DataFra
         "block").applyInArrow(join, "gram long, node long")
 
 
+def likely_links(columns: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect all sets which can be alike, given their
+    selected n-grams ``(gram, node)`` and sizes ``(node, n)``.
+
+    Alike sets share more than a tenth of the smaller one's size in selected
+    n-grams. Those that at most FEW sets have are counted pair by pair, so a
+    phrase that texts share by chance links nothing, however large the corpus.
+    Any other links all sets that have it, by way of the lowest, which needs no
+    more rows than there are sets."""
+    # A set that shares too few of its selected n-grams links with nothing.
+    enough = columns.groupBy("node").agg(F.count("*").alias("shared")).join(sizes, "node").where(
+        "shared > floor(n * 8 / 100)").select("node", "n")
+    columns = staged(columns.join(staged(enough, "likely-sets"), "node").select("gram", "node", "n"), "likely-columns")
+    owners = columns.groupBy("gram").agg(F.count("*").alias("owners"), F.min("node").alias("low")).where("owners > 1")
+    columns = staged(columns.join(owners, "gram"), "shared-columns")
+    several = columns.where(F.col("owners") > FEW).select(F.col("node").alias("a"), F.col("low").alias("b"))
+    sets = columns.where(F.col("owners") <= FEW).groupBy("gram").agg(
+        F.sort_array(F.collect_list(F.struct("node", "n"))).alias("sets"))
+    smaller, larger = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
+    pairs = (
+        sets.select("sets", F.posexplode("sets").alias("place", "a"))
+        .select("a", F.explode(F.slice("sets", F.col("place") + 2, F.lit(FEW))).alias("b"))
+        .where(10 * smaller >= 8 * larger)
+        .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.floor(smaller / 10).alias("least")).count()
+        .where("count > least").select("a", "b"))
+    return several.union(pairs)
+
+
 def overlaps(sets: list[np.ndarray], limit: int = 2048) -> Iterator[tuple[int, int, np.ndarray]]:
     """Blocks of the incidence matrix times its transpose: the first row and
     column of each, and the overlap counts. Sets have to come in order of size;
@@ -219,14 +248,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, block_size: int = 1 <<
     columns = staged(shared_columns(docs, frequency_classes(measured), 1 + int(grams) * 3 // 10 // block_size),
                      "shared-columns")
 
-    # A set that shares too few of its selected n-grams links with nothing.
-    for _ in range(2):
-        enough = columns.groupBy("node").agg(F.count("*").alias("shared")).join(
-            nodes.select(F.col("key").alias("node"), "n"), "node").where("shared > floor(n * 8 / 100)").select("node")
-        columns = columns.select("gram", "node").join(staged(enough, "likely-sets"), "node", "left_semi")
-        columns = staged(columns.join(columns.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                                      .where("low < high"), "gram").select("gram", "node", "low"), "shared-columns")
-    blocks = components(columns.select(F.col("node").alias("a"), F.col("low").alias("b")))
+    blocks = components(likely_links(columns, nodes.select(F.col("key").alias("node"), "n")))
 
     # Rows of a large block are split; every two parts then meet in a block of their own.
     members = blocks.join(nodes, F.col("node") == F.col("key")).select("component", "key", "first_id", "first_print", "n")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starlens.llm import ngram_join
 from starlens.llm.exact_dedup import CountingQuotientFilter, exact_duplicates
 from starlens.llm.links import components
 from starlens.llm.mixing import mix
@@ -89,6 +90,23 @@ def test_repeated_ids_lose_no_link(documents):
         assert sorted((r.doc_id, r.component_id) for r in found) == [(0, 0), (1, 0), (1, 1), (1, 1), (2, 1), (5, 1)]
 
 
+def test_phrases_shared_by_chance_bring_no_documents_together(documents, monkeypatch):
+    """Each two documents have one phrase in common, far too little to be alike."""
+    blocks = []
+    monkeypatch.setattr(ngram_join, "components", lambda links: blocks.append(components(links)) or blocks[-1])
+    phrase = lambda a, b: " ".join(f"w{min(a, b)}x{max(a, b)}x{k}" for k in range(10))
+    rows = [(a, " ".join(phrase(a, b) for b in range(21) if b != a)) for a in range(21)]
+    found = similar_documents(documents(*rows)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(k, k) for k in range(21)]
+    assert blocks[0].count() == 0
+
+
+def test_a_large_group_of_near_copies_stays_whole(documents):
+    base = [f"w{k}" for k in range(120)]
+    rows = [(k, " ".join([*base[:k], f"other{k}", *base[k + 1:]])) for k in range(ngram_join.FEW + 8)]
+    assert {r.component_id for r in similar_documents(documents(*rows)).collect()} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     links = links.union(spark.createDataFrame([(500, 501), (501, 500), (7, 7)], links.schema))
