@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlens.operators.versions import current_from_summary, merge_summaries, summary_schema, version_summary
+from starlens.operators.versions import merge_summaries, pack_summary, packed_schema, unpack_summary, version_summary
 from starlens.plans import schema as S
 from starlens.plans.curation import COLUMNS, ORPHAN_RULES, RULES_VERSION, RawStar
 from starlens.plans.publishing import source_tag
@@ -48,7 +48,7 @@ class EncounterIncrements:
         """Add ``rows`` and record the ``units`` (unit, content) they make up."""
         part = f"p{uuid.uuid4().hex}"
         summary = version_summary(rows, F.trim("encounter_id"), "ingested_at", COLUMNS)
-        summary.write.parquet(f"{self.root}/summaries/part={part}")
+        pack_summary(summary, COLUMNS).write.parquet(f"{self.root}/summaries/part={part}")
         self.raw.row_rule_failures(rows).write.parquet(f"{self.root}/quarantine/part={part}")
         add_records(units.select("unit", "content", F.lit(part).alias("part")), f"{self.root}/commits")
 
@@ -86,22 +86,22 @@ class EncounterIncrements:
         parts = [row.source for row in fresh.collect()]  # one a commit
         if last and last.note == dimensions and not parts:
             return
-        schema = summary_schema(S.ENCOUNTERS)
+        schema, key = packed_schema(S.ENCOUNTERS), F.trim("encounter_id")
         state = self.tables.read("state", schema)
         added = state.limit(0) if not parts else self.spark.read.schema(schema).parquet(
             *(f"{self.root}/summaries/part={part}" for part in parts))
         buckets = self.tables.buckets_for(state.count() + added.count())
         if last and (last.note, last.buckets) == (dimensions, buckets):
-            touched = [row.bucket for row in added.select(bucket_of("__key", buckets).alias("bucket")).distinct().collect()]
+            touched = [row.bucket for row in added.select(bucket_of(key, buckets).alias("bucket")).distinct().collect()]
             state = self.tables.read("state", schema, touched)
         else:
             touched = list(range(buckets))
         place = self.tables.start()
-        placed = [part.withColumn("bucket", bucket_of("__key", buckets)) for part in (added, state)]
-        merged = merge_summaries(placed[0].unionByName(placed[1]).repartition("bucket"), by=["bucket", "__key"])
-        write_buckets({"state": merged}, place)
-        current = current_from_summary(self.spark.read.schema(schema).parquet(f"{place}/state"), COLUMNS)
-        curated = self.raw.keep_valid(current.where("is_single")).withColumn("bucket", bucket_of("encounter_id", buckets))
+        placed = added.unionByName(state).withColumn("bucket", bucket_of(key, buckets)).repartition("bucket")
+        merged = merge_summaries(unpack_summary(placed, key, "ingested_at", COLUMNS, "bucket"), by=["bucket", "__key"])
+        write_buckets({"state": pack_summary(merged, COLUMNS, "bucket")}, place)
+        current = self.spark.read.schema(schema).parquet(f"{place}/state").where("__lo IS NULL")  # no conflict
+        curated = self.raw.keep_valid(current).withColumn("bucket", bucket_of("encounter_id", buckets))
         write_buckets({"curated": curated}, place)
         columns = S.struct_of([*S.ENCOUNTER_COLUMNS, ("bucket", T.IntegerType(), "")])
         write_buckets(self.derived(self.spark.read.schema(columns).parquet(f"{place}/curated")), place)

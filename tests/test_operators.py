@@ -16,7 +16,8 @@ from starlens.operators.forecast import forecast
 from starlens.operators.quantiles import approx_percentiles, exact_percentiles
 from starlens.operators.ranking import ntile_of, percent_rank_of, with_global_rank
 from starlens.operators.summaries import drill_levels, grouping_sets
-from starlens.operators.versions import latest_versions, merge_summaries, revision_history, version_status, version_summary
+from starlens.operators.versions import (
+    latest_versions, merge_summaries, pack_summary, revision_history, unpack_summary, version_status, version_summary)
 
 
 def test_round_ratio_is_half_up_on_exact_value(spark):
@@ -86,6 +87,18 @@ def test_version_summary_carries_a_row_once(spark):
     assert str(version_summary(df, "k", "ts").schema).count("'v'") == 1
 
 
+def test_packed_summary_holds_rows_and_conflicts_alone(spark):
+    t = dt.datetime
+    rows = [("k1", t(2024, 1, 1), "a"), ("k1", t(2024, 2, 1), "b"), ("k2", t(2024, 1, 1), "a"), ("k2", t(2024, 1, 1), None),
+            ("k3", t(2024, 1, 1), "a"), ("k3", None, "b"), ("k4", None, "a"), (None, t(2024, 1, 1), "a")]
+    summary = version_summary(spark.createDataFrame(rows, "k string, ts timestamp, v string"), "k", "ts")
+    packed = pack_summary(summary, ["k", "ts", "v"])
+    assert packed.columns == ["k", "ts", "v", "__lo"]
+    assert {r.k for r in packed.where("__lo IS NOT NULL").collect()} == {"k2", "k3"}
+    back = unpack_summary(packed, "k", "ts", ["k", "ts", "v"])
+    assert sorted(map(str, back.collect())) == sorted(map(str, summary.collect()))
+
+
 def test_versions_of_unrepeated_keys_stay_where_they_are(spark):
     rows = spark.range(0, 300, 1, 3).select(
         F.concat(F.lit("k"), "id").alias("k"), F.lit(dt.datetime(2024, 1, 1)).alias("ts"), F.floor(F.col("id") / 100).alias("part"))
